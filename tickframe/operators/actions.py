@@ -41,7 +41,7 @@ def normalise_actions(actions: DataFrame) -> DataFrame:
         nan_to_null("numerator").alias("numerator"),
         nan_to_null("denominator").alias("denominator"),
         "fetched_at",
-    ).filter(F.col("kind").isNotNull())
+    ).filter(F.col("kind").isNotNull()).repartition("symbol")
     w = Window.partitionBy("symbol", "ex_ts", "kind").orderBy(
         F.col("fetched_at").desc(), F.col("amount").desc_nulls_last(), F.col("numerator").desc_nulls_last()
     )
@@ -52,12 +52,14 @@ def normalise_actions(actions: DataFrame) -> DataFrame:
     return latest.select("symbol", F.col("ex_ts").alias("ts"), "kind", value.alias("value"))
 
 
-def attach_actions(bars: DataFrame, actions: DataFrame, instruments: DataFrame) -> DataFrame:
+def attach_actions(bars: DataFrame, actions: DataFrame, instruments: DataFrame, start=None, end=None) -> DataFrame:
     """Adds ``dividends``, ``capital_gains`` (summed amounts) and ``stock_splits``
     (product of ratios) to every bar, 0.0 where none.
 
     ``bars`` must carry ``session_date``; ``actions`` is the output of
-    :func:`normalise_actions`.  Actions after a symbol's last bar are dropped.
+    :func:`normalise_actions`.  Actions after a symbol's last bar are dropped;
+    ``start``/``end`` (dates) keep only actions whose local ex-date lies in
+    ``[start, end)``, as a range request would return them.
     """
     events = with_timezone(actions, instruments).select(
         "symbol",
@@ -66,6 +68,10 @@ def attach_actions(bars: DataFrame, actions: DataFrame, instruments: DataFrame)
         F.when(F.col("kind") == "capital_gain", F.col("value")).alias("_cg"),
         F.when(F.col("kind") == "split", F.col("value")).alias("_split"),
     )
+    if start is not None:
+        events = events.filter(F.col("_date") >= F.lit(start))
+    if end is not None:
+        events = events.filter(F.col("_date") < F.lit(end))
     bars = bars.drop("tz")
     bar_cols = [c for c in bars.columns if c != "symbol"]
     marked_bars = bars.select("symbol", *bar_cols, F.col("session_date").alias("_date"), F.lit(1).alias("_is_bar"))
