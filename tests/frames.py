@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -47,8 +48,10 @@ def _close(a, b, rel: float, abs_: float) -> bool:
         if math.isinf(fa) or math.isinf(fb):
             return fa == fb
         return abs(fa - fb) <= max(abs_, rel * max(abs(fa), abs(fb)))
-    if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
-        return str(a)[:26] == str(b)[:26]
+    if isinstance(a, dt.date) and isinstance(b, dt.date):
+        if not isinstance(a, dt.datetime) or not isinstance(b, dt.datetime):
+            return str(a)[:10] == str(b)[:10] and str(b)[10:].strip(" 0:") == "" and str(a)[10:].strip(" 0:") == ""
+        return a == b
     return a == b
 
 
