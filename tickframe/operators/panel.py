@@ -80,11 +80,11 @@ def realign_calendar(dated_bars: DataFrame) -> DataFrame:
     )
     counts = daily.groupBy("symbol").agg(F.count(F.lit(1)).alias("_n"))
     reference = counts.orderBy(F.col("_n").desc(), F.col("symbol").asc()).limit(1).select(F.col("symbol").alias("_ref"))
-    calendar = (
-        daily.join(F.broadcast(reference), F.col("symbol") == F.col("_ref"))
-        .agg(F.collect_list("session_date").alias("_dates"))
-    )
-    grid = counts.select("symbol").join(F.broadcast(calendar), how="cross").select(
-        "symbol", F.explode("_dates").alias("session_date")
+    # The reference calendar holds one date per trading day, so it is bounded
+    # by the calendar, not by the data; it is computed once as a scalar
+    # subquery and expanded beside every symbol.
+    calendar = daily.join(F.broadcast(reference), F.col("symbol") == F.col("_ref")).agg(
+        F.collect_list("session_date").alias("_dates")
     )
+    grid = counts.select("symbol", F.explode(calendar.scalar()).alias("session_date"))
     return grid.join(daily, ["symbol", "session_date"], "left").select("symbol", "session_date", "close", "volume")

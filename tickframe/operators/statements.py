@@ -1,8 +1,9 @@
 """Financial statements from long facts and the fixed line catalogue.
 
 The catalogue (``statement_lines``) is a fixed table of a few hundred lines
-that does not grow with the data, so it is folded into one row and broadcast;
-every other step is a keyed join or window on the facts.
+that does not grow with the data, so it is folded into one array value (a
+scalar subquery evaluated once) and expanded beside each period; every other
+step is a keyed join or window on the facts.
 """
 
 from __future__ import annotations
@@ -46,9 +47,7 @@ def statement(facts: DataFrame, lines: DataFrame, statement_name: str, freq: str
     """Long statement: a row per symbol, period and catalogue line, reported or not."""
     current = current_facts(facts).filter((F.col("freq") == freq) & (F.col("as_of") > F.lit(FIRST_PERIOD)))
     periods = current.select("symbol", "as_of").distinct()
-    grid = periods.join(F.broadcast(_catalogue_row(lines, statement_name)), how="cross").select(
-        "symbol", "as_of", F.inline("_lines")
-    )
+    grid = periods.select("symbol", "as_of", F.inline(_catalogue_row(lines, statement_name).scalar()))
     values = current.select("symbol", "as_of", "metric", "value")
     return grid.join(values, ["symbol", "as_of", "metric"], "left").select(
         "symbol", "as_of", F.col("line_no").cast("int").alias("line_no"), "metric", "value"
