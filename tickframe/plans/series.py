@@ -12,8 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.operators.bars import dedupe_bars
 from tickframe.operators.indicators import frames, recurrences
+from tickframe.operators.indicators.registry import FAMILIES, with_indicators
+from tickframe.session import table_path
 from tickframe.sources import tables
 
+#: The panel's default request: every family at its defaults (so each column
+#: equals the family's own job), plus common alternative settings.
+DEFAULT_PANEL = [(name, None) for name in FAMILIES] + [
+    ("bollinger_bands", {"n": 50, "k": 2.0}),
+    ("rsi", {"n": 14}),
+    ("true_range_atr", {"n": 14}),
+    ("directional_movement", {"n": 14, "adx_n": 14}),
+    ("moving_averages", {"n": 50}),
+    ("ema_family", {"ema_n": 12, "n": 26}),
+]
+
 
 def current_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current daily bars: one row per (symbol, ts), NaN turned to NULL."""
@@ -131,3 +144,14 @@ def fisher_transform(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def parabolic_sar(spark: SparkSession, base_dir: str) -> DataFrame:
     return _out(recurrences.parabolic_sar(current_bars(spark, base_dir)), "psar")
+
+
+def indicator_panel(spark: SparkSession, base_dir: str, requests=None) -> DataFrame:
+    """Compute a chosen set of indicators (default :data:`DEFAULT_PANEL`) for
+    every bar in one pass, write them as one table beside the bars (replacing
+    an earlier run over the same input) and return the written table."""
+    bars = current_bars(spark, base_dir)
+    panel, names = with_indicators(bars, requests if requests is not None else DEFAULT_PANEL)
+    path = table_path(spark, "indicator_panel", base_dir, repr(requests))
+    panel.select("symbol", "ts", *names).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
