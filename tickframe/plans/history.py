@@ -3,9 +3,11 @@ derived views, and the per-symbol quote statistics built on them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tickframe.operators import bars as bar_ops
+from tickframe.operators import correlation
 from tickframe.operators import history as hist
 from tickframe.operators import snapshot
 from tickframe.operators.actions import attach_actions, normalise_actions
@@ -150,3 +152,17 @@ def market_breadth(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_return_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return snapshot.return_quantiles(history_rows(spark, base_dir))
+
+
+def return_correlation(spark: SparkSession, base_dir: str, min_common: int = 60) -> DataFrame:
+    """Correlation of daily returns for every pair of symbols with at least
+    ``min_common`` common dates.  A symbol's return on a date is that of its
+    latest bar of the date (a trailing live bar shares the last date)."""
+    rows = history_rows(spark, base_dir)
+    latest = Window.partitionBy("symbol", "session_date").orderBy(F.col("ts").desc())
+    daily = (
+        rows.withColumn("_r", F.row_number().over(latest))
+        .filter("_r = 1")
+        .select("symbol", "session_date", F.col("returns").alias("x"))
+    )
+    return correlation.return_correlation(daily, min_common)
