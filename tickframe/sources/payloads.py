@@ -55,18 +55,19 @@ def classify(responses: DataFrame) -> DataFrame:
     v = F.col("doc")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
-    root_error = F.lit(None).cast("variant")
-    has_result = F.lit(False)
-    error_text = F.lit(None).cast("string")
-    for ep, root in ROOTS.items():
-        err = vget(v, f"$.{root}.error")
-        root_error = F.when(endpoint == ep, err).otherwise(root_error)
-        has_result = F.when(endpoint == ep, _nonempty_array(v, f"$.{root}.result")).otherwise(has_result)
-        text = F.coalesce(vget(v, f"$.{root}.error.description", "string"), vget(v, f"$.{root}.error.code", "string"))
-        error_text = F.when(endpoint == ep, text).otherwise(error_text)
+    # A body's root is whichever of the known root objects it holds (vendor
+    # errors arrive chart-shaped on other endpoints too).
+    root_error = F.coalesce(*[F.when(present(vget(v, f"$.{r}.error")), vget(v, f"$.{r}.error")) for r in ROOTS.values()])
+    error_text = F.coalesce(
+        *[
+            F.coalesce(vget(v, f"$.{r}.error.description", "string"), vget(v, f"$.{r}.error.code", "string"))
+            for r in ROOTS.values()
+        ]
+    )
+    result = F.coalesce(*[F.when(present(vget(v, f"$.{r}")), vget(v, f"$.{r}.result")) for r in ROOTS.values()])
     has_result = F.when(
         endpoint == "search", _nonempty_array(v, "$.quotes") | _nonempty_array(v, "$.news")
-    ).otherwise(has_result)
+    ).otherwise(F.coalesce(F.size(F.try_variant_get(result, "$", "array<variant>")) > 0, F.lit(False)))
     status_code = vget(v, "$.status_code")
     vendor_error = present(status_code) | present(root_error)
     error_text = F.when(
