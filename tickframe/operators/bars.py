@@ -78,16 +78,15 @@ def adjust_bars(bars: DataFrame, mode: str = "auto") -> DataFrame:
     return out.drop("adj_close")
 
 
-def round_half_away(x: F.Column, digits: F.Column, max_digits: int = 12) -> F.Column:
+def round_half_away(x: F.Column, digits: F.Column) -> F.Column:
     """Round half away from zero to a per-row number of decimals.
 
-    Spark's ``round`` takes a constant scale, so each possible scale gets its
-    own branch; scales are small integers (display precision).
+    The value is scaled by ``10**digits`` first, so a decimal written as an
+    exact half (``1.965``) rounds up even when its binary value lies just below
+    the half; ``round`` itself takes only a constant scale.
     """
-    expr = F.when(digits.isNull(), F.lit(None).cast("double"))
-    for d in range(0, max_digits + 1):
-        expr = expr.when(digits == d, F.round(x, d))
-    return expr.otherwise(F.round(x * F.pow(F.lit(10.0), digits)) / F.pow(F.lit(10.0), digits))
+    scale = F.pow(F.lit(10.0), digits.cast("double"))
+    return F.signum(x) * F.floor(F.abs(x) * scale + 0.5) / scale
 
 
 def round_prices(bars: DataFrame, instruments: DataFrame, default_hint: int = 2) -> DataFrame:
