@@ -25,13 +25,16 @@ def clean_bars(bars: DataFrame) -> DataFrame:
 def dedupe_bars(bars: DataFrame, keep: str = "last", keys: tuple[str, ...] = ("symbol", "ts")) -> DataFrame:
     """One row per ``(symbol, ts)``: the latest (``keep='last'``) or earliest
     (``keep='first'``) ``fetched_at``; ties go to the greatest close, then volume,
-    NULL lowest.  The result is hash-partitioned by symbol and sorted by
-    ``(symbol, ts)``, the layout every later per-symbol window wants.
+    NULL lowest.  Rows still tied (copies that differ only in a nulled cell)
+    go to the greater adj_close, open, high, low, NULL lowest, so the most
+    complete copy wins and reruns pick the same row.  The result is
+    hash-partitioned by symbol and sorted by ``(symbol, ts)``, the layout every
+    later per-symbol window wants.
     """
     if keep not in ("last", "first"):
         raise ValueError("keep must be 'last' or 'first'")
     fetched = F.col("fetched_at").desc() if keep == "last" else F.col("fetched_at").asc()
-    tiebreak = [F.col(c).desc_nulls_last() for c in ("close", "volume")]
+    tiebreak = [F.col(c).desc_nulls_last() for c in ("close", "volume", "adj_close", "open", "high", "low")]
     w = Window.partitionBy(*keys).orderBy(fetched, *tiebreak)
     return (
         clean_bars(bars)

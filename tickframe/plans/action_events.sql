@@ -1,5 +1,5 @@
 -- Current daily bars: latest fetch per (symbol, ts), ties to the greatest
--- close then volume (NULL lowest); NaN prices are NULL.
+-- close, volume, adj_close, open, high, low (NULL lowest); NaN prices are NULL.
 WITH raw AS (
     SELECT symbol, ts,
         CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
@@ -14,7 +14,8 @@ cur AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (
             PARTITION BY symbol, ts
-            ORDER BY fetched_at DESC, close DESC NULLS LAST, volume DESC NULLS LAST
+            ORDER BY fetched_at DESC, close DESC NULLS LAST, volume DESC NULLS LAST,
+                adj_close DESC NULLS LAST, open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST
         ) AS rn
         FROM raw
     ) WHERE rn = 1
