@@ -95,9 +95,13 @@ def payload_status(responses: DataFrame) -> DataFrame:
     return classify(responses).select(*STATUS_COLS)
 
 
-def latest(df: DataFrame, keys=("symbol",)) -> DataFrame:
-    """Per ``keys`` the row with the latest ``fetched_at``, ties to the greater ``response_id``."""
-    w = Window.partitionBy(*keys).orderBy(F.col("fetched_at").desc(), F.col("response_id").desc())
+def latest(df: DataFrame, keys=("symbol",), position: str | None = None) -> DataFrame:
+    """Per ``keys`` the row with the latest ``fetched_at``, ties to the greater
+    ``response_id``; within one response, to the later array ``position``."""
+    order = [F.col("fetched_at").desc(), F.col("response_id").desc()]
+    if position is not None:
+        order.append(F.col(position).desc())
+    w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_pick", F.row_number().over(w)).filter("_pick = 1").drop("_pick")
 
 

@@ -40,14 +40,14 @@ def share_counts(responses: DataFrame, start=None, end=None) -> DataFrame:
     ).filter(F.col("_shares").isNotNull())
     zipped = rows.select("response_id", "symbol", "fetched_at", F.posexplode("_ts").alias("_pos", "_epoch"), "_shares")
     typed = zipped.select(
-        "response_id", "symbol", "fetched_at",
+        "response_id", "symbol", "fetched_at", "_pos",
         epoch_ts(F.col("_epoch")).alias("ts"),
         unwrap(F.try_element_at("_shares", F.col("_pos") + 1), "$", "bigint").alias("shares"),
     ).filter(
         F.col("ts").isNotNull() & F.col("shares").isNotNull()
         & (F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end))
     )
-    return latest(typed, ("symbol", "ts")).select("symbol", "ts", "shares")
+    return latest(typed, ("symbol", "ts"), "_pos").select("symbol", "ts", "shares")
 
 
 def statement_facts(responses: DataFrame) -> DataFrame:
