@@ -10,6 +10,8 @@ import pandas as pd
 
 
 def _norm_value(v):
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm_value(x) for x in v)
     if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
@@ -38,6 +40,11 @@ def rows_of(df: pd.DataFrame, cols) -> list[tuple]:
 def _close(a, b, rel: float, abs_: float) -> bool:
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, tuple) or isinstance(b, tuple):
+        return (
+            isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b)
+            and all(_close(x, y, rel, abs_) for x, y in zip(a, b))
+        )
     if isinstance(a, float) or isinstance(b, float):
         if isinstance(a, bool) or isinstance(b, bool):
             return a == b
