@@ -79,7 +79,10 @@ def metric_labels(lines: DataFrame) -> DataFrame:
 
 
 def sort_paths(lines: DataFrame, statement_name: str) -> DataFrame:
-    """Each line's path of line numbers from its top ancestor down to itself."""
+    """Each line's path of line numbers from its top ancestor down to itself.
+
+    The catalogue is a fixed table of a few hundred lines, so it and the paths
+    derived from it are broadcast: their size does not depend on the data."""
     cat = lines.filter(F.col("statement") == statement_name).select("line_no", "metric", "parent_metric", "depth").distinct()
     parents = cat.select(F.col("metric").alias("_pm"), F.col("line_no").alias("_pl"), F.col("parent_metric").alias("_pp"))
     paths = cat.select("metric", "depth", F.array("line_no").alias("path"), F.col("parent_metric").alias("_up"))

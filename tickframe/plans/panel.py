@@ -28,7 +28,9 @@ def fetch_error_report(spark: SparkSession, base_dir: str, requested, endpoint:
 def multi_symbol_history(spark: SparkSession, base_dir: str, text, start=None, end=None) -> DataFrame:
     symbols = resolve_symbols(spark, base_dir, text).select("symbol")
     rows = history_rows(spark, base_dir, start, end)
-    return rows.join(F.broadcast(symbols), "symbol", "left_semi").select(
+    # The request list can be long, so the planner picks the join by its
+    # measured size (a broadcast semi-join when it is small).
+    return rows.join(symbols, "symbol", "left_semi").select(
         "symbol", "ts", "session_date", "close", "adj_close", "volume"
     )
 
