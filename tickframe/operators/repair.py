@@ -249,8 +249,18 @@ def reconstruct_intervals(bars: DataFrame, fine: DataFrame) -> DataFrame:
     A refilled close also rebuilds ``adj_close`` from the nearest unflagged
     bar's adjustment ratio.  Cells without fine data or calibration stay as
     they are; the ``_bad_*`` columns are dropped.
+
+    The fine bars of a symbol (at most one per trading day, so bounded by the
+    calendar) are folded into one map per symbol and joined on ``symbol``
+    alone: the bars keep their symbol partitioning instead of being shuffled
+    out to (symbol, day) and back.
     """
-    joined = bars.join(fine, ["symbol", "session_date"], "left")
+    fine_cols = ("f_open", "f_high", "f_low", "f_close", "f_volume", "f_count")
+    by_symbol = fine.groupBy("symbol").agg(
+        F.map_from_entries(F.collect_list(F.struct("session_date", F.struct(*fine_cols)))).alias("_fine")
+    )
+    day = F.col("_fine")[F.col("session_date")]
+    joined = bars.join(by_symbol, "symbol", "left").withColumns({c: day[c] for c in fine_cols}).drop("_fine")
     bad_cols = [c for c in joined.columns if c.startswith("_bad_")]
     any_bad = F.lit(False)
     for c in bad_cols:
