@@ -151,3 +151,159 @@ def with_indicators(bars: DataFrame, requests: Sequence[tuple[str, dict[str, Any
     if plans:
         out = recurrences.execute(out, reduce(lambda a, b: a.merge(b), plans)).withColumnsRenamed(renames)
     return out, added
+
+
+@dataclass(frozen=True)
+class Indicator:
+    """One named indicator: the family that computes it, the family outputs it
+    returns, and its own parameters as (keyword, family parameter)."""
+
+    family: str
+    outputs: tuple[str, ...]
+    params: tuple[tuple[str, str], ...] = ()
+
+
+def _ind(family: str, outputs, **params: str) -> Indicator:
+    outputs = (outputs,) if isinstance(outputs, str) else tuple(outputs)
+    return Indicator(family, outputs, tuple(params.items()))
+
+
+#: Every indicator by name, with the keyword arguments it takes (``column``,
+#: ``window``, ``short_window``, ``medium_window``, ``long_window``, ``stddev``,
+#: ``signal_window``, ``alpha``, ``acceleration_factor_step``,
+#: ``acceleration_factor_maximum``) mapped to its family's parameters.
+INDICATORS: dict[str, Indicator] = {
+    "avg_price": _ind("price_transforms", "avg_price"),
+    "median_price": _ind("price_transforms", "median_price"),
+    "typical_price": _ind("price_transforms", "typical_price"),
+    "weighted_close_price": _ind("price_transforms", "weighted_close"),
+    "wcprice": _ind("price_transforms", "wc_price"),
+    "bop": _ind("price_transforms", "bop"),
+    "marketfi": _ind("price_transforms", "market_facilitation"),
+    "mom": _ind("momentum_roc", "mom", column="column", window="mom_n"),
+    "roc": _ind("momentum_roc", "roc", column="column", window="roc_n"),
+    "rocr": _ind("momentum_roc", "rocr", column="column", window="roc_n"),
+    "tr": _ind("true_range_atr", "tr"),
+    "emv": _ind("volume_oscillators", "emv"),
+    "ad": _ind("volume_accumulation", "ad"),
+    "obv": _ind("volume_accumulation", "obv"),
+    "wad": _ind("volume_accumulation", "wad"),
+    "nvi": _ind("volume_accumulation", "nvi"),
+    "pvi": _ind("volume_accumulation", "pvi"),
+    "moving_avgs": _ind("moving_averages", "moving_avg", window="n"),
+    "avg_daily_trading_volume": _ind("moving_averages", "avg_volume", window="n"),
+    "sma": _ind("moving_averages", "sma", column="column", window="n"),
+    "sum": _ind("rolling_statistics", "sum", column="column", window="n"),
+    "min": _ind("rolling_statistics", "min", column="column", window="n"),
+    "max": _ind("rolling_statistics", "max", column="column", window="n"),
+    "var": _ind("rolling_statistics", "var", column="column", window="n"),
+    "stddev": _ind("rolling_statistics", "stddev", column="column", window="n"),
+    "stderr": _ind("rolling_statistics", "stderr", column="column", window="n"),
+    "md": _ind("rolling_statistics", "md", column="column", window="n"),
+    "wma": _ind("moving_averages", "wma", column="column", window="short_n"),
+    "trima": _ind("moving_averages", "trima", column="column", window="n"),
+    "hma": _ind("moving_averages", "hma", column="column", window="short_n"),
+    "vol_weighted_moving_avg": _ind("moving_averages", "vwma", window="n"),
+    "bbands": _ind("bollinger_bands", ("lower", "middle", "upper"), column="column", window="n", stddev="k"),
+    "ao": _ind("oscillators_sliding", "ao"),
+    "dpo": _ind("oscillators_sliding", "dpo", column="column", window="n"),
+    "qstick": _ind("oscillators_sliding", "qstick", window="n"),
+    "cmo": _ind("oscillators_sliding", "cmo", column="column", window="n"),
+    "cci": _ind("oscillators_sliding", "cci", window="n"),
+    "willr": _ind("oscillators_sliding", "willr", window="n"),
+    "mfi": _ind("money_flow_index", "mfi", window="n"),
+    "aroon": _ind("aroon", ("aroon_down", "aroon_up"), window="n"),
+    "aroonosc": _ind("aroon", "aroon_osc", window="n"),
+    "ultosc": _ind("ultimate_oscillator", "ultosc", short_window="s", medium_window="m", long_window="l"),
+    "vhf": _ind("volatility_measures", "vhf", column="column", window="n"),
+    "volatility": _ind("volatility_measures", "volatility", column="column", window="n"),
+    "vosc": _ind("volatility_measures", "vosc", short_window="vs", long_window="vl"),
+    "linregslope": _ind("linear_regression", "slope", column="column", window="n"),
+    "linreg": _ind("linear_regression", "linreg", column="column", window="n"),
+    "linregintercept": _ind("linear_regression", "intercept", column="column", window="n"),
+    "tsf": _ind("linear_regression", "tsf", column="column", window="n"),
+    "fosc": _ind("linear_regression", "fosc", window="n"),
+    "ema": _ind("ema_family", "ema", column="column", window="ema_n"),
+    "dema": _ind("ema_family", "dema", column="column", window="n"),
+    "tema": _ind("ema_family", "tema", column="column", window="n"),
+    "trix": _ind("ema_family", "trix", column="column", window="n"),
+    "zlema": _ind("ema_family", "zlema", column="column", window="zlema_n"),
+    "wilders": _ind("ema_family", "wilders", column="column", window="wilders_n"),
+    "apo": _ind("macd", "apo", column="column", short_window="short_n", long_window="apo_long"),
+    "ppo": _ind("macd", "ppo", column="column", short_window="short_n", long_window="long_n"),
+    "macd": _ind(
+        "macd", ("macd", "macd_signal", "macd_histogram"),
+        column="column", short_window="short_n", long_window="long_n", signal_window="signal_n",
+    ),
+    "adosc": _ind("volume_oscillators", "adosc", short_window="ad_short", long_window="ad_long"),
+    "cvi": _ind("range_volatility", "cvi", window="cvi_n"),
+    "mass": _ind("range_volatility", "mass", window="mass_n"),
+    "atr": _ind("true_range_atr", "atr", window="n"),
+    "natr": _ind("true_range_atr", "natr", window="n"),
+    "rsi": _ind("rsi", "rsi", column="column", window="n"),
+    "stochrsi": _ind("rsi", "stochrsi", column="column", window="n"),
+    "dm": _ind("directional_movement", ("dm_plus", "dm_minus"), window="n"),
+    "di": _ind("directional_movement", ("di_plus", "di_minus"), window="n"),
+    "dx": _ind("directional_movement", "dx", window="n"),
+    "adx": _ind("directional_movement", "adx", window="adx_n"),
+    "adxr": _ind("directional_movement", "adxr", window="adx_n"),
+    "kama": _ind("adaptive_averages", "kama", column="column", window="kama_n"),
+    "vidya": _ind(
+        "adaptive_averages", "vidya", column="column", short_window="vidya_s", long_window="vidya_l", alpha="vidya_alpha"
+    ),
+    "kvo": _ind("volume_oscillators", "kvo", short_window="kvo_short", long_window="kvo_long"),
+    "fisher": _ind("fisher_transform", ("fisher", "fisher_signal"), window="n"),
+    "psar": _ind(
+        "parabolic_sar", "psar", acceleration_factor_step="step_size", acceleration_factor_maximum="maximum"
+    ),
+}
+
+#: Other names under which indicators are known.
+ALIASES = {
+    "avgprice": "avg_price",
+    "medprice": "median_price",
+    "typprice": "typical_price",
+    "momentum": "mom",
+    "true_range": "tr",
+    "vwma": "vol_weighted_moving_avg",
+    "avg_true_range": "atr",
+    "normalized_avg_true_range": "natr",
+    "avg_dir_index": "adx",
+    "avg_dir_movement_rating": "adxr",
+}
+
+
+def add_indicators(bars: DataFrame, requests: Sequence[tuple[str, dict[str, Any] | None]]) -> DataFrame:
+    """Append indicators by name, all in one pass.
+
+    Each request is ``(name, {keyword: value})``; the keyword ``alias`` names
+    the output (a multi-output indicator gets ``<alias>_<output>``).  Without
+    an alias a column is named ``<output>_<values>`` after the indicator's own
+    parameters, e.g. ``sma_50``, ``lower_20_2`` for ``bbands``.
+    """
+    family_requests, renames = [], []
+    for name, given in requests:
+        given = dict(given or {})
+        alias = given.pop("alias", None)
+        key = ALIASES.get(name, name)
+        if key not in INDICATORS:
+            raise ValueError(f"unknown indicator {name!r}")
+        ind = INDICATORS[key]
+        accepted = dict(ind.params)
+        unknown = set(given) - set(accepted)
+        if unknown:
+            raise ValueError(f"{name}: unknown parameters {sorted(unknown)}; expected some of {sorted(accepted)}")
+        family = FAMILIES[ind.family]
+        values = family.resolve({accepted[k]: v for k, v in given.items()})
+        family_requests.append((ind.family, values))
+        own = [_fmt(values[p]) for k, p in ind.params if k != "column"]
+        if values.get("column", DEFAULT_COLUMN) != DEFAULT_COLUMN:
+            own.append(str(values["column"]))
+        for output in ind.outputs:
+            if alias:
+                target = alias if len(ind.outputs) == 1 else f"{alias}_{output}"
+            else:
+                target = "_".join([output] + own)
+            renames.append((family.column_name(output, values), target))
+    out, _ = with_indicators(bars, family_requests)
+    return out.select(*bars.columns, *[out[src].alias(dst) for src, dst in renames])
