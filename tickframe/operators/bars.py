@@ -96,7 +96,8 @@ def round_prices(bars: DataFrame, instruments: DataFrame, default_hint: int = 2)
     """Round prices to each symbol's ``price_hint`` decimals (2 when unknown)."""
     hints = instruments.select("symbol", F.col("price_hint").alias("_hint"))
     joined = bars.join(hints, "symbol", "left").withColumn("_hint", F.coalesce("_hint", F.lit(default_hint)))
-    return joined.withColumns({c: round_half_away(F.col(c), F.col("_hint")) for c in PRICE_COLS}).drop("_hint")
+    prices = [c for c in PRICE_COLS if c in bars.columns]
+    return joined.withColumns({c: round_half_away(F.col(c), F.col("_hint")) for c in prices}).drop("_hint")
 
 
 def fix_dst_stamps(bars: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -132,7 +133,7 @@ def drop_empty_bars(history: DataFrame) -> DataFrame:
     """Drop bars whose prices, volume and actions are all NULL or zero."""
     cols = list(PRICE_COLS) + ["volume", "dividends", "capital_gains", "stock_splits"]
     empty = F.lit(True)
-    for c in cols:
+    for c in [c for c in cols if c in history.columns]:
         empty = empty & (F.col(c).isNull() | (F.col(c) == 0))
     return history.filter(~empty)
 

@@ -71,28 +71,74 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*HISTORY_COLS)
 
 
-def weekly_bars(history: DataFrame) -> DataFrame:
-    """Monday-starting weeks of ``session_date``: first open, last close and
-    adj_close (even if NULL), max high, min low, summed volume and cash
-    actions, product of non-zero split ratios (0.0 if none)."""
-    week = F.date_trunc("week", F.col("session_date")).cast("date")
-    return (
-        history.withColumn("week_start", week)
-        .groupBy("symbol", "week_start")
-        .agg(
-            F.min_by("open", "ts").alias("open"),
-            F.max("high").alias("high"),
-            F.min("low").alias("low"),
-            F.max_by("close", "ts").alias("close"),
-            F.max_by("adj_close", "ts").alias("adj_close"),
-            F.sum("volume").alias("volume"),
-            F.sum("dividends").alias("dividends"),
-            F.sum("capital_gains").alias("capital_gains"),
+#: Calendar units that daily bars roll up into, by interval token.
+RESAMPLE_UNITS = {"1wk": "week", "1mo": "month", "3mo": "quarter"}
+
+
+def resample_history(history: DataFrame, unit: str = "week") -> DataFrame:
+    """Roll daily history rows up to calendar ``unit`` periods (``week``
+    starting Monday, ``month`` or ``quarter``) of ``session_date``.
+
+    First open, last close and adj_close by ts (even if NULL), max high, min
+    low, summed volume and cash actions, product of non-zero split ratios (0.0
+    if none).  Columns absent from ``history`` (after adjustment, say) are
+    left out.  ``period_start`` is the first day of the period.
+    """
+    if unit not in ("week", "month", "quarter"):
+        raise ValueError("unit must be week, month or quarter")
+    cols = set(history.columns)
+    aggs = []
+    if "open" in cols:
+        aggs.append(F.min_by("open", "ts").alias("open"))
+    if "high" in cols:
+        aggs.append(F.max("high").alias("high"))
+    if "low" in cols:
+        aggs.append(F.min("low").alias("low"))
+    for c in ("close", "adj_close"):
+        if c in cols:
+            aggs.append(F.max_by(c, "ts").alias(c))
+    for c in ("volume", "dividends", "capital_gains"):
+        if c in cols:
+            aggs.append(F.sum(c).alias(c))
+    if "stock_splits" in cols:
+        aggs.append(
             F.coalesce(F.product(F.when(F.col("stock_splits") != 0, F.col("stock_splits"))), F.lit(0.0)).alias(
                 "stock_splits"
-            ),
+            )
         )
-    )
+    start = F.date_trunc(unit, F.col("session_date")).cast("date")
+    return history.withColumn("period_start", start).groupBy("symbol", "period_start").agg(*aggs)
+
+
+def weekly_bars(history: DataFrame) -> DataFrame:
+    """Monday-starting weeks of ``session_date`` (see :func:`resample_history`)."""
+    return resample_history(history, "week").withColumnRenamed("period_start", "week_start")
+
+
+def period_start(period: str, as_of: dt.date) -> dt.date | None:
+    """First session date covered by a period token ending at ``as_of``:
+    ``<n>d``, ``<n>wk``, ``<n>mo``, ``<n>y`` (calendar arithmetic), ``ytd`` or
+    ``max`` (99 years).  ``None`` means no lower bound."""
+    token = period.strip().lower()
+    if token == "ytd":
+        return dt.date(as_of.year, 1, 1)
+    if token == "max":
+        return _months_back(as_of, 99 * 12) + dt.timedelta(days=1)
+    for suffix, months, days in (("wk", 0, 7), ("mo", 1, 0), ("y", 12, 0), ("d", 0, 1)):
+        if token.endswith(suffix) and token[: -len(suffix)].isdigit():
+            n = int(token[: -len(suffix)])
+            if months:
+                return _months_back(as_of, n * months) + dt.timedelta(days=1)
+            return as_of - dt.timedelta(days=n * days) + dt.timedelta(days=1)
+    raise ValueError(f"unknown period {period!r}")
+
+
+def _months_back(d: dt.date, months: int) -> dt.date:
+    """``d`` minus whole calendar months, clamped to the month's last day."""
+    y, m = divmod(d.year * 12 + d.month - 1 - months, 12)
+    month = m + 1
+    last = (dt.date(y + (month == 12), month % 12 + 1, 1) - dt.timedelta(days=1)).day
+    return dt.date(y, month, min(d.day, last))
 
 
 def action_rows(history: DataFrame, kind: str | None = None) -> DataFrame:

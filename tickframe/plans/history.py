@@ -3,6 +3,8 @@ derived views, and the per-symbol quote statistics built on them."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -166,3 +168,60 @@ def return_correlation(spark: SparkSession, base_dir: str, min_common: int = 60)
         .select("symbol", "session_date", F.col("returns").alias("x"))
     )
     return correlation.return_correlation(daily, min_common)
+
+
+def history(
+    spark: SparkSession,
+    base_dir: str,
+    period: str | None = None,
+    interval: str = "1d",
+    start=None,
+    end=None,
+    as_of=None,
+    actions: bool = True,
+    auto_adjust: bool = False,
+    back_adjust: bool = False,
+    repair: bool = False,
+    keepna: bool = True,
+    rounding: bool = False,
+    returns: bool = True,
+) -> DataFrame:
+    """Daily history of every symbol for a period or a date range, with the
+    usual options.
+
+    ``period`` (``5d``, ``1mo``, ``1y``, ``ytd``, ``max`` ...) ends at ``as_of``
+    (default 2024-12-31) and is used only when ``start`` is not given.
+    ``interval`` ``1d`` keeps daily bars; ``1wk``, ``1mo`` and ``3mo`` roll them
+    up.  Steps in order: dedupe, local dates, range, actions, repair,
+    adjustment (``auto_adjust`` wins over ``back_adjust``), rounding, volume
+    fill, empty-bar removal (unless ``keepna``), returns, resampling, then the
+    action and return columns are dropped when not wanted.
+    """
+    as_of_date = snapshot._date(as_of)
+    if start is None and period is not None:
+        start = hist.period_start(period, as_of_date)
+        end = end or as_of_date + dt.timedelta(days=1)
+    rows = history_rows(spark, base_dir, start, end)
+    if repair:
+        from tickframe.plans.repair import fine_daily_bars, repair_history
+
+        rows = bar_ops.with_returns(repair_history(rows.drop("returns"), fine_daily_bars(spark, base_dir)))
+        rows = rows.drop("repaired")
+    if auto_adjust or back_adjust:
+        rows = bar_ops.adjust_bars(rows, "auto" if auto_adjust else "back")
+    if rounding:
+        rows = bar_ops.round_prices(rows, _instruments(spark, base_dir))
+    if not keepna:
+        rows = bar_ops.drop_empty_bars(rows)
+    if interval != "1d":
+        if interval not in hist.RESAMPLE_UNITS:
+            raise ValueError(f"interval must be 1d or one of {sorted(hist.RESAMPLE_UNITS)}")
+        rows = hist.resample_history(rows.drop("returns"), hist.RESAMPLE_UNITS[interval])
+        rows = rows.withColumnRenamed("period_start", "session_date")
+        if returns:
+            rows = bar_ops.with_returns(rows.withColumn("ts", rows["session_date"].cast("timestamp"))).drop("ts")
+    if not actions:
+        rows = rows.drop(*[c for c in ("dividends", "capital_gains", "stock_splits") if c in rows.columns])
+    if not returns and "returns" in rows.columns:
+        rows = rows.drop("returns")
+    return rows
