@@ -53,13 +53,15 @@ def price_history(bars: DataFrame, actions: DataFrame, instruments: DataFrame, s
 def write_history(history: DataFrame, path: str) -> None:
     """Write the history table partitioned by month of ``session_date``.
 
-    Rows are clustered by month before the write so each month is written by
-    few tasks into few files.  Mode overwrite: a rerun replaces the table.
+    Rows are range-partitioned on (month, symbol): each task holds a
+    contiguous run of one or two months, so it writes few files, and a month
+    with many symbols is split across tasks instead of landing in one.  Mode
+    overwrite: a rerun replaces the table.
     """
     (
         history.withColumn("month", F.trunc("session_date", "month"))
-        .repartition("month")
-        .sortWithinPartitions("symbol", "ts")
+        .repartitionByRange("month", "symbol")
+        .sortWithinPartitions("month", "symbol", "ts")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("month")
