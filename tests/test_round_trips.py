@@ -113,3 +113,37 @@ def test_chart_actions_from_built_responses(spark):
     assert abs(got[("AAA", d2, "capital_gain")] - 0.15) < 1e-12
     assert abs(got[("AAA", d3, "split")] - 1.5) < 1e-12
     assert got[("AAA", d1, "split")] is None
+
+
+def test_title_labels_keep_acronyms(spark):
+    from tickframe.operators.statements import title_labels
+
+    lines = spark.createDataFrame([("NetIncomeFromEbit",), ("EBITDA",), ("TotalRevenue",), ("Eps2Diluted",)], "metric string")
+    got = {r.metric: r.label for r in title_labels(lines, acronyms=("EBIT", "EPS")).collect()}
+    assert got == {
+        "NetIncomeFromEbit": "Net Income From EBIT",
+        "EBITDA": "Ebitda",
+        "TotalRevenue": "Total Revenue",
+        "Eps2Diluted": "Eps2 Diluted",
+    }
+
+
+def test_intraday_live_bar_folds_into_earlier(spark):
+    from tickframe.operators.bars import merge_live_bar
+
+    base = dt.datetime(2024, 11, 4, 15, 0)
+    rows = [
+        ("AAA", base, 10.0, 11.0, 9.0, 10.5, 10.5, 100),
+        ("AAA", base + dt.timedelta(minutes=5), 10.5, 12.0, 10.0, 11.0, 11.0, 200),
+        ("AAA", base + dt.timedelta(minutes=7), 11.0, 12.5, 10.8, 12.2, 12.2, 50),
+        ("BBB", base, 5.0, 5.5, 4.5, 5.2, 5.2, 10),
+        ("BBB", base + dt.timedelta(minutes=5), 5.2, 5.6, 5.1, 5.3, 5.3, 20),
+    ]
+    bars = spark.createDataFrame(
+        rows, "symbol string, ts timestamp, open double, high double, low double, close double, adj_close double, volume bigint"
+    )
+    got = {(r.symbol, r.ts): r for r in merge_live_bar(bars, interval_seconds=300).collect()}
+    assert len(got) == 4
+    last = got[("AAA", base + dt.timedelta(minutes=5))]
+    assert (last.open, last.high, last.low, last.close, last.volume) == (10.5, 12.5, 10.0, 12.2, 250)
+    assert got[("BBB", base + dt.timedelta(minutes=5))].volume == 20

@@ -118,15 +118,48 @@ def fix_dst_stamps(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     return moved.withColumn("_pick", F.row_number().over(w)).filter("_pick = 1").drop("_pick", "tz")
 
 
-def merge_live_bar(bars: DataFrame) -> DataFrame:
-    """If a symbol's last two bars share ``session_date`` the earlier one is
-    dropped: for daily bars the later (live) bar stands for the day."""
+def merge_live_bar(bars: DataFrame, interval_seconds: int | None = None) -> DataFrame:
+    """Fold a symbol's trailing live bar into the bar of the same interval.
+
+    Daily bars (``interval_seconds`` None) share an interval when they share
+    ``session_date``; the later (live) bar then stands for the day and the
+    earlier one is dropped.  Intraday bars share an interval when their ``ts``
+    falls in the same UTC-aligned ``interval_seconds`` bucket; the two fold
+    into the earlier bar: its open and ts, the higher high, the lower low, the
+    later close and adj_close, and the summed volume.
+    """
     w_desc = Window.partitionBy("symbol").orderBy(F.col("ts").desc())
-    ranked = bars.withColumn("_r", F.row_number().over(w_desc)).withColumn(
-        "_next_date", F.lag("session_date", 1).over(w_desc)
+    if interval_seconds is None:
+        ranked = bars.withColumn("_r", F.row_number().over(w_desc)).withColumn(
+            "_next_date", F.lag("session_date", 1).over(w_desc)
+        )
+        drop = (F.col("_r") == 2) & (F.col("_next_date") == F.col("session_date"))
+        return ranked.filter(~F.coalesce(drop, F.lit(False))).drop("_r", "_next_date")
+    bucket = F.floor(F.unix_micros("ts") / (interval_seconds * 1_000_000))
+    later = {c: F.lag(c, 1).over(w_desc) for c in ("high", "low", "close", "adj_close", "volume") if c in bars.columns}
+    ranked = bars.withColumns(
+        {
+            "_r": F.row_number().over(w_desc),
+            "_b": bucket,
+            "_next_b": F.lag(bucket, 1).over(w_desc),
+            "_prev_b": F.lead(bucket, 1).over(w_desc),
+        }
+    ).withColumns({f"_later_{c}": e for c, e in later.items()})
+    fold = (F.col("_r") == 2) & F.coalesce(F.col("_next_b") == F.col("_b"), F.lit(False))
+    gone = (F.col("_r") == 1) & F.coalesce(F.col("_prev_b") == F.col("_b"), F.lit(False))
+    folded = ranked.withColumns(
+        {
+            **({"high": F.when(fold, F.greatest("high", "_later_high")).otherwise(F.col("high"))} if "high" in later else {}),
+            **({"low": F.when(fold, F.least("low", "_later_low")).otherwise(F.col("low"))} if "low" in later else {}),
+            **{c: F.when(fold, F.col(f"_later_{c}")).otherwise(F.col(c)) for c in ("close", "adj_close") if c in later},
+            **(
+                {"volume": F.when(fold, F.coalesce(F.col("volume"), F.lit(0)) + F.coalesce(F.col("_later_volume"), F.lit(0)))
+                 .otherwise(F.col("volume"))}
+                if "volume" in later else {}
+            ),
+        }
     )
-    drop = (F.col("_r") == 2) & (F.col("_next_date") == F.col("session_date"))
-    return ranked.filter(~F.coalesce(drop, F.lit(False))).drop("_r", "_next_date")
+    return folded.filter(~gone).drop("_r", "_b", "_next_b", "_prev_b", *[f"_later_{c}" for c in later])
 
 
 def drop_empty_bars(history: DataFrame) -> DataFrame:

@@ -78,6 +78,23 @@ def metric_labels(lines: DataFrame) -> DataFrame:
     return metrics.select("metric", F.regexp_replace("metric", r"(?<=[^A-Z])(?=[A-Z])", " ").alias("label"))
 
 
+def title_labels(lines: DataFrame, sep: str = " ", acronyms=()) -> DataFrame:
+    """Labels by words: the metric splits where a lower-case letter or digit
+    meets a capital; words listed in ``acronyms`` are written in capitals,
+    every other word is capitalised, and the words are joined by ``sep``:
+    ``NetIncomeFromEbit`` with acronym ``EBIT`` -> ``Net Income From EBIT``."""
+    wanted = [a.upper() for a in acronyms]
+    words = F.split(F.col("metric"), r"(?<=[a-z0-9])(?=[A-Z])")
+    known = F.array(*[F.lit(a) for a in wanted]) if wanted else F.array().cast("array<string>")
+    styled = F.transform(
+        words,
+        lambda w: F.when(F.array_contains(known, F.upper(w)), F.upper(w)).otherwise(
+            F.concat(F.upper(F.substring(w, 1, 1)), F.lower(F.substring(w, 2, 1 << 20)))
+        ),
+    )
+    return lines.select("metric").distinct().select("metric", F.array_join(styled, sep).alias("label"))
+
+
 def sort_paths(lines: DataFrame, statement_name: str) -> DataFrame:
     """Each line's path of line numbers from its top ancestor down to itself.
 
