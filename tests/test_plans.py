@@ -1,9 +1,11 @@
 """Plan checks and properties of the indicator jobs.
 
 Plans: sliding-frame families stay in the JVM (no Python stage), every window
-is partitioned by symbol, and a whole panel of indicators costs one shuffle
-of the bars.  Properties: values do not depend on other symbols, on the input
-row order, or on later bars.
+is partitioned by symbol, and a whole panel of indicators costs the same two
+shuffles as one indicator: the deduplicating aggregate (combined in each task
+first) and the symbol partitioning that every window shares.  Properties:
+values do not depend on other symbols, on the input row order, or on later
+bars.
 """
 
 from __future__ import annotations
@@ -34,13 +36,13 @@ def test_frame_families_stay_in_the_jvm(spark, sf_small, family):
     df, _ = registry.with_indicators(series.current_bars(spark, sf_small), [(family, None)])
     plan = physical(df)
     assert "ArrowEvalPython" not in plan and "MapInArrow" not in plan and "BatchEvalPython" not in plan
-    assert shuffles(plan) == 1
+    assert shuffles(plan) == 2
 
 
-def test_panel_costs_one_shuffle(spark, sf_small):
+def test_panel_costs_the_shuffles_of_one_indicator(spark, sf_small):
     df, names = registry.with_indicators(series.current_bars(spark, sf_small), series.DEFAULT_PANEL)
     plan = physical(df.select("symbol", "ts", *names))
-    assert shuffles(plan) == 1
+    assert shuffles(plan) == 2
     assert plan.count("MapInArrow") == 1
 
 

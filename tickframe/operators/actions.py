@@ -41,11 +41,13 @@ def normalise_actions(actions: DataFrame) -> DataFrame:
         nan_to_null("numerator").alias("numerator"),
         nan_to_null("denominator").alias("denominator"),
         "fetched_at",
-    ).filter(F.col("kind").isNotNull()).repartition("symbol")
-    w = Window.partitionBy("symbol", "ex_ts", "kind").orderBy(
-        F.col("fetched_at").desc(), F.col("amount").desc_nulls_last(), F.col("numerator").desc_nulls_last()
-    )
-    latest = typed.withColumn("_pick", F.row_number().over(w)).filter("_pick = 1").drop("_pick")
+    ).filter(F.col("kind").isNotNull())
+    # An aggregate, combined in each task before the shuffle, so repeated
+    # announcements of one event never gather in one task.
+    rank = F.struct("fetched_at", "amount", "numerator")
+    latest = typed.groupBy("symbol", "ex_ts", "kind").agg(
+        F.max_by(F.struct("amount", "numerator", "denominator"), rank).alias("_a")
+    ).select("symbol", "ex_ts", "kind", "_a.amount", "_a.numerator", "_a.denominator")
     value = F.when(F.col("kind") == "split", safe_div(F.col("numerator"), F.col("denominator"))).otherwise(
         F.col("amount")
     )

@@ -27,22 +27,22 @@ def dedupe_bars(bars: DataFrame, keep: str = "last", keys: tuple[str, ...] = ("s
     (``keep='first'``) ``fetched_at``; ties go to the greatest close, then volume,
     NULL lowest.  Rows still tied (copies that differ only in a nulled cell)
     go to the greater adj_close, open, high, low, NULL lowest, so the most
-    complete copy wins and reruns pick the same row.  The result is
-    hash-partitioned by symbol and sorted by ``(symbol, ts)``, the layout every
-    later per-symbol window wants.
+    complete copy wins and reruns pick the same row.
+
+    The pick is an aggregate (``max_by`` of the row by its rank), which Spark
+    combines inside each task before the shuffle: a symbol, or a bar fetched
+    again and again, holding a large share of all rows never lands whole in
+    one task.
     """
     if keep not in ("last", "first"):
         raise ValueError("keep must be 'last' or 'first'")
-    fetched = F.col("fetched_at").desc() if keep == "last" else F.col("fetched_at").asc()
-    tiebreak = [F.col(c).desc_nulls_last() for c in ("close", "volume", "adj_close", "open", "high", "low")]
-    w = Window.partitionBy(*keys).orderBy(fetched, *tiebreak)
-    return (
-        clean_bars(bars)
-        .repartition(keys[0])
-        .withColumn("_pick", F.row_number().over(w))
-        .filter(F.col("_pick") == 1)
-        .drop("_pick")
-    )
+    cleaned = clean_bars(bars)
+    fetched = F.col("fetched_at") if keep == "last" else -F.unix_micros("fetched_at")
+    tiebreak = [c for c in ("close", "volume", "adj_close", "open", "high", "low") if c in cleaned.columns]
+    rank = F.struct(fetched.alias("_fetched"), *[F.col(c) for c in tiebreak])
+    rest = [c for c in cleaned.columns if c not in keys]
+    picked = cleaned.groupBy(*keys).agg(F.max_by(F.struct(*rest), rank).alias("_row"))
+    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest])
 
 
 def with_timezone(bars: DataFrame, instruments: DataFrame) -> DataFrame:

@@ -21,15 +21,13 @@ MAX_DEPTH = 8
 
 def current_facts(facts: DataFrame) -> DataFrame:
     """Per (symbol, freq, metric, as_of) the latest fetch; ties go to the
-    greater value, NULL lowest."""
-    w = Window.partitionBy("symbol", "freq", "metric", "as_of").orderBy(
-        F.col("fetched_at").desc(), F.col("value").desc_nulls_last()
-    )
+    greater value, NULL lowest.  An aggregate, so copies are combined in each
+    task before the shuffle."""
+    value = F.when(~F.isnan("value"), F.col("value"))
     return (
-        facts.withColumn("value", F.when(~F.isnan("value"), F.col("value")))
-        .withColumn("_r", F.row_number().over(w))
-        .filter("_r = 1")
-        .select("symbol", "freq", "metric", "as_of", "value")
+        facts.withColumn("value", value)
+        .groupBy("symbol", "freq", "metric", "as_of")
+        .agg(F.max_by("value", F.struct("fetched_at", "value")).alias("value"))
     )
 
 
