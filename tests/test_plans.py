@@ -36,7 +36,10 @@ def test_frame_families_stay_in_the_jvm(spark, sf_small, family):
     df, _ = registry.with_indicators(series.current_bars(spark, sf_small), [(family, None)])
     plan = physical(df)
     assert "ArrowEvalPython" not in plan and "MapInArrow" not in plan and "BatchEvalPython" not in plan
-    assert shuffles(plan) == 2
+    # Row-wise families need only the deduplicating aggregate; windowed ones
+    # add the one symbol partitioning.
+    windowed = bool(re.search(r"\bWindow(GroupLimit)? \[", plan))
+    assert shuffles(plan) == (2 if windowed else 1)
 
 
 def test_panel_costs_the_shuffles_of_one_indicator(spark, sf_small):
