@@ -9,7 +9,7 @@ bad response cannot abort a job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Root object of each JSON endpoint's body.
@@ -97,12 +97,18 @@ def payload_status(responses: DataFrame) -> DataFrame:
 
 def latest(df: DataFrame, keys=("symbol",), position: str | None = None) -> DataFrame:
     """Per ``keys`` the row with the latest ``fetched_at``, ties to the greater
-    ``response_id``; within one response, to the later array ``position``."""
-    order = [F.col("fetched_at").desc(), F.col("response_id").desc()]
+    ``response_id``; within one response, to the later array ``position``.
+
+    An aggregate (``max_by`` of the row by its rank), so Spark keeps one row
+    per key in each task before the shuffle: a key fetched again and again
+    never gathers all its copies, bodies included, in one task.
+    """
+    rank = [F.col("fetched_at"), F.col("response_id")]
     if position is not None:
-        order.append(F.col(position).desc())
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_pick", F.row_number().over(w)).filter("_pick = 1").drop("_pick")
+        rank.append(F.col(position))
+    rest = [c for c in df.columns if c not in keys]
+    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.struct(*rank)).alias("_row"))
+    return picked.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in df.columns])
 
 
 def ok_responses(responses: DataFrame, endpoint: str) -> DataFrame:
@@ -111,12 +117,5 @@ def ok_responses(responses: DataFrame, endpoint: str) -> DataFrame:
 
 
 def latest_ok(responses: DataFrame, endpoint: str, keys=("symbol",)) -> DataFrame:
-    """The current ok response per symbol for one endpoint.
-
-    Only ids and timestamps take part in the ranking shuffle; the chosen
-    responses are then joined back by ``response_id`` (the winner list is one
-    row per symbol, small enough to broadcast when the planner measures it so).
-    """
-    ok = ok_responses(responses, endpoint)
-    winners = latest(ok.select(*keys, "fetched_at", "response_id"), keys).select("response_id")
-    return ok.join(winners, "response_id", "left_semi")
+    """The current ok response per symbol for one endpoint."""
+    return latest(ok_responses(responses, endpoint), keys)
