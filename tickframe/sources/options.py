@@ -67,21 +67,29 @@ def option_chain(responses: DataFrame) -> DataFrame:
 
 def put_call_summary(contracts: DataFrame) -> DataFrame:
     """Per symbol and expiry of the latest snapshot: call and put volume and
-    open interest (NULL as 0) and their put/call ratios."""
-    latest_snap = contracts.withColumn("_last", F.max("fetched_at").over(Window.partitionBy("symbol"))).filter(
-        F.col("fetched_at") == F.col("_last")
-    )
+    open interest (NULL as 0) and their put/call ratios.
+
+    Contracts are first rolled up per (symbol, snapshot, expiry), an aggregate
+    combined in each task before its shuffle; the latest snapshot is then
+    chosen among those few rows, so a heavily traded underlying never lands
+    whole in one task.
+    """
     side = F.lower(F.trim(F.col("side")))
 
     def total(col: str, which: str) -> F.Column:
         return F.coalesce(F.sum(F.when(side == which, F.coalesce(F.col(col), F.lit(0)))), F.lit(0)).cast("bigint")
 
-    agg = latest_snap.groupBy("symbol", "expiration").agg(
+    per_snapshot = contracts.groupBy("symbol", "fetched_at", "expiration").agg(
         total("volume", "call").alias("call_volume"),
         total("volume", "put").alias("put_volume"),
         total("open_interest", "call").alias("call_oi"),
         total("open_interest", "put").alias("put_oi"),
     )
+    agg = (
+        per_snapshot.withColumn("_last", F.max("fetched_at").over(Window.partitionBy("symbol")))
+        .filter(F.col("fetched_at") == F.col("_last"))
+        .drop("fetched_at", "_last")
+    )
     ratio = lambda p, c: F.try_divide(F.col(p).cast("double"), F.when(F.col(c) != 0, F.col(c).cast("double")))
     return agg.withColumns(
         {"put_call_volume": ratio("put_volume", "call_volume"), "put_call_oi": ratio("put_oi", "call_oi")}
