@@ -3,7 +3,8 @@
 Each batch writes its rows under ``batch=<id>`` with dynamic partition
 overwrite, so rerunning a batch replaces exactly what it wrote before and never
 duplicates it.  Readers resolve every key to its newest version with one
-window over the key (merge on read); :func:`compact` folds the log into a
+aggregate over the key (merge on read), combined in each task before its
+shuffle, so a key updated by many batches never gathers in one task; :func:`compact` folds the log into a
 single snapshot partition when it grows long.
 """
 
@@ -11,7 +12,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COL = "batch"
@@ -29,15 +30,17 @@ def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_latest(
-    spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[Column] | None = None
+    spark: SparkSession, path: str, keys: Sequence[str], rank: Sequence[Column] | None = None
 ) -> DataFrame:
-    """Every key's newest version: the highest batch id, then ``order``."""
+    """Every key's newest version: the highest batch id, then the greatest
+    ``rank`` values."""
     log = spark.read.parquet(path)
-    ordering = [F.col(BATCH_COL).desc()] + list(order or [])
-    w = Window.partitionBy(*keys).orderBy(*ordering)
-    return log.withColumn("_v", F.row_number().over(w)).filter("_v = 1").drop("_v", BATCH_COL)
+    rest = [c for c in log.columns if c not in keys and c != BATCH_COL]
+    order = F.struct(F.col(BATCH_COL).alias("_batch"), *[r.alias(f"_r{i}") for i, r in enumerate(rank or [])])
+    picked = log.groupBy(*keys).agg(F.max_by(F.struct(*rest), order).alias("_row"))
+    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest])
 
 
-def compact(spark: SparkSession, path: str, snapshot_path: str, keys: Sequence[str], order=None) -> None:
+def compact(spark: SparkSession, path: str, snapshot_path: str, keys: Sequence[str], rank=None) -> None:
     """Write the resolved table as one batch (id 0) of a fresh keyed table."""
-    write_batch(read_latest(spark, path, keys, order), snapshot_path, 0)
+    write_batch(read_latest(spark, path, keys, rank), snapshot_path, 0)

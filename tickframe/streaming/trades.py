@@ -85,7 +85,7 @@ def minute_bars_stream(
 
 
 def read_minute_bars(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return sinks.read_latest(spark, sink_dir, ["symbol", "bar_ts"], [F.col("trades").desc()])
+    return sinks.read_latest(spark, sink_dir, ["symbol", "bar_ts"], [F.col("trades")])
 
 
 def last_trade_stream(
@@ -122,15 +122,13 @@ def last_trade_stream(
 
 
 def read_last_trade(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """Per symbol the newest day's row: greatest last print, then newest batch."""
+    """Per symbol the newest day's row: greatest last print, then newest batch.
+    An aggregate, so a symbol updated by every batch is combined in each task
+    before its shuffle."""
     log = spark.read.parquet(sink_dir)
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("symbol").orderBy(
-        F.col("last_ts").desc(), F.col("last_trade_id").desc(), F.col(sinks.BATCH_COL).desc()
-    )
+    rank = F.struct("last_ts", "last_trade_id", sinks.BATCH_COL)
     return (
-        log.withColumn("_v", F.row_number().over(w))
-        .filter("_v = 1")
-        .select("symbol", "last_ts", "last_price", "day_volume")
+        log.groupBy("symbol")
+        .agg(F.max_by(F.struct("last_ts", "last_price", "day_volume"), rank).alias("_v"))
+        .select("symbol", "_v.last_ts", "_v.last_price", "_v.day_volume")
     )
