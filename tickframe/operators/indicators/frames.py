@@ -41,17 +41,44 @@ def cumulative(keys=KEYS, order=ORDER):
     return series_window(keys, order).rowsBetween(Window.unboundedPreceding, 0)
 
 
+def _running_difference(agg, x: Column, n: int, keys, order) -> Column:
+    """``agg`` over the trailing n-row frame as the difference of two running
+    totals.  Spark grows a frame that starts at the first row one row at a
+    time, while a sliding frame is re-aggregated for every row (n steps per
+    row), so this costs O(1) per row at any ``n``."""
+    w = series_window(keys, order)
+    upto = agg(x).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    before = agg(x).over(w.rowsBetween(Window.unboundedPreceding, -n))
+    return upto - F.coalesce(before, F.lit(0))
+
+
+def trailing_count(x: Column, n: int, keys=KEYS, order=ORDER) -> Column:
+    """Non-NULL values of ``x`` among the trailing ``n`` rows (exact)."""
+    return _running_difference(F.count, x, n, keys, order)
+
+
+def trailing_sum(x: Column, n: int, keys=KEYS, order=ORDER) -> Column:
+    """Sum of the non-NULL values of ``x`` among the trailing ``n`` rows; NULL
+    when there are none.  A frame whose values are all zero gives exactly 0:
+    the difference of two running sums could leave a rounding residue there,
+    which a ratio would turn into a huge value instead of NULL."""
+    present = trailing_count(x, n, keys, order)
+    nonzero = trailing_count(F.when(x != 0, F.lit(1)), n, keys, order)
+    total = _running_difference(F.sum, x, n, keys, order)
+    return F.when(present > 0, F.when(nonzero == 0, F.lit(0)).otherwise(total))
+
+
 def full(x: Column, n: int, value: Column, keys=KEYS, order=ORDER) -> Column:
     """``value`` where the n-row frame is full and free of NULLs, else NULL."""
-    return F.when(F.count(x).over(rows(n, keys, order)) == n, value)
+    return F.when(trailing_count(x, n, keys, order) == n, value)
 
 
 def frame_mean(x: Column, n: int, keys=KEYS, order=ORDER) -> Column:
-    return full(x, n, F.avg(x).over(rows(n, keys, order)), keys, order)
+    return full(x, n, trailing_sum(x, n, keys, order) / n, keys, order)
 
 
 def frame_sum(x: Column, n: int, keys=KEYS, order=ORDER) -> Column:
-    return full(x, n, F.sum(x).over(rows(n, keys, order)), keys, order)
+    return full(x, n, trailing_sum(x, n, keys, order), keys, order)
 
 
 def frame_wma(x: Column, n: int, keys=KEYS, order=ORDER) -> Column:
@@ -124,8 +151,9 @@ def rolling_statistics(df: DataFrame, column: str = "adj_close", n: int = 20, pr
 
 def trailing_mean(x: Column, n: int, keys=KEYS, order=ORDER) -> Column:
     """Mean of up to ``n`` rows, no warm-up; a NULL in the frame gives NULL."""
-    frame = rows(n, keys, order)
-    return F.when(F.count(x).over(frame) == F.count(F.lit(1)).over(frame), F.avg(x).over(frame))
+    present = trailing_count(x, n, keys, order)
+    rows_in_frame = trailing_count(F.lit(1), n, keys, order)
+    return F.when(present == rows_in_frame, trailing_sum(x, n, keys, order) / present)
 
 
 def moving_averages(df: DataFrame, column: str = "adj_close", n: int = 20, short_n: int = 5) -> DataFrame:
@@ -148,7 +176,7 @@ def moving_averages(df: DataFrame, column: str = "adj_close", n: int = 20, short
         {
             "trima": frame_mean(F.col("_trima_inner"), n + 1 - k),
             "hma": frame_wma(F.col("_hma_inner"), root),
-            "vwma": full(F.col("_av"), n, safe_div(F.sum("_av").over(rows(n)), F.sum(v).over(rows(n)))),
+            "vwma": full(F.col("_av"), n, safe_div(trailing_sum(F.col("_av"), n), trailing_sum(v, n))),
         }
     ).drop("_trima_inner", "_hma_inner", "_av")
 
@@ -204,13 +232,13 @@ def oscillators(df: DataFrame, column: str = "adj_close", n: int = 20) -> DataFr
     mp, tp, dx = F.col("_mp"), F.col("_tp"), F.col("_dx")
     frame = rows(n)
     max_h, min_l = F.max(h).over(frame), F.min(l).over(frame)
-    hl_full = (F.count(h).over(frame) == n) & (F.count(l).over(frame) == n) & c.isNotNull()
+    hl_full = (trailing_count(h, n) == n) & (trailing_count(l, n) == n) & c.isNotNull()
     return staged.withColumns(
         {
             "ao": frame_mean(mp, 5) - frame_mean(mp, 34),
             "dpo": F.col("_lagk") - frame_mean(x, n),
             "qstick": frame_mean(F.col("_co"), n),
-            "cmo": full(dx, n, 100 * safe_div(F.sum(dx).over(frame), F.sum(F.abs(dx)).over(frame))),
+            "cmo": full(dx, n, 100 * safe_div(trailing_sum(dx, n), trailing_sum(F.abs(dx), n))),
             "cci": safe_div(tp - frame_mean(tp, n), 0.015 * frame_mean_deviation(tp, n)),
             "willr": F.when(
                 hl_full, F.when(max_h == min_l, F.lit(0.0)).otherwise(-100 * safe_div(max_h - c, max_h - min_l))
@@ -242,8 +270,8 @@ def aroon(df: DataFrame, n: int = 20, names=("aroon_down", "aroon_up", "aroon_os
     frame = rows(n + 1)
     best_h = F.max(F.struct(F.col("high"), F.col("_rn"))).over(frame)
     best_l = F.max(F.struct(-F.col("low"), F.col("_rn"))).over(frame)
-    ok_h = F.count("high").over(frame) == n + 1
-    ok_l = F.count("low").over(frame) == n + 1
+    ok_h = trailing_count(F.col("high"), n + 1) == n + 1
+    ok_l = trailing_count(F.col("low"), n + 1) == n + 1
     up = F.when(ok_h, 100.0 * (n - (F.col("_rn") - best_h["_rn"])) / n)
     down = F.when(ok_l, 100.0 * (n - (F.col("_rn") - best_l["_rn"])) / n)
     return (
@@ -278,7 +306,7 @@ def volatility_measures(df: DataFrame, column: str = "adj_close", n: int = 20, v
     vhf = full(
         F.col("_adx"),
         n,
-        safe_div(F.max(x).over(frame) - F.min(x).over(frame), F.sum("_adx").over(frame)),
+        safe_div(F.max(x).over(frame) - F.min(x).over(frame), trailing_sum(F.col("_adx"), n)),
     )
     long_v = frame_mean(v, vl)
     return staged.withColumns(
