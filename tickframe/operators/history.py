@@ -1,9 +1,10 @@
 """The cleaned daily history table and its weekly roll-up.
 
 ``price_history`` chains: current bars -> local session dates -> range filter
--> actions attached -> volume filled -> returns.  The bars are shuffled once,
-on symbol, by the deduplication; every later step is a per-symbol window or
-aggregate on that partitioning.
+-> actions attached -> volume filled -> returns.  The deduplicating aggregate
+is combined in each task before its shuffle; the current bars and the actions
+then share one exchange on symbol, and every later step is a per-symbol window
+or aggregate on that partitioning.
 """
 
 from __future__ import annotations

@@ -5,7 +5,7 @@ A request is a list of ``(family, {param: value})`` pairs.  Sliding-frame
 families become window expressions on the bars; recurrence families are
 merged into one plan and run in a single scan.  All windows share the
 ``symbol`` partitioning and ``ts`` order of the bars, so the whole panel costs
-one shuffle of the bars however many indicators it holds.
+one exchange of the deduplicated bars however many indicators it holds.
 
 Output columns are named ``<output>_<params>``: the family's output name
 followed by its numeric parameters in declaration order (``rsi_14``,

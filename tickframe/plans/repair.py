@@ -3,8 +3,8 @@
 Order of the full chain (:func:`price_repair`): unit switches, then isolated
 unit mix-ups, then the latest split, then zero or missing cells refilled from
 daily bars rolled up from trade prints, then a missing dividend adjustment.
-The bars are shuffled once on ``symbol``; every step is a per-symbol window on
-that layout.  Trade prints are reduced to one row per (symbol, day) inside
+After the deduplicating aggregate, the bars take one exchange on ``symbol``;
+every step is a per-symbol window on that layout.  Trade prints are reduced to one row per (symbol, day) inside
 each task before they are shuffled, so a heavy symbol never lands whole in
 one task.
 """

@@ -2,8 +2,9 @@
 
 Each job reads ``daily_bars`` from a folder, keeps the current version of every
 bar (latest fetch per symbol and timestamp, NaN as NULL) and appends one
-indicator family.  The bars are shuffled once, on ``symbol``; all windows and
-the recurrence scan reuse that partitioning.
+indicator family.  The current bar per (symbol, ts) is an aggregate combined in
+each task before its shuffle; the deduplicated bars then take one exchange on
+``symbol``, which all windows and the recurrence scan reuse.
 """
 
 from __future__ import annotations
