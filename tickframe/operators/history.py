@@ -118,6 +118,16 @@ def weekly_bars(history: DataFrame) -> DataFrame:
     return resample_history(history, "week").withColumnRenamed("period_start", "week_start")
 
 
+def monthly_bars(history: DataFrame) -> DataFrame:
+    """Calendar months of ``session_date`` (see :func:`resample_history`)."""
+    return resample_history(history, "month").withColumnRenamed("period_start", "month_start")
+
+
+def quarterly_bars(history: DataFrame) -> DataFrame:
+    """Calendar quarters of ``session_date`` (see :func:`resample_history`)."""
+    return resample_history(history, "quarter").withColumnRenamed("period_start", "quarter_start")
+
+
 def period_start(period: str, as_of: dt.date) -> dt.date | None:
     """First session date covered by a period token ending at ``as_of``:
     ``<n>d``, ``<n>wk``, ``<n>mo``, ``<n>y`` (calendar arithmetic), ``ytd`` or

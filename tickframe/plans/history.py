@@ -117,6 +117,16 @@ def weekly_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return hist.weekly_bars(history_rows(spark, base_dir))
 
 
+def monthly_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The history table rolled up to calendar months, actions included."""
+    return hist.monthly_bars(history_rows(spark, base_dir))
+
+
+def quarterly_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The history table rolled up to calendar quarters, actions included."""
+    return hist.quarterly_bars(history_rows(spark, base_dir))
+
+
 def quote_snapshot(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     return snapshot.quote_snapshot(history_rows(spark, base_dir), _instruments(spark, base_dir), as_of)
 
