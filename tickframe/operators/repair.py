@@ -102,9 +102,12 @@ def _mixup_directions(bars: DataFrame, factor: float, step_size: float) -> tuple
     for j, c in enumerate(present):
         ring_cols = [present[(j - 1) % k], c, present[(j + 1) % k]]
         cells = [F.col(f"{p}{rc}") for rc in ring_cols for p in ("_p_", "", "_n_")]
-        vals = F.array_sort(F.filter(F.array(*cells), lambda v: v.isNotNull()))
-        median = F.element_at(vals, ((F.size(vals) + 1) / 2).cast("int"))
-        ratio = safe_div(F.col(c), F.when(F.size(vals) > 0, median))
+        # sort_array (compiled, unlike lambda functions) puts NULLs first, so
+        # the lower median of the present values sits after the NULLs.
+        present_n = sum((F.when(v.isNotNull(), 1).otherwise(0) for v in cells), F.lit(0))
+        vals = F.sort_array(F.array(*cells))
+        median = F.element_at(vals, (F.lit(len(cells)) - present_n + F.floor((present_n + 1) / 2)).cast("int"))
+        ratio = safe_div(F.col(c), F.when(present_n > 0, median))
         big = F.round(ratio / step_size) * step_size == factor
         small = F.round(safe_div(F.lit(1.0), ratio) / step_size) * step_size == factor
         directions[f"_mix_{c}"] = (
