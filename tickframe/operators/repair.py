@@ -253,17 +253,14 @@ def reconstruct_intervals(bars: DataFrame, fine: DataFrame) -> DataFrame:
     bar's adjustment ratio.  Cells without fine data or calibration stay as
     they are; the ``_bad_*`` columns are dropped.
 
-    The fine bars of a symbol (at most one per trading day, so bounded by the
-    calendar) are folded into one map per symbol and joined on ``symbol``
-    alone: the bars keep their symbol partitioning instead of being shuffled
-    out to (symbol, day) and back.
+    The fine bars meet the bars in one pass per symbol: both are unioned,
+    ordered by (day, fine before bar), and each bar takes the latest fine row
+    before it when that row is of its own day.  Each row costs O(1), the
+    union takes one exchange on ``symbol`` that every later window reuses,
+    and no bar row ever carries more than its own day's fine values.
     """
     fine_cols = ("f_open", "f_high", "f_low", "f_close", "f_volume", "f_count")
-    by_symbol = fine.groupBy("symbol").agg(
-        F.map_from_entries(F.collect_list(F.struct("session_date", F.struct(*fine_cols)))).alias("_fine")
-    )
-    day = F.col("_fine")[F.col("session_date")]
-    joined = bars.join(by_symbol, "symbol", "left").withColumns({c: day[c] for c in fine_cols}).drop("_fine")
+    joined = _attach_fine_day(bars, fine, fine_cols)
     bad_cols = [c for c in joined.columns if c.startswith("_bad_")]
     any_bad = F.lit(False)
     for c in bad_cols:
@@ -310,6 +307,31 @@ def reconstruct_intervals(bars: DataFrame, fine: DataFrame) -> DataFrame:
     return _mark(refilled, saved).drop(*temps)
 
 
+def _attach_fine_day(bars: DataFrame, fine: DataFrame, fine_cols: tuple[str, ...]) -> DataFrame:
+    """Adds the ``fine_cols`` of the fine row with the bar's (symbol,
+    session_date), NULL where there is none."""
+    marker = "_is_bar"
+    fine_rows = fine.select(
+        "symbol",
+        "session_date",
+        F.struct(F.col("session_date").alias("day"), *fine_cols).alias("_fine"),
+        F.lit(0).alias(marker),
+    )
+    both = bars.withColumn(marker, F.lit(1)).unionByName(fine_rows, allowMissingColumns=True)
+    before = (
+        Window.partitionBy("symbol")
+        .orderBy("session_date", marker, "ts")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    latest = F.last("_fine", ignorenulls=True).over(before)
+    staged = both.withColumn("_fine", F.when(latest["day"] == F.col("session_date"), latest))
+    return (
+        staged.filter(F.col(marker) == 1)
+        .withColumns({c: F.col("_fine")[c] for c in fine_cols})
+        .drop("_fine", marker)
+    )
+
+
 def daily_from_prints(prints: DataFrame) -> DataFrame:
     """Roll trade prints (with ``session_date``) up to one fine daily bar per
     (symbol, session_date).  Every aggregate is partial, so a heavy symbol is
