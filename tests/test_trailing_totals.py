@@ -79,3 +79,24 @@ def test_flat_frames_sum_to_exact_zero(spark):
     df = spark.createDataFrame(rows, "symbol string, ts timestamp, x double")
     out = df.select("ts", frames.trailing_sum(F.col("x"), 10).alias("s")).orderBy("ts").collect()
     assert all(r["s"] == 0.0 for r in out[60:])
+
+
+@pytest.mark.parametrize("n", [3, 20, 70])
+def test_weighted_average_matches_loop(spark, n):
+    """Both forms of the weighted average (lag terms for short frames, a
+    collected frame for long ones) against a plain loop."""
+    rows = _rows()
+    df = spark.createDataFrame(rows, "symbol string, ts timestamp, x double").repartition(3)
+    got = {(r["symbol"], r["ts"]): r["w"] for r in df.select("symbol", "ts", frames.frame_wma(F.col("x"), n).alias("w")).collect()}
+    by_symbol = {}
+    for sym, ts, x in rows:
+        by_symbol.setdefault(sym, []).append((ts, x))
+    for sym, series in by_symbol.items():
+        series.sort()
+        for i, (ts, _) in enumerate(series):
+            frame = [x for _, x in series[max(0, i - n + 1): i + 1]]
+            if len(frame) < n or any(x is None for x in frame):
+                assert got[(sym, ts)] is None
+            else:
+                want = sum(x * (k + 1) for k, x in enumerate(frame)) / (n * (n + 1) / 2)
+                assert got[(sym, ts)] == pytest.approx(want, rel=1e-9, abs=1e-6)
