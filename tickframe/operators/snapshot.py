@@ -143,11 +143,37 @@ def relative_strength_top(ranges: DataFrame, instruments: DataFrame, k: int = 10
 def market_breadth(history: DataFrame, lookback: int = 252) -> DataFrame:
     """Per session date: advancing, declining and unchanged symbols, and bars
     making a new high (low) above (below) every one of the previous ``lookback`` bars."""
-    prior = Window.partitionBy("symbol").orderBy("ts").rowsBetween(-lookback, -1)
-    flagged = history.withColumns(
+    w = Window.partitionBy("symbol").orderBy("ts")
+
+    def present(c: str) -> F.Column:
+        # Non-NULL values among the previous ``lookback`` bars, as a difference
+        # of running counts (frames from the first row grow incrementally).
+        upto = F.count(c).over(w.rowsBetween(Window.unboundedPreceding, -1))
+        before = F.count(c).over(w.rowsBetween(Window.unboundedPreceding, -(lookback + 1)))
+        return upto - F.coalesce(before, F.lit(0))
+
+    # Extremes of the previous ``lookback`` bars from doubling windows: the
+    # extreme of 2k rows is that of k rows and of the k rows before them, so
+    # each row costs O(log lookback) lags instead of a frame re-scanned per row.
+    # Two windows of p rows (p the largest power of two <= lookback), ending 1
+    # and lookback - p + 1 rows back, cover exactly the previous lookback rows.
+    staged = history.withColumns({"_mx": F.col("high"), "_mn": F.col("low")})
+    p = 1
+    while p * 2 <= lookback:
+        staged = staged.withColumns(
+            {
+                "_mx": F.greatest(F.col("_mx"), F.lag("_mx", p).over(w)),
+                "_mn": F.least(F.col("_mn"), F.lag("_mn", p).over(w)),
+            }
+        )
+        p *= 2
+    far = lookback - p + 1
+    prior_max = F.greatest(F.lag("_mx", 1).over(w), F.lag("_mx", far).over(w))
+    prior_min = F.least(F.lag("_mn", 1).over(w), F.lag("_mn", far).over(w))
+    flagged = staged.withColumns(
         {
-            "_hi": (F.count("high").over(prior) == lookback) & (F.col("high") > F.max("high").over(prior)),
-            "_lo": (F.count("low").over(prior) == lookback) & (F.col("low") < F.min("low").over(prior)),
+            "_hi": (present("high") == lookback) & (F.col("high") > prior_max),
+            "_lo": (present("low") == lookback) & (F.col("low") < prior_min),
         }
     )
     ret = F.col("returns")
