@@ -1,7 +1,66 @@
-"""From raw documents to packed training sequences, one stage after another."""
+"""From raw documents to packed training sequences, one stage after another.
+
+Every stage but the last returns documents with their own columns; it works on
+all that the stage before it kept.  ``run`` writes each stage's result, so that a
+lost executor or a failed stage costs no earlier one.
+"""
 
 from __future__ import annotations
 
-from tickframe.llm import jobs
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickframe.llm import line_dedup, mixing, near_dedup, packing, quality_rules
+from tickframe.llm.storage import stored
+
+
+def quality_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the quality rules keep."""
+    return quality_rules.judged(docs).where("kept").select(docs.columns)
+
+
+def line_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without lines that nearly repeat earlier ones.
+
+    ``n_chars`` follows the text.  Documents of which nothing is left are dropped.
+    """
+    rows = line_dedup.without_repeated_lines(docs)
+    rows = rows.where((F.col("n_removed") == 0) | F.col("text").rlike(mixing.WORD))
+    return rows.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
+
+
+def near_duplicate_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each class of near duplicates, the one with the smallest id."""
+    kept = near_dedup.near_duplicates(docs).where("kept").select("doc_id").distinct()
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+
+
+def mixing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents as often as the mix of sources takes them: none, one or two rows each."""
+    copies = mixing.mix(docs).select("doc_id", "copies").where("copies > 0").dropDuplicates(["doc_id"])
+    rows = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    return rows.select(docs.columns)
+
+
+def packing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The documents' tokens in training sequences of 2,048."""
+    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+STAGES = [
+    ("quality rules", quality_stage),
+    ("line dedup", line_stage),
+    ("near-duplicate removal", near_duplicate_stage),
+    ("source mixing", mixing_stage),
+    ("packing", packing_stage),
+]
+
 
-STAGES = [("packing", jobs.pack_stage)]
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the ``documents`` table of ``sf_dir``."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    return docs

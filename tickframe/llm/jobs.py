@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickframe.llm import packing
+from tickframe.llm import fingerprints, licenses, line_dedup, mixing, near_dedup, packing, quality_classifier, quality_rules, secrets
 from tickframe.llm import token_counts as tokens
 
 
@@ -19,6 +19,47 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words that a mix of 1.5 times the corpus takes from every document."""
+    return mixing.mix(documents(spark, sf_dir))
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Statistics of every document and whether the quality rules keep it."""
+    docs = documents(spark, sf_dir).select("doc_id", "lang", "source", "text")
+    return quality_rules.verdicts(docs)
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's class of near duplicates, on shingles of four words."""
+    return near_dedup.near_duplicates(documents(spark, sf_dir), width=4)
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets in every document, by fixed patterns and by character models."""
+    return secrets.secret_spans(documents(spark, sf_dir))
+
+
+def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lines of every document that nearly repeat an earlier line of the corpus."""
+    return line_dedup.line_report(documents(spark, sf_dir))
+
+
+def license_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that are known licences, and licence notices inside the others."""
+    return licenses.license_matches(documents(spark, sf_dir))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's quality score from a network fitted on the labelled ones."""
+    return quality_classifier.quality_scores(documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/labels.parquet"))
+
+
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike they are."""
+    return fingerprints.edited_fingerprints(documents(spark, sf_dir))
+
+
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 1,024 tokens."""
     return tokens.token_counts(documents(spark, sf_dir), tokenizer_file("byte_bpe_50k.json"))
@@ -27,8 +68,3 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents packed into training sequences of 2,048 tokens."""
     return packing.pack(documents(spark, sf_dir), tokenizer_file("word_bpe_49k.json"))
-
-
-def pack_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents as sequences of 2,048 tokens."""
-    return packing.pack(docs, tokenizer_file("word_bpe_49k.json"))
