@@ -8,8 +8,8 @@ threshold, and a pair is dropped once that is less likely than the chosen miss
 probability.  Pairs that survive all batches are confirmed on their full sets.
 
 A bucket never yields all its pairs.  First its members are compared with a
-leader.  Members that end up in one class need no further comparison; only those
-outside the bucket's main class are then compared with the rest of the bucket.
+leader.  Members that end up in one class need no further comparison; those of
+different classes are then compared with their neighbours in signature order.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.llm.components import smallest_reachable
@@ -32,8 +32,8 @@ HASHES = BANDS * ROWS
 #: Signature values compared between two looks at the posterior, and the chance with
 #: which a pair at the threshold may be dropped.
 BATCH, MISS = 20, 1e-5
-#: Leaders per bucket and round, and rounds before all that is left is compared.
-ORDERS, LEADER_ROUNDS = 4, 2
+#: Orders in which buckets choose leaders, rounds with leaders, and neighbours compared in the last round.
+ORDERS, LEADER_ROUNDS, NEIGHBOURS = 4, 2, 4
 REMEMBERED = 500_000
 
 _RANDOM = np.random.default_rng(7)
@@ -164,10 +164,13 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
 
 
 def buckets(signed: DataFrame) -> DataFrame:
-    """``(bucket, turn, doc_id)`` for every band of every signature."""
+    """``(bucket, turn, after, doc_id)`` for every band of every signature; ``after``
+    holds the eight values that follow the band."""
+    twice = F.concat("signature", "signature")
     of = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.struct(
-        F.xxhash64(i, F.substring("signature", i * (2 * ROWS) + 1, F.lit(2 * ROWS))).alias("bucket"), (i % ORDERS).alias("turn")))
-    return signed.select("doc_id", F.explode(of).alias("of")).select("of.bucket", "of.turn", "doc_id")
+        F.xxhash64(i, F.substring("signature", i * (2 * ROWS) + 1, F.lit(2 * ROWS))).alias("bucket"), (i % ORDERS).alias("turn"),
+        F.substring(twice, (i + 1) * (2 * ROWS) + 1, F.lit(16)).alias("after")))
+    return signed.select("doc_id", F.explode(of).alias("of")).select("of.bucket", "of.turn", "of.after", "doc_id")
 
 
 def leader_pairs(members: DataFrame, round_no: int) -> DataFrame:
@@ -180,15 +183,18 @@ def leader_pairs(members: DataFrame, round_no: int) -> DataFrame:
     return pairs.select(F.least("leader", "doc_id").alias("a"), F.greatest("leader", "doc_id").alias("b")).distinct()
 
 
-def rest_pairs(members: DataFrame) -> DataFrame:
-    """Every pair of different classes in a bucket that is not yet in one class:
-    members outside the bucket's largest class, each with all the others."""
-    sizes = members.groupBy("bucket", "class").count()
-    main = sizes.groupBy("bucket").agg(F.max_by("class", F.struct("count", "class")).alias("main"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    open_members = members.join(main, "bucket").select("bucket", "doc_id", "class", "main")
-    outside = open_members.where("class <> main").select("bucket", F.col("doc_id").alias("x"), F.col("class").alias("xc"))
-    pairs = open_members.join(outside, "bucket").where("class <> xc and (class = main or doc_id < x)")
-    return pairs.select(F.least("doc_id", "x").alias("a"), F.greatest("doc_id", "x").alias("b")).distinct()
+def neighbour_pairs(members: DataFrame) -> DataFrame:
+    """Pairs of different classes that lie side by side in a bucket.
+
+    A bucket's members are ordered by the signature values after the shared band,
+    so the more alike two of them are, the closer they lie.  Each is compared with
+    the next ``NEIGHBOURS``.  That covers every pair of a small bucket, and the
+    pairs grow with the bucket's size, not its square.
+    """
+    place = Window.partitionBy("bucket").orderBy("after", "doc_id")
+    near = members.select("doc_id", "class", *[F.lag(F.struct("doc_id", "class"), k).over(place).alias(f"n{k}") for k in range(1, NEIGHBOURS + 1)])
+    rows = near.select("doc_id", "class", F.explode(F.filter(F.array(*[f"n{k}" for k in range(1, NEIGHBOURS + 1)]), lambda n: n["class"] != F.col("class"))).alias("other"))
+    return rows.select(F.least("doc_id", "other.doc_id").alias("a"), F.greatest("doc_id", "other.doc_id").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -211,7 +217,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             members = members.withColumn("class", F.col("doc_id"))
         else:
             members = members.join(classes, members["doc_id"] == classes["id"], "left").withColumn("class", F.coalesce("component", "doc_id"))
-        pairs = leader_pairs(members, round_no) if round_no < LEADER_ROUNDS else rest_pairs(members)
+        pairs = leader_pairs(members, round_no) if round_no < LEADER_ROUNDS else neighbour_pairs(members)
         pairs = stored(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "candidate-pairs")
         compared = pairs if compared is None else compared.unionByName(pairs)
         survivors = stored(likely(pairs, one, percent / 100), "likely-pairs")
