@@ -33,7 +33,8 @@ from tickframe.llm.storage import stored
 WORD_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: Below this character lower case and composed form depend on one character alone.
 PLAIN_BELOW = "ɐ"
-SLICE, REMEMBERED = 256, 500_000
+#: Documents read at once, and words whose ids one process remembers, about 250 MB.
+SLICE, REMEMBERED = 256, 1_200_000
 #: Tokens in the unit in which the plan measures room.
 UNIT = 8
 #: Shares of each length that are ranked apart, so that no length meets in one task.
