@@ -54,14 +54,16 @@ def normalise_actions(actions: DataFrame) -> DataFrame:
     return latest.select("symbol", F.col("ex_ts").alias("ts"), "kind", value.alias("value"))
 
 
-def attach_actions(bars: DataFrame, actions: DataFrame, instruments: DataFrame, start=None, end=None) -> DataFrame:
+def attach_actions(bars: DataFrame, actions: DataFrame, instruments: DataFrame, before: DataFrame | None = None, end=None) -> DataFrame:
     """Adds ``dividends``, ``capital_gains`` (summed amounts) and ``stock_splits``
     (product of ratios) to every bar, 0.0 where none.
 
     ``bars`` must carry ``session_date``; ``actions`` is the output of
-    :func:`normalise_actions`.  Actions after a symbol's last bar are dropped;
-    ``start``/``end`` (dates) keep only actions whose local ex-date lies in
-    ``[start, end)``, as a range request would return them.
+    :func:`normalise_actions`.  Actions after a symbol's last bar are dropped, and
+    those from the date ``end`` on.  If ``bars`` start later than the symbols'
+    histories, ``before`` holds each symbol's last ``session_date`` before them:
+    actions up to it belong to earlier bars, while later ones, such as a weekend's,
+    go to the first bar given.
     """
     events = with_timezone(actions, instruments).select(
         "symbol",
@@ -70,8 +72,9 @@ def attach_actions(bars: DataFrame, actions: DataFrame, instruments: DataFrame,
         F.when(F.col("kind") == "capital_gain", F.col("value")).alias("_cg"),
         F.when(F.col("kind") == "split", F.col("value")).alias("_split"),
     )
-    if start is not None:
-        events = events.filter(F.col("_date") >= F.lit(start))
+    if before is not None:
+        last = before.select("symbol", F.col("session_date").alias("_last"))
+        events = events.join(last, "symbol", "left").filter(F.col("_last").isNull() | (F.col("_date") > F.col("_last"))).drop("_last")
     if end is not None:
         events = events.filter(F.col("_date") < F.lit(end))
     bars = bars.drop("tz")

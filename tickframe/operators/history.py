@@ -37,7 +37,11 @@ def price_history(bars: DataFrame, actions: DataFrame, instruments: DataFrame, s
     a one-day margin on ``ts`` covers every exchange zone.
     """
     start, end = _as_date(start), _as_date(end)
+    before = None
     if start is not None:
+        earlier = bars.select("symbol", "ts").filter(F.col("ts") < F.lit(dt.datetime.combine(start + dt.timedelta(days=1), dt.time())))
+        earlier = local_session_dates(earlier, instruments).filter(F.col("session_date") < F.lit(start))
+        before = earlier.groupBy("symbol").agg(F.max("session_date").alias("session_date"))
         bars = bars.filter(F.col("ts") >= F.lit(dt.datetime.combine(start - dt.timedelta(days=1), dt.time())))
     if end is not None:
         bars = bars.filter(F.col("ts") < F.lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time())))
@@ -46,7 +50,7 @@ def price_history(bars: DataFrame, actions: DataFrame, instruments: DataFrame, s
         dated = dated.filter(F.col("session_date") >= F.lit(start))
     if end is not None:
         dated = dated.filter(F.col("session_date") < F.lit(end))
-    attached = attach_actions(dated.drop("fetched_at"), actions, instruments, start=start, end=end)
+    attached = attach_actions(dated.drop("fetched_at"), actions, instruments, before=before, end=end)
     filled = attached.withColumn("volume", F.coalesce(F.col("volume"), F.lit(0).cast("bigint")))
     return with_returns(filled).select(*HISTORY_COLS)
 

@@ -81,31 +81,17 @@ def frame_sum(x: Column, n: int, keys=KEYS, order=ORDER) -> Column:
     return full(x, n, trailing_sum(x, n, keys, order), keys, order)
 
 
-#: Longest weighted frame summed from lags; longer frames collect the frame
-#: into an array instead, so the plan does not grow with the window.
-MAX_LAG_TERMS = 64
-
-
 def frame_wma(x: Column, n: int, keys=KEYS, order=ORDER) -> Column:
     """Weights 1..n, newest heaviest; NULL unless the frame is full and free of
     NULLs.
 
-    Up to :data:`MAX_LAG_TERMS` rows the weighted sum is n compiled ``lag``
-    terms added oldest first.  Longer frames use ``collect_list`` over the
-    ordered frame (row order kept, NULLs skipped, so a size check proves the
-    frame full); both add in the same order and give the same values."""
-    if n <= MAX_LAG_TERMS:
-        w = series_window(keys, order)
-        total = F.lit(0.0)
-        for back in range(n - 1, 0, -1):
-            total = total + F.lag(x, back).over(w) * float(n - back)
-        total = total + x * float(n)
-        return F.when(trailing_count(x, n, keys, order) == n, total / (n * (n + 1) / 2.0))
-    values = F.collect_list(x).over(rows(n, keys, order))
-    weighted = F.aggregate(
-        F.transform(values, lambda v, i: v * (i + 1).cast("double")), F.lit(0.0), lambda acc, v: acc + v
-    )
-    return F.when(F.size(values) == n, weighted / (n * (n + 1) / 2.0))
+    The weighted sum is n compiled ``lag`` terms added oldest first."""
+    w = series_window(keys, order)
+    total = F.lit(0.0)
+    for back in range(n - 1, 0, -1):
+        total = total + F.lag(x, back).over(w) * float(n - back)
+    total = total + x * float(n)
+    return F.when(trailing_count(x, n, keys, order) == n, total / (n * (n + 1) / 2.0))
 
 
 def frame_mean_deviation(x: Column, n: int, keys=KEYS, order=ORDER) -> Column:
@@ -256,7 +242,11 @@ def oscillators(df: DataFrame, column: str = "adj_close", n: int = 20) -> DataFr
             "dpo": F.col("_lagk") - frame_mean(x, n),
             "qstick": frame_mean(F.col("_co"), n),
             "cmo": full(dx, n, 100 * safe_div(trailing_sum(dx, n), trailing_sum(F.abs(dx), n))),
-            "cci": safe_div(tp - frame_mean(tp, n), 0.015 * frame_mean_deviation(tp, n)),
+            # On flat prices the mean deviation is rounding noise, not a measure.
+            "cci": F.when(
+                F.max(tp).over(rows(n)) != F.min(tp).over(rows(n)),
+                safe_div(tp - frame_mean(tp, n), 0.015 * frame_mean_deviation(tp, n)),
+            ),
             "willr": F.when(
                 hl_full, F.when(max_h == min_l, F.lit(0.0)).otherwise(-100 * safe_div(max_h - c, max_h - min_l))
             ),

@@ -26,6 +26,12 @@ def _by_time() -> Window:
     return Window.partitionBy("symbol").orderBy("ts")
 
 
+def _from_last() -> Window:
+    """Newest first: a total over all later rows then grows row by row, where a
+    frame that ends at the last row would be added up anew for each row."""
+    return Window.partitionBy("symbol").orderBy(F.desc("ts"))
+
+
 def _series() -> Window:
     return Window.partitionBy("symbol")
 
@@ -79,7 +85,7 @@ def unit_switch(bars: DataFrame, factor: float = 100.0, tolerance: float = 0.1)
         valid & prev.isNotNull() & _within(r, 1.0 / factor, tolerance), -1
     ).otherwise(0)
     staged, saved = _save(bars.withColumn("_step", step), PRICE_COLS + ("volume",))
-    level = F.coalesce(F.sum("_step").over(_by_time().rowsBetween(1, Window.unboundedFollowing)), F.lit(0))
+    level = F.coalesce(F.sum("_step").over(_from_last().rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     staged = staged.withColumn("_level", level)
     scale = F.when(F.col("_level") != 0, F.pow(F.lit(factor), F.col("_level")))
     return _mark(_scale(staged, scale), saved).drop("_step", "_level")
@@ -281,7 +287,7 @@ def reconstruct_intervals(bars: DataFrame, fine: DataFrame) -> DataFrame:
         "_near_ratio",
         F.coalesce(
             F.last("_adj_ratio", ignorenulls=True).over(_by_time().rowsBetween(Window.unboundedPreceding, 0)),
-            F.first("_adj_ratio", ignorenulls=True).over(_by_time().rowsBetween(0, Window.unboundedFollowing)),
+            F.last("_adj_ratio", ignorenulls=True).over(_from_last().rowsBetween(Window.unboundedPreceding, 0)),
         ),
     )
     staged, saved = _save(staged, PRICE_COLS + ("volume",))

@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 
 #: Periods before this date are not shown.
 FIRST_PERIOD = dt.date(2016, 12, 31)
-#: Deepest level of the catalogue tree that the layout follows.
-MAX_DEPTH = 8
-
-
 def current_facts(facts: DataFrame) -> DataFrame:
     """Per (symbol, freq, metric, as_of) the latest fetch; ties go to the
     greater value, NULL lowest.  An aggregate, so copies are combined in each
@@ -101,14 +97,16 @@ def sort_paths(lines: DataFrame, statement_name: str) -> DataFrame:
     cat = lines.filter(F.col("statement") == statement_name).select("line_no", "metric", "parent_metric", "depth").distinct()
     parents = cat.select(F.col("metric").alias("_pm"), F.col("line_no").alias("_pl"), F.col("parent_metric").alias("_pp"))
     paths = cat.select("metric", "depth", F.array("line_no").alias("path"), F.col("parent_metric").alias("_up"))
-    for _ in range(MAX_DEPTH):
+    levels = cat.agg(F.max("depth")).first()[0] or 0
+    for _ in range(levels):
         paths = (
             paths.join(F.broadcast(parents), F.col("_up") == F.col("_pm"), "left")
             .withColumn("path", F.when(F.col("_pl").isNotNull(), F.concat(F.array("_pl"), "path")).otherwise(F.col("path")))
             .withColumn("_up", F.col("_pp"))
             .drop("_pm", "_pl", "_pp")
         )
-    return paths.select("metric", "depth", "path")
+    open_path = F.raise_error(F.concat(F.lit("statement line deeper than its stated depth: "), "metric")).cast("array<int>")
+    return paths.select("metric", "depth", F.when(F.col("_up").isNull(), F.col("path")).otherwise(open_path).alias("path"))
 
 
 def statement_layout(facts: DataFrame, lines: DataFrame, statement_name: str) -> DataFrame:

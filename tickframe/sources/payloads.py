@@ -27,8 +27,12 @@ def vget(v: Column | str, path: str, type_: str = "variant") -> Column:
 
 
 def unwrap(v: Column, path: str, type_: str) -> Column:
-    """A value that may arrive bare or wrapped as ``{"raw": ..., "fmt": ...}``."""
-    return F.coalesce(vget(v, f"{path}.raw", type_), vget(v, path, type_))
+    """A value that may arrive bare or wrapped as ``{"raw": ..., "fmt": ...}``.
+    An object without ``raw`` holds no value; it never becomes text."""
+    bare = vget(v, path, type_)
+    if type_ == "string":
+        bare = F.when(vget(v, path, "map<string,variant>").isNull(), bare)
+    return F.coalesce(vget(v, f"{path}.raw", type_), bare)
 
 
 def present(v: Column) -> Column:

@@ -66,7 +66,7 @@ def statement_facts(responses: DataFrame) -> DataFrame:
     ).filter(F.col("p").isNotNull() & ~F.is_variant_null(F.col("p")))
     typed = points.select(
         "response_id", "symbol", "fetched_at", "freq", "metric",
-        F.to_date(vget(F.col("p"), "$.asOfDate", "string")).alias("as_of"),
+        vget(F.col("p"), "$.asOfDate", "string").try_cast("date").alias("as_of"),
         vget(F.col("p"), "$.reportedValue.raw", "double").alias("value"),
     ).filter(F.col("as_of").isNotNull())
     return latest(typed, ("symbol", "freq", "metric", "as_of")).select("symbol", "freq", "metric", "as_of", "value")
