@@ -27,9 +27,9 @@ from tickframe.llm.storage import stored
 
 #: Lines with fewer different words, such as headings, are left alone.
 LEAST_WORDS = 10
-#: Word frequencies are counted in this many buckets, a table of 4 MB.  Sharing a
+#: Word frequencies are counted in this many buckets, a table of half a megabyte.  Sharing a
 #: bucket only makes a word look more common; any fixed order gives the same matches.
-BUCKETS = 1 << 21
+BUCKETS = 1 << 18
 
 
 def word_frequencies(docs: DataFrame) -> np.ndarray:
