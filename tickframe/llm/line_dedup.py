@@ -146,13 +146,15 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     words = sets.select("digest", place.alias("place"), "size", "skipped", F.posexplode("prefix").alias("at", "word"))
     words = words.select("word", F.struct("place", "digest", "size", (F.col("at") + F.col("skipped")).alias("at")).alias("line"))
 
-    heads = words.groupBy("word").agg(F.min("line").alias("head"))
-    led = words.join(heads, "word").where(F.col("line.digest") != F.col("head.digest")).where(may_match("head", "line", percent))
+    # Only words in the prefixes of several lines can bring a pair together.
+    heads = words.groupBy("word").agg(F.min("line").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    words = stored(words.join(heads, "word"), "shared-words")
+    led = words.where(F.col("line.digest") != F.col("head.digest")).where(may_match("head", "line", percent))
     led = stored(led.select(F.col("head.digest").alias("earlier"), F.col("line.digest").alias("later")).distinct(), "line-pairs")
     matched = stored(matching(led, sets, docs, percent), "matched-lines")
 
     still = words.join(matched, F.col("line.digest") == F.col("later"), "left_anti").select("word", F.col("line").alias("open"))
-    rest = words.join(still, "word").where(F.col("line.place") < F.col("open.place")).where(may_match("line", "open", percent))
+    rest = words.drop("head").join(still, "word").where(F.col("line.place") < F.col("open.place")).where(may_match("line", "open", percent))
     rest = rest.select(F.col("line.digest").alias("earlier"), F.col("open.digest").alias("later")).distinct()
     rest = stored(rest.join(led, ["earlier", "later"], "left_anti"), "line-pairs")
     matched = matched.unionByName(matching(rest, sets, docs, percent)).withColumnRenamed("later", "digest").withColumn("matched", F.lit(True))
