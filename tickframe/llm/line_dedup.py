@@ -14,7 +14,8 @@ lines without a match are then compared with everything else they share a word w
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,16 @@ from tickframe.llm.storage import stored
 
 #: Lines with fewer different words, such as headings, are left alone.
 LEAST_WORDS = 10
-#: Word frequencies are counted in this many buckets, a table of half a megabyte.  Sharing a
+#: Word frequencies are counted in this many buckets, a table of two megabytes.  Sharing a
 #: bucket only makes a word look more common; any fixed order gives the same matches.
-BUCKETS = 1 << 18
+BUCKETS = 1 << 20
+#: Words that are sorted at a time.
+CHUNK = 200_000
+
+
+def word_hashes(words: Iterable[bytes], n: int, hashes: WordHashes) -> np.ndarray:
+    """The 64-bit hashes of ``n`` words."""
+    return np.fromiter(map(hashes.__getitem__, words), np.uint64, n)
 
 
 def word_frequencies(docs: DataFrame) -> np.ndarray:
@@ -40,94 +48,127 @@ def word_frequencies(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             for text in batch.column(0):
                 words = (text.as_py() or b"").lower().split()
-                of = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-                np.add.at(total, (of % np.uint64(BUCKETS)).astype(np.int64), 1)
+                if len(words) > BUCKETS // 8:
+                    total += np.bincount((word_hashes(words, len(words), hashes) % BUCKETS).astype(np.int64), minlength=BUCKETS)
+                else:
+                    np.add.at(total, (word_hashes(words, len(words), hashes) % BUCKETS).astype(np.int64), 1)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
 
     counted = docs.select(F.col("text").cast("binary")).mapInArrow(count, "bucket long, n long")
-    rows = counted.groupBy("bucket").agg(F.least(F.sum("n"), F.lit(65_535)).cast("int").alias("n")).toPandas()
+    rows = counted.groupBy("bucket").agg(F.least(F.sum("n"), F.lit(65_535)).cast("int").alias("n")).toArrow()
     out = np.zeros(BUCKETS, np.uint16)
-    out[rows["bucket"].to_numpy(np.int64)] = rows["n"]
+    out[rows["bucket"].to_numpy()] = rows["n"].to_numpy()
     return out
 
 
-def word_set(line: bytes, hashes: WordHashes) -> np.ndarray:
-    """Sorted 64-bit hashes of the different words of a lower-case line."""
-    return np.sort(np.fromiter(map(hashes.__getitem__, set(line.split())), np.uint64))
+def chunk_sets(lines: list[tuple[int, int, list[bytes]]], often: np.ndarray, hashes: WordHashes, percent: int) -> pa.RecordBatch:
+    """The rows of ``line_sets`` for some lines, given as ``(doc_id, line_no, words)``.
+
+    The words of all lines lie in one array.  A word is a number with its frequency
+    in the highest 16 bits and its hash below, so that sorting puts rare words first.
+    """
+    counts = np.array([len(words) for _, _, words in lines])
+    found = word_hashes(chain.from_iterable(words for _, _, words in lines), int(counts.sum()), hashes)
+    found = (often[(found % BUCKETS).astype(np.int64)].astype(np.uint64) << np.uint64(48)) | (found >> np.uint64(16))
+    ends = np.cumsum(counts)
+    for start, end in zip((ends - counts).tolist(), ends.tolist()):
+        found[start:end].sort()
+    of = np.repeat(np.arange(len(lines)), counts)
+    new = np.ones(len(found), bool)
+    new[1:] = (found[1:] != found[:-1]) | (of[1:] != of[:-1])
+    new &= np.bincount(of[new], minlength=len(lines))[of] >= LEAST_WORDS
+    found, of = found[new], of[new]
+
+    used, starts, sizes = np.unique(of, return_index=True, return_counts=True)
+    raw = memoryview(found.tobytes())
+    digests = [xxhash.xxh3_64_intdigest(raw[8 * s : 8 * e]) - (1 << 63) for s, e in zip(starts.tolist(), (starts + sizes).tolist())]
+    bits = np.bitwise_xor.reduceat(np.uint64(1) << (found & np.uint64(63)), starts) if len(starts) else np.empty(0, np.uint64)
+    reach = sizes - -(-percent * sizes // 100) + 1
+    ahead = np.arange(len(found)) - np.repeat(starts, sizes) < np.repeat(reach, sizes)
+    shared = ahead & (found >> np.uint64(48) > 1)
+    line = np.repeat(np.arange(len(used)), sizes)
+    left = np.bincount(line[shared], minlength=len(used))
+    prefix = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(left)), pa.int32()), pa.array(found[shared].view(np.int64)))
+    return pa.RecordBatch.from_arrays(
+        [pa.array([lines[i][0] for i in used], pa.int64()), pa.array([lines[i][1] for i in used], pa.int32()), pa.array(digests, pa.int64()),
+         pa.array(sizes, pa.int32()), pa.array(bits.view(np.int64)), pa.array(reach - left, pa.int32()), prefix],
+        ["doc_id", "line_no", "digest", "size", "bits", "skipped", "prefix"])
 
 
 def line_sets(docs: DataFrame, percent: int) -> DataFrame:
     """One row per line long enough to compare, with its digest, size and prefix.
 
     Words that occur once in the corpus cannot be shared; they lead the order and
-    are left out of ``prefix``, ``skipped`` of them.
+    are left out of ``prefix``, ``skipped`` of them.  Each word flips one of 64
+    ``bits``.
     """
     frequency = docs.sparkSession.sparkContext.broadcast(word_frequencies(docs))
-    schema = "doc_id long, line_no int, digest long, size int, skipped int, prefix array<long>"
-    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64())]
-    names = ["doc_id", "line_no", "digest", "size", "skipped", "prefix"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, often = WordHashes(), frequency.value
+        hashes, lines, n = WordHashes(), [], 0
         for batch in batches:
-            rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 for no, line in enumerate((text.as_py() or b"").lower().split(b"\n")):
-                    if line.count(b" ") + 1 < LEAST_WORDS and len(line.split()) < LEAST_WORDS:
-                        continue
-                    words = word_set(line, hashes)
-                    n = len(words)
-                    if n < LEAST_WORDS:
-                        continue
-                    rarity = often[words % np.uint64(BUCKETS)]
-                    reach = n - -(-percent * n // 100) + 1
-                    first = np.argsort(rarity, kind="stable")[:reach]
-                    shared = words[first[rarity[first] > 1]].view(np.int64)
-                    digest = xxhash.xxh3_64_intdigest(words.tobytes()) - (1 << 63)
-                    rows.append((doc, no, digest, n, reach - len(shared), shared))
-            columns = list(zip(*rows)) or [[]] * 6
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(cut, schema)
+                    words = line.split()
+                    if len(words) >= LEAST_WORDS:
+                        lines.append((doc, no, words))
+                        n += len(words)
+                    if n >= CHUNK:
+                        yield chunk_sets(lines, frequency.value, hashes, percent)
+                        lines, n = [], 0
+        if lines:
+            yield chunk_sets(lines, frequency.value, hashes, percent)
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
+        cut, "doc_id long, line_no int, digest long, size int, bits long, skipped int, prefix array<long>")
 
 
 def may_match(a: str, b: str, percent: int) -> Column:
-    """Length filter, and positional filter on the words left after the shared one."""
+    """Whether lines ``a`` and ``b`` that share a word can have the wanted similarity.
+
+    Their sizes must be close enough, enough words must be left after the shared
+    one, and no more bits may differ than words may: a word that only one line has
+    changes one bit at most.
+    """
     size, other = F.col(f"{a}.size"), F.col(f"{b}.size")
     left = F.least(size - F.col(f"{a}.at"), other - F.col(f"{b}.at"))
-    return (100 * size >= percent * other) & (100 * other >= percent * size) & ((100 + percent) * left >= percent * (size + other))
+    differ = F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits")))
+    return (
+        (100 * size >= percent * other) & (100 * other >= percent * size) & ((100 + percent) * left >= percent * (size + other))
+        & ((100 + percent) * differ <= (100 - percent) * (size + other))
+    )
 
 
-def matching(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Digests of the later lines in ``pairs (earlier, later)`` that have the wanted similarity."""
+def matching(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Places of the later lines in ``pairs (earlier, later)`` that have the wanted similarity."""
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, wanted in zip(batch.column(0), batch.column(1).to_pylist()):
-                own = text.as_py().lower().split(b"\n")
-                rows += [(w["digest"], own[w["line_no"]]) for w in wanted]
-            columns = list(zip(*rows)) or [[], []]
-            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.binary())], ["digest", "line"])
+            for doc, text, wanted in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+                own = (text.as_py() or b"").lower().split(b"\n")
+                rows += [({"doc_id": doc, "line_no": no}, own[no]) for no in wanted if no < len(own)]
+            places, texts = zip(*rows) if rows else ([], [])
+            kind = pa.struct([("doc_id", pa.int64()), ("line_no", pa.int32())])
+            yield pa.RecordBatch.from_arrays([pa.array(places, kind), pa.array(texts, pa.binary())], ["place", "line"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             keep = []
             for x, y in zip(batch.column(1), batch.column(2)):
-                a, b = word_set(x.as_py(), hashes), word_set(y.as_py(), hashes)
-                both = len(np.intersect1d(a, b, assume_unique=True))
+                a, b = set(x.as_py().split()), set(y.as_py().split())
+                both = len(a & b)
                 keep.append(100 * both >= percent * (len(a) + len(b) - both))
             yield batch.select([0]).filter(pa.array(keep, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("earlier", "later")).alias("digest")).distinct().join(sets, "digest")
-    by_doc = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("digest", "line_no")).alias("wanted"))
+    wanted = pairs.select(F.explode(F.array("earlier", "later")).alias("place")).select("place.*")
+    by_doc = wanted.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).join(by_doc, "doc_id")
-    found = stored(texts.select("text", "wanted").mapInArrow(lines, "digest long, line binary"), "compared-lines")
-    rows = pairs.join(found.select(F.col("digest").alias("earlier"), F.col("line").alias("x")), "earlier")
-    rows = rows.join(found.select(F.col("digest").alias("later"), F.col("line").alias("y")), "later").select("later", "x", "y")
-    return rows.mapInArrow(compare, "later long").distinct()
+    found = stored(texts.select("doc_id", "text", "wanted").mapInArrow(lines, "place struct<doc_id: long, line_no: int>, line binary"), "compared-lines")
+    rows = pairs.join(found.select(F.col("place").alias("earlier"), F.col("line").alias("x")), "earlier")
+    rows = rows.join(found.select(F.col("place").alias("later"), F.col("line").alias("y")), "later").select("later", "x", "y")
+    return rows.mapInArrow(compare, "later struct<doc_id: long, line_no: int>").distinct()
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -141,26 +182,26 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     rows = stored(line_sets(docs, percent), "line-sets")
     place = F.struct("doc_id", "line_no")
-    first = rows.groupBy("digest").agg(F.min(F.struct("doc_id", "line_no", "size", "skipped", "prefix")).alias("of"))
+    first = rows.groupBy("digest").agg(F.min(F.struct("doc_id", "line_no", "size", "bits", "skipped", "prefix")).alias("of"))
     sets = stored(first.select("digest", "of.*"), "distinct-lines")
-    words = sets.select("digest", place.alias("place"), "size", "skipped", F.posexplode("prefix").alias("at", "word"))
-    words = words.select("word", F.struct("place", "digest", "size", (F.col("at") + F.col("skipped")).alias("at")).alias("line"))
+    words = sets.select(place.alias("place"), "size", "bits", "skipped", F.posexplode("prefix").alias("at", "word"))
+    words = words.select("word", F.struct("place", "size", (F.col("at") + F.col("skipped")).alias("at"), "bits").alias("line"))
 
     # Only words in the prefixes of several lines can bring a pair together.
     heads = words.groupBy("word").agg(F.min("line").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     words = stored(words.join(heads, "word"), "shared-words")
-    led = words.where(F.col("line.digest") != F.col("head.digest")).where(may_match("head", "line", percent))
-    led = stored(led.select(F.col("head.digest").alias("earlier"), F.col("line.digest").alias("later")).distinct(), "line-pairs")
-    matched = stored(matching(led, sets, docs, percent), "matched-lines")
+    led = words.where(F.col("line.place") != F.col("head.place")).where(may_match("head", "line", percent))
+    led = stored(led.select(F.col("head.place").alias("earlier"), F.col("line.place").alias("later")).distinct(), "line-pairs")
+    matched = stored(matching(led, docs, percent), "matched-lines")
 
-    still = words.join(matched, F.col("line.digest") == F.col("later"), "left_anti").select("word", F.col("line").alias("open"))
+    still = words.join(matched, F.col("line.place") == F.col("later"), "left_anti").select("word", F.col("line").alias("open"))
     rest = words.drop("head").join(still, "word").where(F.col("line.place") < F.col("open.place")).where(may_match("line", "open", percent))
-    rest = rest.select(F.col("line.digest").alias("earlier"), F.col("open.digest").alias("later")).distinct()
+    rest = rest.select(F.col("line.place").alias("earlier"), F.col("open.place").alias("later")).distinct()
     rest = stored(rest.join(led, ["earlier", "later"], "left_anti"), "line-pairs")
-    matched = matched.unionByName(matching(rest, sets, docs, percent)).withColumnRenamed("later", "digest").withColumn("matched", F.lit(True))
+    matched = matched.unionByName(matching(rest, docs, percent)).select(F.col("later").alias("first"), F.lit(True).alias("matched"))
 
     firsts = sets.select("digest", place.alias("first"))
-    judged = rows.select("doc_id", "line_no", "digest").join(firsts, "digest").join(matched, "digest", "left")
+    judged = rows.select("doc_id", "line_no", "digest").join(firsts, "digest").join(matched, "first", "left")
     return judged.where(F.col("matched") | (place != F.col("first"))).select("doc_id", "line_no").distinct()
 
 
