@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tests.frames import assert_frames_match, normalise
 from tickframe.operators.indicators import registry
-from tickframe.plans import series
+from tickframe.plans import history, series
 
 
 def physical(df) -> str:
@@ -88,3 +88,10 @@ def test_later_bars_never_change_earlier_values(spark, sf_small, panel_requests)
     whole = _panel(bars, panel_requests)
     early = _panel(bars.filter(F.col("ts") <= F.lit(cutoff)), panel_requests)
     assert_frames_match(early, whole[whole["ts"] <= cutoff], ("symbol", "ts"), rel=1e-12, abs_=1e-12)
+
+
+@pytest.mark.parametrize("name", ["quote_snapshot", "trailing_averages", "year_range", "market_cap", "relative_strength_top"])
+def test_one_year_statistics_read_one_year(spark, sf_small, name):
+    plan = getattr(history, name)(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "daily_bars" in line]
+    assert scans and all("GreaterThanOrEqual(ts" in line and "LessThan(ts" in line for line in scans)

@@ -14,7 +14,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tickframe.operators.indicators import frames
+from tickframe.operators.indicators import frames, recurrences
 
 
 def _rows():
@@ -100,3 +100,13 @@ def test_weighted_average_matches_loop(spark, n):
             else:
                 want = sum(x * (k + 1) for k, x in enumerate(frame)) / (n * (n + 1) / 2)
                 assert got[(sym, ts)] == pytest.approx(want, rel=1e-9, abs=1e-6)
+
+
+def test_stochastic_rsi_is_zero_on_flat_prices(spark):
+    """Prices made up for the test: a moving stretch, then 300 equal ones."""
+    start = dt.datetime(2020, 1, 1)
+    prices = [100.0 + (i * 37 % 11) / 7 for i in range(60)] + [101.3] * 300
+    rows = [("A", start + dt.timedelta(days=i), p) for i, p in enumerate(prices)]
+    got = recurrences.rsi(spark.createDataFrame(rows, "symbol string, ts timestamp, adj_close double")).orderBy("ts").collect()
+    assert all(r["stochrsi"] == 0.0 for r in got[-250:])
+    assert any(r["stochrsi"] > 0.5 for r in got[40:60])

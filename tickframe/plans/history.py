@@ -127,16 +127,29 @@ def quarterly_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return hist.quarterly_bars(history_rows(spark, base_dir))
 
 
+def year_rows(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Bars with local dates for statistics of the year up to ``as_of``, without
+    actions and returns.  The bounds prune the scan; their margins cover leap
+    years and every exchange zone."""
+    day = dt.datetime.combine(snapshot._date(as_of), dt.time())
+    ts = F.col("ts")
+    bars = current_bars(spark, base_dir).filter(
+        (ts >= F.lit(day - dt.timedelta(days=368))) & (ts < F.lit(day + dt.timedelta(days=2)))
+    )
+    dated = bar_ops.local_session_dates(bars, _instruments(spark, base_dir))
+    return dated.withColumn("volume", F.coalesce(F.col("volume"), F.lit(0).cast("bigint")))
+
+
 def quote_snapshot(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    return snapshot.quote_snapshot(history_rows(spark, base_dir), _instruments(spark, base_dir), as_of)
+    return snapshot.quote_snapshot(year_rows(spark, base_dir, as_of), _instruments(spark, base_dir), as_of)
 
 
 def trailing_averages(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    return snapshot.trailing_averages(history_rows(spark, base_dir), as_of)
+    return snapshot.trailing_averages(year_rows(spark, base_dir, as_of), as_of)
 
 
 def year_range(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    return snapshot.year_range(history_rows(spark, base_dir), as_of)
+    return snapshot.year_range(year_rows(spark, base_dir, as_of), as_of)
 
 
 def latest_shares(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
