@@ -8,8 +8,9 @@ threshold, and a pair is dropped once that is less likely than the chosen miss
 probability.  Pairs that survive all batches are confirmed on their full sets.
 
 A bucket never yields all its pairs.  First its members are compared with a
-leader.  Members that end up in one class need no further comparison; those of
-different classes are then compared with their neighbours in signature order.
+leader.  Members that end up in one class need no further comparison.  Those of
+different classes are then compared in blocks, and only pairs whose signatures
+leave the threshold within reach become rows.
 """
 
 from __future__ import annotations
@@ -32,8 +33,10 @@ HASHES = BANDS * ROWS
 #: Signature values compared between two looks at the posterior, and the chance with
 #: which a pair at the threshold may be dropped.
 BATCH, MISS = 20, 1e-5
-#: Orders in which buckets choose leaders, rounds with leaders, and neighbours compared in the last round.
-ORDERS, LEADER_ROUNDS, NEIGHBOURS = 4, 2, 4
+#: Orders in which buckets choose leaders, and rounds with leaders.
+ORDERS, LEADER_ROUNDS = 4, 2
+#: Buckets of up to ``FEW`` members yield their pairs; larger ones are compared in blocks of ``BLOCK`` members.
+FEW, BLOCK = 5, 1024
 REMEMBERED = 500_000
 
 _RANDOM = np.random.default_rng(7)
@@ -117,9 +120,9 @@ def least_matches(threshold: float) -> np.ndarray:
     return np.array(out)
 
 
-def likely(pairs: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
-    """The pairs ``(a, b)`` whose signatures leave the threshold within reach."""
-    needed = least_matches(threshold)
+def likely(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose sizes and signatures leave the threshold within reach."""
+    needed = least_matches(percent / 100)
 
     @F.pandas_udf("boolean")
     def in_reach(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -134,48 +137,52 @@ def likely(pairs: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
         out[alive] = True
         return pd.Series(out)
 
-    a = signed.select(F.col("doc_id").alias("a"), F.col("signature").alias("left"))
-    b = signed.select(F.col("doc_id").alias("b"), F.col("signature").alias("right"))
-    return pairs.join(a, "a").join(b, "b").where(in_reach("left", "right")).select("a", "b")
+    a = signed.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("n"), F.col("signature").alias("left"))
+    b = signed.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("m"), F.col("signature").alias("right"))
+    close = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
+    return pairs.join(a, "a").join(b, "b").where(close).where(in_reach("left", "right")).select("a", "b")
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets have the wanted similarity."""
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
+        for batch in batches:
+            sets = pa.array([shingles(t.as_py(), width, hashes).tobytes() for t in batch.column(1)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), sets], ["doc_id", "found"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, own = None, None
         for batch in batches:
             keep = []
-            for a, left, right in zip(batch.column(0), batch.column(2), batch.column(3)):
-                if a != last:  # a leader's rows mostly follow each other
-                    last, own = a, shingles(left.as_py(), width, hashes)
-                other = shingles(right.as_py(), width, hashes)
-                both = len(np.intersect1d(own, other, assume_unique=True))
+            for a, left, right in zip(batch.column(0).to_pylist(), batch.column(2), batch.column(3)):
+                if a != last:  # a document's pairs mostly follow each other
+                    last, own = a, np.frombuffer(left.as_py(), np.uint64)
+                other = np.frombuffer(right.as_py(), np.uint64)
+                both = int((own[np.minimum(np.searchsorted(own, other), len(own) - 1)] == other).sum())
                 keep.append(100 * both >= percent * (len(own) + len(other) - both))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).join(wanted, "doc_id", "left_semi"), "candidate-texts")
-    a = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left"))
-    b = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right"))
-    rows = pairs.join(b, "b").join(a, "a").select("a", "b", "left", "right")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).join(wanted, "doc_id", "left_semi")
+    sets = stored(texts.where("text is not null").mapInArrow(cut, "doc_id long, found binary"), "candidate-sets")
+    a = sets.select(F.col("doc_id").alias("a"), F.col("found").alias("left"))
+    b = sets.select(F.col("doc_id").alias("b"), F.col("found").alias("right"))
+    rows = pairs.join(b, "b").join(a, "a").where("length(left) > 0").select("a", "b", "left", "right")
     return rows.mapInArrow(compare, "a long, b long")
 
 
 def buckets(signed: DataFrame) -> DataFrame:
-    """``(bucket, turn, after, doc_id)`` for every band of every signature; ``after``
-    holds the eight values that follow the band."""
-    twice = F.concat("signature", "signature")
+    """``(bucket, band, doc_id)`` for every band of every signature."""
     of = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.struct(
-        F.xxhash64(i, F.substring("signature", i * (2 * ROWS) + 1, F.lit(2 * ROWS))).alias("bucket"), (i % ORDERS).alias("turn"),
-        F.substring(twice, (i + 1) * (2 * ROWS) + 1, F.lit(16)).alias("after")))
-    return signed.select("doc_id", F.explode(of).alias("of")).select("of.bucket", "of.turn", "of.after", "doc_id")
+        F.xxhash64(i, F.substring("signature", i * (2 * ROWS) + 1, F.lit(2 * ROWS))).alias("bucket"), i.alias("band")))
+    return signed.select("doc_id", F.explode(of).alias("of")).select("of.bucket", "of.band", "doc_id")
 
 
 def leader_pairs(members: DataFrame, round_no: int) -> DataFrame:
     """Each member beside its bucket's leader, unless they share a class already."""
-    order = F.xxhash64("doc_id", "turn", F.lit(round_no))
+    order = F.xxhash64("doc_id", F.col("band") % ORDERS, F.lit(round_no))
     heads = members.groupBy("bucket").agg(
         F.min_by(F.struct("doc_id", "class"), order).alias("head"), F.min("class").alias("low"), F.max("class").alias("high")
     ).where("low <> high").select("bucket", F.col("head.doc_id").alias("leader"), F.col("head.class").alias("leads"))
@@ -183,18 +190,67 @@ def leader_pairs(members: DataFrame, round_no: int) -> DataFrame:
     return pairs.select(F.least("leader", "doc_id").alias("a"), F.greatest("leader", "doc_id").alias("b")).distinct()
 
 
-def neighbour_pairs(members: DataFrame) -> DataFrame:
-    """Pairs of different classes that lie side by side in a bucket.
+def pairs_of_few(mixed: DataFrame) -> DataFrame:
+    """All pairs of different classes in buckets of up to ``FEW`` members."""
+    place = Window.partitionBy("bucket").orderBy("doc_id")
+    earlier = F.array(*[F.lag(F.struct("doc_id", "class"), k).over(place) for k in range(1, FEW)])
+    rows = mixed.where(F.col("n") <= FEW).select("doc_id", "class", earlier.alias("earlier"))
+    rows = rows.select("doc_id", F.explode(F.filter("earlier", lambda e: e["class"] != F.col("class"))).alias("other"))
+    return rows.select(F.col("other.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
 
-    A bucket's members are ordered by the signature values after the shared band,
-    so the more alike two of them are, the closer they lie.  Each is compared with
-    the next ``NEIGHBOURS``.  That covers every pair of a small bucket, and the
-    pairs grow with the bucket's size, not its square.
+
+def pairs_of_many(mixed: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different classes in larger buckets whose sizes and signatures leave the threshold within reach.
+
+    The members of a bucket's main class need no comparison among themselves, so
+    every other member is compared with all.  Both kinds are dealt to blocks, and
+    each task compares two blocks at a time.
     """
-    place = Window.partitionBy("bucket").orderBy("after", "doc_id")
-    near = members.select("doc_id", "class", *[F.lag(F.struct("doc_id", "class"), k).over(place).alias(f"n{k}") for k in range(1, NEIGHBOURS + 1)])
-    rows = near.select("doc_id", "class", F.explode(F.filter(F.array(*[f"n{k}" for k in range(1, NEIGHBOURS + 1)]), lambda n: n["class"] != F.col("class"))).alias("other"))
-    return rows.select(F.least("doc_id", "other.doc_id").alias("a"), F.greatest("doc_id", "other.doc_id").alias("b")).distinct()
+    needed = least_matches(percent / 100)
+
+    def compare(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        band, low, high = (k.as_py() for k in key[1:])
+        block, ids, classes, sizes = (rows[c].to_numpy() for c in ("block", "doc_id", "class", "n_shingles"))
+        values = np.frombuffer(b"".join(rows["signature"].to_pylist()), "<u2").reshape(-1, HASHES)
+        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        found = [np.empty((0, 2), np.int64)]
+        for at in range(0, len(left), 64):
+            own = left[at : at + 64]
+            matches = np.zeros((len(own), len(right)), np.uint8)
+            for k in range(BATCH):
+                matches += values[own, k][:, None] == values[right, k]
+            n, m = sizes[own][:, None], sizes[right]
+            close = 100 * np.minimum(n, m) >= percent * np.maximum(n, m)
+            x, y = np.nonzero((matches >= needed[0]) & close & (classes[own][:, None] != classes[right]))
+            count, a, b = matches[x, y].astype(np.int64), own[x], right[y]
+            for step in range(1, len(needed)):
+                part = slice(step * BATCH, (step + 1) * BATCH)
+                count = count + (values[a, part] == values[b, part]).sum(axis=1)
+                stay = count >= needed[step]
+                count, a, b = count[stay], a[stay], b[stay]
+            # A pair may share several buckets; the first band they share reports it.
+            first = (values[a] == values[b]).reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1) == band
+            found.append(np.sort(np.stack([ids[a[first]], ids[b[first]]], axis=1), axis=1))
+        pairs = np.unique(np.concatenate(found), axis=0)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    others, main = F.ceil((F.col("n") - F.col("most")) / BLOCK), F.ceil(F.col("most") / BLOCK)
+    number = F.xxhash64("doc_id", "bucket")
+    rows = mixed.where(F.col("n") > FEW).withColumn("others", others).withColumn("blocks", others + main)
+    rows = rows.withColumn("block", F.when(F.col("class") == F.col("main"), F.col("others") + F.pmod(number, main)).otherwise(F.pmod(number, "others")))
+    facing = F.explode(F.sequence(F.lit(0).cast("long"), F.when(F.col("block") < F.col("others"), F.col("blocks")).otherwise(F.col("others")) - 1))
+    rows = rows.join(signed, "doc_id").select("bucket", "band", "doc_id", "class", "n_shingles", "signature", "block", facing.alias("facing"))
+    rows = rows.withColumn("low", F.least("block", "facing")).withColumn("high", F.greatest("block", "facing")).drop("facing")
+    return rows.groupBy("bucket", "band", "low", "high").applyInArrow(compare, "a long, b long")
+
+
+def remaining_pairs(members: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """Every pair that shares a bucket but no class and that may reach the threshold."""
+    sizes = members.groupBy("bucket", "class").count().groupBy("bucket").agg(
+        F.sum("count").alias("n"), F.max("count").alias("most"), F.max_by("class", F.struct("count", "class")).alias("main"))
+    mixed = stored(members.join(sizes.where("most < n"), "bucket"), "mixed-buckets")
+    few = likely(pairs_of_few(mixed), signed, percent)
+    return few.unionByName(pairs_of_many(mixed, signed, percent)).distinct()
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -209,7 +265,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     signed = stored(with_signatures(docs, width), "signatures")
     same = signed.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first"))
     same = stored(same, "equal-sets")
-    one = stored(signed.join(same, "digest").where("doc_id = first").dropDuplicates(["doc_id"]).select("doc_id", "signature"), "distinct-signatures")
+    one = stored(signed.join(same, "digest").where("doc_id = first").dropDuplicates(["doc_id"]).select("doc_id", "n_shingles", "signature"), "distinct-signatures")
     links, classes, compared = None, None, None
     for round_no in range(LEADER_ROUNDS + 1):
         members = buckets(one)
@@ -217,10 +273,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             members = members.withColumn("class", F.col("doc_id"))
         else:
             members = members.join(classes, members["doc_id"] == classes["id"], "left").withColumn("class", F.coalesce("component", "doc_id"))
-        pairs = leader_pairs(members, round_no) if round_no < LEADER_ROUNDS else neighbour_pairs(members)
-        pairs = stored(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "candidate-pairs")
-        compared = pairs if compared is None else compared.unionByName(pairs)
-        survivors = stored(likely(pairs, one, percent / 100), "likely-pairs")
+        if round_no < LEADER_ROUNDS:
+            pairs = leader_pairs(members, round_no)
+            pairs = stored(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "candidate-pairs")
+            compared = pairs if compared is None else compared.unionByName(pairs)
+            survivors = stored(likely(pairs, one, percent), "likely-pairs")
+        else:
+            survivors = stored(remaining_pairs(members, one, percent).join(compared, ["a", "b"], "left_anti"), "likely-pairs")
         found = stored(confirmed(survivors, docs, width, percent), "confirmed-links")
         links = found if links is None else links.unionByName(found)
         classes = stored(smallest_reachable(links), "classes")
