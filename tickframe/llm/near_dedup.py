@@ -9,8 +9,8 @@ probability.  Pairs that survive all batches are confirmed on their full sets.
 
 A bucket never yields all its pairs.  First its members are compared with a
 leader.  Members that end up in one class need no further comparison.  Those of
-different classes are then compared in blocks, and only pairs whose signatures
-leave the threshold within reach become rows.
+different classes are then compared in blocks that hold their signatures and
+sets, and only confirmed links become rows.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.llm.components import smallest_reachable
@@ -35,8 +35,9 @@ HASHES = BANDS * ROWS
 BATCH, MISS = 20, 1e-5
 #: Orders in which buckets choose leaders, and rounds with leaders.
 ORDERS, LEADER_ROUNDS = 4, 2
-#: Buckets of up to ``FEW`` members yield their pairs; larger ones are compared in blocks of ``BLOCK`` members.
-FEW, BLOCK = 5, 1024
+#: Buckets of up to ``FEW`` members yield their pairs; larger ones are compared in
+#: blocks of about ``BLOCK`` members with ``BLOCK_SHINGLES`` shingles at most.
+FEW, BLOCK, BLOCK_SHINGLES = 5, 512, 1_000_000
 REMEMBERED = 500_000
 
 _RANDOM = np.random.default_rng(7)
@@ -143,8 +144,14 @@ def likely(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").where(close).where(in_reach("left", "right")).select("a", "b")
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets have the wanted similarity."""
+def alike(own: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets share ``percent`` of their union."""
+    both = int((own[np.minimum(np.searchsorted(own, other), len(own) - 1)] == other).sum())
+    return 100 * both >= percent * (len(own) + len(other) - both)
+
+
+def shingle_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """``(doc_id, found)``: the shingle sets of the documents in ``wanted``, as bytes."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -152,6 +159,14 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
             sets = pa.array([shingles(t.as_py(), width, hashes).tobytes() for t in batch.column(1)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), sets], ["doc_id", "found"])
 
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).where("text is not null")
+    sets = texts.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(cut, "doc_id long, found binary")
+    return stored(sets.where("length(found) > 0"), "candidate-sets")
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets have the wanted similarity."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, own = None, None
         for batch in batches:
@@ -159,25 +174,20 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
             for a, left, right in zip(batch.column(0).to_pylist(), batch.column(2), batch.column(3)):
                 if a != last:  # a document's pairs mostly follow each other
                     last, own = a, np.frombuffer(left.as_py(), np.uint64)
-                other = np.frombuffer(right.as_py(), np.uint64)
-                both = int((own[np.minimum(np.searchsorted(own, other), len(own) - 1)] == other).sum())
-                keep.append(100 * both >= percent * (len(own) + len(other) - both))
+                keep.append(alike(own, np.frombuffer(right.as_py(), np.uint64), percent))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).join(wanted, "doc_id", "left_semi")
-    sets = stored(texts.where("text is not null").mapInArrow(cut, "doc_id long, found binary"), "candidate-sets")
+    sets = shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), width)
     a = sets.select(F.col("doc_id").alias("a"), F.col("found").alias("left"))
     b = sets.select(F.col("doc_id").alias("b"), F.col("found").alias("right"))
-    rows = pairs.join(b, "b").join(a, "a").where("length(left) > 0").select("a", "b", "left", "right")
-    return rows.mapInArrow(compare, "a long, b long")
+    return pairs.join(b, "b").join(a, "a").select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
 
 
 def buckets(signed: DataFrame) -> DataFrame:
-    """``(bucket, band, doc_id)`` for every band of every signature."""
+    """``(bucket, band, doc_id, n_shingles)`` for every band of every signature."""
     of = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.struct(
         F.xxhash64(i, F.substring("signature", i * (2 * ROWS) + 1, F.lit(2 * ROWS))).alias("bucket"), i.alias("band")))
-    return signed.select("doc_id", F.explode(of).alias("of")).select("of.bucket", "of.band", "doc_id")
+    return signed.select("doc_id", "n_shingles", F.explode(of).alias("of")).select("of.bucket", "of.band", "doc_id", "n_shingles")
 
 
 def leader_pairs(members: DataFrame, round_no: int) -> DataFrame:
@@ -199,12 +209,13 @@ def pairs_of_few(mixed: DataFrame) -> DataFrame:
     return rows.select(F.col("other.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
 
 
-def pairs_of_many(mixed: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different classes in larger buckets whose sizes and signatures leave the threshold within reach.
+def links_of_many(mixed: DataFrame, signed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links between different classes in larger buckets.
 
     The members of a bucket's main class need no comparison among themselves, so
     every other member is compared with all.  Both kinds are dealt to blocks, and
-    each task compares two blocks at a time.
+    each task compares two blocks: signatures batch by batch, then the full sets
+    of pairs that sizes and signatures leave within reach.
     """
     needed = least_matches(percent / 100)
 
@@ -212,8 +223,9 @@ def pairs_of_many(mixed: DataFrame, signed: DataFrame, percent: int) -> DataFram
         band, low, high = (k.as_py() for k in key[1:])
         block, ids, classes, sizes = (rows[c].to_numpy() for c in ("block", "doc_id", "class", "n_shingles"))
         values = np.frombuffer(b"".join(rows["signature"].to_pylist()), "<u2").reshape(-1, HASHES)
+        found = [np.frombuffer(f, np.uint64) for f in rows["found"].to_pylist()]
         left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        found = [np.empty((0, 2), np.int64)]
+        links, joined = [], set()
         for at in range(0, len(left), 64):
             own = left[at : at + 64]
             matches = np.zeros((len(own), len(right)), np.uint8)
@@ -221,36 +233,51 @@ def pairs_of_many(mixed: DataFrame, signed: DataFrame, percent: int) -> DataFram
                 matches += values[own, k][:, None] == values[right, k]
             n, m = sizes[own][:, None], sizes[right]
             close = 100 * np.minimum(n, m) >= percent * np.maximum(n, m)
-            x, y = np.nonzero((matches >= needed[0]) & close & (classes[own][:, None] != classes[right]))
+            once = ids[own][:, None] < ids[right] if low == high else True
+            x, y = np.nonzero((matches >= needed[0]) & close & once & (classes[own][:, None] != classes[right]))
             count, a, b = matches[x, y].astype(np.int64), own[x], right[y]
             for step in range(1, len(needed)):
                 part = slice(step * BATCH, (step + 1) * BATCH)
                 count = count + (values[a, part] == values[b, part]).sum(axis=1)
                 stay = count >= needed[step]
                 count, a, b = count[stay], a[stay], b[stay]
-            # A pair may share several buckets; the first band they share reports it.
+            # A pair may share several buckets: it is compared in the first band they share, if
+            # that bucket is not a small one, whose pairs are compared elsewhere.
             first = (values[a] == values[b]).reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1) == band
-            found.append(np.sort(np.stack([ids[a[first]], ids[b[first]]], axis=1), axis=1))
-        pairs = np.unique(np.concatenate(found), axis=0)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+            for i, j in zip(a[first].tolist(), b[first].tolist()):
+                # One link joins two classes; more would change nothing.
+                pair = (classes[i], classes[j]) if classes[i] < classes[j] else (classes[j], classes[i])
+                if pair not in joined and alike(found[i], found[j], percent):
+                    joined.add(pair)
+                    links.append((int(ids[i]), int(ids[j])))
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    def blocks(members: Column, shingles_in: Column) -> Column:
+        return F.ceil(F.greatest(members / BLOCK, shingles_in / BLOCK_SHINGLES))
 
-    others, main = F.ceil((F.col("n") - F.col("most")) / BLOCK), F.ceil(F.col("most") / BLOCK)
     number = F.xxhash64("doc_id", "bucket")
-    rows = mixed.where(F.col("n") > FEW).withColumn("others", others).withColumn("blocks", others + main)
-    rows = rows.withColumn("block", F.when(F.col("class") == F.col("main"), F.col("others") + F.pmod(number, main)).otherwise(F.pmod(number, "others")))
-    facing = F.explode(F.sequence(F.lit(0).cast("long"), F.when(F.col("block") < F.col("others"), F.col("blocks")).otherwise(F.col("others")) - 1))
-    rows = rows.join(signed, "doc_id").select("bucket", "band", "doc_id", "class", "n_shingles", "signature", "block", facing.alias("facing"))
-    rows = rows.withColumn("low", F.least("block", "facing")).withColumn("high", F.greatest("block", "facing")).drop("facing")
+    rows = mixed.where(F.col("n") > FEW).withColumn("others", blocks(F.col("n") - F.col("most"), F.col("size") - F.col("main_size")))
+    rows = rows.withColumn("mains", blocks(F.col("most"), F.col("main_size"))).withColumn("other", F.col("class") != F.col("main"))
+    rows = rows.withColumn("block", F.when(F.col("other"), F.pmod(number, "others")).otherwise(F.col("others") + F.pmod(number, "mains")))
+    last = F.col("others") - 1 + F.when(F.col("other"), F.col("mains")).otherwise(0)
+    rows = rows.withColumn("facing", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    rows = rows.join(signed.select("doc_id", "signature"), "doc_id").join(sets, "doc_id").select(
+        "bucket", "band", F.least("block", "facing").alias("low"), F.greatest("block", "facing").alias("high"),
+        "block", "doc_id", "class", "n_shingles", "signature", "found")
     return rows.groupBy("bucket", "band", "low", "high").applyInArrow(compare, "a long, b long")
 
 
-def remaining_pairs(members: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
-    """Every pair that shares a bucket but no class and that may reach the threshold."""
-    sizes = members.groupBy("bucket", "class").count().groupBy("bucket").agg(
-        F.sum("count").alias("n"), F.max("count").alias("most"), F.max_by("class", F.struct("count", "class")).alias("main"))
+def remaining_links(members: DataFrame, signed: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between documents that share a bucket but no class yet, enough to join all classes that have one."""
+    order = F.struct("count", "class")
+    sizes = members.groupBy("bucket", "class").agg(F.count(F.lit(1)).alias("count"), F.sum("n_shingles").alias("size"))
+    sizes = sizes.groupBy("bucket").agg(
+        F.sum("count").alias("n"), F.max("count").alias("most"), F.max_by("class", order).alias("main"),
+        F.sum("size").alias("size"), F.max_by("size", order).alias("main_size"))
     mixed = stored(members.join(sizes.where("most < n"), "bucket"), "mixed-buckets")
-    few = likely(pairs_of_few(mixed), signed, percent)
-    return few.unionByName(pairs_of_many(mixed, signed, percent)).distinct()
+    few = confirmed(stored(likely(pairs_of_few(mixed), signed, percent), "likely-pairs"), docs, width, percent)
+    sets = shingle_sets(docs, mixed.where(F.col("n") > FEW), width)
+    return few.unionByName(links_of_many(mixed, signed, sets, percent))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -277,10 +304,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             pairs = leader_pairs(members, round_no)
             pairs = stored(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "candidate-pairs")
             compared = pairs if compared is None else compared.unionByName(pairs)
-            survivors = stored(likely(pairs, one, percent), "likely-pairs")
+            found = confirmed(stored(likely(pairs, one, percent), "likely-pairs"), docs, width, percent)
         else:
-            survivors = stored(remaining_pairs(members, one, percent).join(compared, ["a", "b"], "left_anti"), "likely-pairs")
-        found = stored(confirmed(survivors, docs, width, percent), "confirmed-links")
+            found = remaining_links(members, one, docs, width, percent)
+        found = stored(found, "confirmed-links")
         links = found if links is None else links.unionByName(found)
         classes = stored(smallest_reachable(links), "classes")
         links = classes.select(F.col("id").alias("a"), F.col("component").alias("b"))
