@@ -56,7 +56,7 @@ class WordIds:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.whole = Tokenizer.from_file(path)
         self.rules = bpe.load(path)
-        self.pattern = regex.compile(WORD_TOKEN)
+        self.pattern = regex.compile(WORD_TOKEN + r"|\n")  # words are cut together, a line each
         self.special = re.compile("|".join(re.escape(t.content) for t in self.whole.get_added_tokens_decoder().values()) or r"(?!)")
         self.known: dict[bytes, bytes] = {}
 
@@ -65,19 +65,28 @@ class WordIds:
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
             new = list(words)
-        cut: list[tuple[bytes, list[str]]] = []
-        for word in new:
-            text = word.decode("utf-8", "replace")
-            if max(text) < PLAIN_BELOW and not self.special.search(text):
-                cut.append((word, self.pattern.findall(text.lower())))
-            else:
-                ids = self.whole.encode(text, add_special_tokens=False).ids
-                self.known[word] = np.array(ids, "<u4").tobytes()
-        distinct = {t: i for i, t in enumerate(dict.fromkeys(t for _, ts in cut for t in ts))}
-        ids, sizes = self.rules.encode([t.encode() for t in distinct])
-        raw, ends = ids.astype("<u4").tobytes(), [0, *(4 * np.cumsum(sizes)).tolist()]
-        of = {t: raw[ends[i] : ends[i + 1]] for t, i in distinct.items()}
-        self.known.update((w, of[ts[0]] if len(ts) == 1 else b"".join(map(of.__getitem__, ts))) for w, ts in cut)
+        texts = b"\n".join(new).decode("utf-8", "replace").split("\n")
+        special = self.special.search("\n".join(texts))
+        whole = [i for i, t in enumerate(texts) if (not t.isascii() and max(t) >= PLAIN_BELOW) or (special and self.special.search(t))]
+        for i in whole:
+            self.known[new[i]] = np.array(self.whole.encode(texts[i], add_special_tokens=False).ids, "<u4").tobytes()
+        if whole:
+            skip = set(whole)
+            new, texts = ([x for i, x in enumerate(xs) if i not in skip] for xs in (new, texts))
+        if new:
+            self.known.update(zip(new, self.cut_and_merge(texts)))
+
+    def cut_and_merge(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of words without special strings, all cut and merged together."""
+        tokens = self.pattern.findall("\n".join(texts).lower() + "\n")
+        distinct = {t: i for i, t in enumerate(dict.fromkeys(tokens))}
+        ids, sizes = self.rules.encode([b"" if t == "\n" else t.encode() for t in distinct])
+        of = np.fromiter(map(distinct.__getitem__, tokens), np.int64, len(tokens))
+        ends = np.cumsum(sizes[of])
+        first = np.cumsum(sizes)[of] - ends  # from a token's place in the text to its place among ``ids``
+        raw = ids[np.repeat(first, sizes[of]) + np.arange(ends[-1])].astype("<u4").tobytes()
+        stops = (4 * ends[of == distinct["\n"]]).tolist()
+        return (raw[a:b] for a, b in zip([0, *stops], stops))
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         cut = [t.split() for t in texts]  # bytes split at ASCII white space only
