@@ -25,8 +25,13 @@ def safe_div(num: Column, den: Column) -> Column:
 
 
 def local_date(ts: str | Column, tz: str | Column) -> Column:
-    """Calendar date of an instant in the given IANA zone."""
-    return F.to_date(F.from_utc_timestamp(col(ts), col(tz)))
+    """Calendar date of an instant in the given IANA zone, whatever the session's zone."""
+    return utc_date(F.from_utc_timestamp(col(ts), col(tz)))
+
+
+def utc_date(ts: Column) -> Column:
+    """UTC calendar date of an instant; ``to_date`` would take the session's zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86_400).cast("int"))
 
 
 def zone_or_default(tz: str | Column) -> Column:
@@ -40,4 +45,4 @@ def epoch_ts(c: Column) -> Column:
 
 def epoch_date(c: Column) -> Column:
     """UTC calendar date of epoch seconds."""
-    return F.to_date(epoch_ts(c))
+    return utc_date(epoch_ts(c))

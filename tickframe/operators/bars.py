@@ -106,13 +106,9 @@ def fix_dst_stamps(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     timestamp the one with the later original stamp is kept."""
     z = with_timezone(bars, instruments)
     local = F.from_utc_timestamp("ts", F.col("tz"))
-    late = (
-        F.hour(local).isin(22, 23)
-        & (F.minute(local) == 0)
-        & (F.second(local) == 0)
-        & (F.unix_micros(local) % 1_000_000 == 0)
-    )
-    next_midnight = F.to_utc_timestamp(F.date_add(F.to_date(local), 1).cast("timestamp"), F.col("tz"))
+    second = F.unix_seconds(local)  # of local time, whatever the session's zone
+    late = F.pmod(second, F.lit(86_400)).isin(22 * 3600, 23 * 3600) & (F.unix_micros(local) % 1_000_000 == 0)
+    next_midnight = F.to_utc_timestamp(F.timestamp_seconds((F.floor(second / 86_400) + 1) * 86_400), F.col("tz"))
     moved = z.withColumn("orig_ts", F.col("ts")).withColumn("ts", F.when(late, next_midnight).otherwise(F.col("ts")))
     w = Window.partitionBy("symbol", "ts").orderBy(F.col("orig_ts").desc())
     return moved.withColumn("_pick", F.row_number().over(w)).filter("_pick = 1").drop("_pick", "tz")
