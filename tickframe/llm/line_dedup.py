@@ -26,8 +26,6 @@ from pyspark.sql import functions as F
 from tickframe.llm.near_dedup import WordHashes
 from tickframe.llm.storage import stored
 
-#: Lines with fewer different words, such as headings, are left alone.
-LEAST_WORDS = 10
 #: Word frequencies are counted in this many buckets, a table of two megabytes.  Sharing a
 #: bucket only makes a word look more common; any fixed order gives the same matches.
 BUCKETS = 1 << 20
@@ -77,14 +75,15 @@ def chunk_sets(lines: list[tuple[int, int, list[bytes]]], often: np.ndarray, has
     of = np.repeat(np.arange(len(lines)), counts)
     new = np.ones(len(found), bool)
     new[1:] = (found[1:] != found[:-1]) | (of[1:] != of[:-1])
-    new &= np.bincount(of[new], minlength=len(lines))[of] >= LEAST_WORDS
     found, of = found[new], of[new]
 
     used, starts, sizes = np.unique(of, return_index=True, return_counts=True)
     raw = memoryview(found.tobytes())
     digests = [xxhash.xxh3_64_intdigest(raw[8 * s : 8 * e]) - (1 << 63) for s, e in zip(starts.tolist(), (starts + sizes).tolist())]
     bits = np.bitwise_xor.reduceat(np.uint64(1) << (found & np.uint64(63)), starts) if len(starts) else np.empty(0, np.uint64)
-    reach = sizes - -(-percent * sizes // 100) + 1
+    least = -(-percent * sizes // 100)
+    # Small sets that match only equal ones need no prefix: their digests bring them together.
+    reach = np.where((least == sizes) & (100 * sizes // percent == sizes), 0, sizes - least + 1)
     ahead = np.arange(len(found)) - np.repeat(starts, sizes) < np.repeat(reach, sizes)
     shared = ahead & (found >> np.uint64(48) > 1)
     line = np.repeat(np.arange(len(used)), sizes)
@@ -97,7 +96,7 @@ def chunk_sets(lines: list[tuple[int, int, list[bytes]]], often: np.ndarray, has
 
 
 def line_sets(docs: DataFrame, percent: int) -> DataFrame:
-    """One row per line long enough to compare, with its digest, size and prefix.
+    """One row per line that has words, with its digest, size and prefix.
 
     Words that occur once in the corpus cannot be shared; they lead the order and
     are left out of ``prefix``, ``skipped`` of them.  Each word flips one of 64
@@ -111,7 +110,7 @@ def line_sets(docs: DataFrame, percent: int) -> DataFrame:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 for no, line in enumerate((text.as_py() or b"").lower().split(b"\n")):
                     words = line.split()
-                    if len(words) >= LEAST_WORDS:
+                    if words:
                         lines.append((doc, no, words))
                         n += len(words)
                     if n >= CHUNK:
@@ -176,7 +175,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     Lines are ordered by ``doc_id``, then by place, counted from 0; words compare
     in lower case.  Two lines match if they share ``percent`` of their different
-    words.  Lines under ``LEAST_WORDS`` different words never match.  Null texts
+    words, however few those are.  Lines without words never match.  Null texts
     have no lines.  ``doc_id`` must be unique: of rows that repeat one, the same
     lines are reported.
     """
@@ -200,8 +199,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     rest = stored(rest.join(led, ["earlier", "later"], "left_anti"), "line-pairs")
     matched = matched.unionByName(matching(rest, docs, percent)).select(F.col("later").alias("first"), F.lit(True).alias("matched"))
 
-    firsts = sets.select("digest", place.alias("first"))
-    judged = rows.select("doc_id", "line_no", "digest").join(firsts, "digest").join(matched, "first", "left")
+    firsts = sets.select("digest", place.alias("first")).join(matched, "first", "left")
+    judged = rows.select("doc_id", "line_no", "digest").join(firsts, "digest")
     return judged.where(F.col("matched") | (place != F.col("first"))).select("doc_id", "line_no").distinct()
 
 
