@@ -14,8 +14,8 @@ from tickframe.llm.license_texts import LICENSES
 
 #: Spellings that licence lists treat as equal: (pattern, written as).
 EQUIVALENT = [("licence", "license"), ("sub[- ]license", "sublicense"), ("non[- ]infringement", "noninfringement"), ("&", " and "),
-              ("acknowledgement", "acknowledgment"), ("copyright owner", "copyright holder"), ("per cent", "percent")]
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\n]*(copyright\b(?! (notice|holder|owner))|\(c\)|©)[^\n]*$"
+              ("acknowledgement", "acknowledgment"), ("copyright owner", "copyright holder"), ("per cent", "percent"), ("https://", "http://")]
+COPYRIGHT_LINE = r"(?m)^[^\p{L}\n]*((copyright\b(?! (notice|holder|owner))|\(c\)|©)[^\n]*|all rights reserved[^\p{L}\n]*)$"
 
 
 def canonical(text: Column) -> Column:
@@ -47,6 +47,6 @@ def license_matches(docs: DataFrame, licenses: list[tuple[str, str]] = LICENSES)
                        F.filter(F.split(text, "\n"), lambda x: F.lower(x).rlike("licen[cs]e")).alias("lines"))
     whole = rows.join(known, "digest", "left")
     lines = F.transform("lines", lambda x: F.sha2(canonical(x), 256))
-    names = F.map_from_entries(F.array(*[F.struct(F.sha2(canonical(F.lit(t)), 256), F.lit(n)) for n, t in licenses if "\n" not in t]))
+    names = F.map_from_entries(F.array_distinct(F.array(*[F.struct(F.sha2(canonical(F.lit(t)), 256), F.lit(n)) for n, t in licenses if "\n" not in t])))
     notices = F.array_sort(F.array_distinct(F.filter(F.transform(lines, lambda d: F.try_element_at(names, d)), lambda n: n.isNotNull())))
     return whole.select("doc_id", "digest", "license", notices.alias("notices"))
