@@ -15,7 +15,9 @@ ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 #: The longest run of these characters is the match, so a least length in the pattern drops short runs only.
 ACCESS, HEX = r"AKIA[A-Z0-9]{16,}", r"[0-9a-f]{24,}"
 #: Strings that the models judge, and those that count as ordinary identifiers in training.
-CANDIDATE, IDENTIFIER = r"[A-Za-z0-9+/_=-]{20,}", r"(?<![A-Za-z0-9+/_=-])[A-Za-z_-]{8,}(?![A-Za-z0-9+/_=-])"
+CANDIDATE, IDENTIFIER = r"[A-Za-z0-9+/_=-]{12,}", r"(?<![A-Za-z0-9+/_=-])[A-Za-z_-]{8,}(?![A-Za-z0-9+/_=-])"
+#: Shorter strings need two letters to be judged: card and order numbers or times look as random as keys.
+LONG, LETTERS = 20, r"[A-Za-z][^A-Za-z]*[A-Za-z]"
 KINDS = ["assign", "access", "hex", "random"]
 #: Log-likelihood ratio from which a string counts as random.
 MARGIN = 15.0
@@ -93,7 +95,7 @@ def random_strings(text: Column, ratios: list[float]) -> Column:
         pairs = F.arrays_zip(F.slice(codes, 1, F.size(codes) - 1).alias("a"), F.slice(codes, F.lit(2), F.size(codes) - 1).alias("b"))
         return F.aggregate(pairs, F.lit(0.0), lambda sofar, p: sofar + F.get(table, p["a"] * ASCII + p["b"]))
 
-    return spans(text, CANDIDATE, "random", F.transform(found, lambda t: ratio(t) >= MARGIN))
+    return spans(text, CANDIDATE, "random", F.transform(found, lambda t: ((F.length(t) >= LONG) | t.rlike(LETTERS)) & (ratio(t) >= MARGIN)))
 
 
 def listed(found: Column) -> Column:
