@@ -32,15 +32,25 @@ def line_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near duplicates, the one with the smallest id."""
-    kept = near_dedup.near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One document of each class of near duplicates, the one with the smallest id.
+
+    Each row is decided on by a key of its own, so ids may repeat or be null.
+    """
+    rows = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    found = near_dedup.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
+    kept = found.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(first.alias("first")).select("first.row_key")
+    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def mixing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them: none, one or two rows each."""
-    copies = mixing.mix(docs).select("doc_id", "copies").where("copies > 0").dropDuplicates(["doc_id"])
-    rows = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    """Documents as often as the mix of sources takes them: none, one or two rows each.
+
+    Id and text together name a document, so ids may repeat or be null.
+    """
+    named = docs.withColumn("row_key", F.xxhash64("doc_id", "source", "text"))
+    copies = mixing.mix(named, key="row_key").select(F.col("doc_id").alias("row_key"), "copies").where("copies > 0").dropDuplicates(["row_key"])
+    rows = named.join(copies, "row_key").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
     return rows.select(docs.columns)
 
 
