@@ -14,13 +14,13 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Bytes a filter sees, filters, and half a chunk: chunks of 512 bytes start every 256.
 WIDTH, FILTERS, HALF = 6, 16, 256
-#: Labelled texts the network is fitted on at most, and half-chunks taken from each.
-SAMPLE_ROWS, SAMPLE_HALVES = 4000, 12
+#: Labelled texts the network is fitted on at most, and half-chunks from which on no further text is added.
+SAMPLE_ROWS, SAMPLE_HALVES = 4000, 200_000
 EPOCHS, BATCH, RATE = 12, 32, 0.01
 #: Half-chunks whose responses are held at once.
 BLOCK = 128
@@ -144,8 +144,9 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, seed: int = 1) -> Network:
 def fit_on(labelled: DataFrame, text: str = "text", label: str = "label") -> Network:
     """Fit on at most ``SAMPLE_ROWS`` rows, spread over the table by hash.
 
-    The driver receives at most ``SAMPLE_HALVES`` evenly spread half-chunks of a
-    text, about 12 MB in all.  Rows with a null label are left out.
+    Texts are learned from whole, as they are scored.  Where they are long, fewer
+    are taken: the driver receives about 50 MB and the rest of the last text at
+    most.  Rows with a null label are left out.
     """
     size = HALF + WIDTH - 1
 
@@ -153,15 +154,14 @@ def fit_on(labelled: DataFrame, text: str = "text", label: str = "label") -> Net
         for batch in batches:
             rows = []
             for value in batch.column(0).to_pylist():
-                own = halves(value or b"")
-                start = max(0, (len(own) - 2) // max(1, SAMPLE_HALVES // 2 - 1))
-                # Neighbours stay together, so that they still make up chunks.
-                pick = sorted({min(k * max(start, 2) + d, len(own) - 1) for k in range(SAMPLE_HALVES // 2) for d in (0, 1)})
-                rows.append(own[pick].tobytes())
+                rows.append(halves(value or b"").tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column(1)], ["halves", "label"])
 
     chosen = labelled.where(F.col(label).isNotNull()).select(F.col(text).cast("binary").alias("text"), F.col(label).cast("int").alias("label"))
-    chosen = chosen.orderBy(F.xxhash64("text"), "label").limit(SAMPLE_ROWS)
+    order = [F.xxhash64("text"), F.col("label")]
+    sofar = F.sum(F.greatest(F.ceil(F.length("text") / HALF), F.lit(1))).over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+    chosen = chosen.orderBy(*order).limit(SAMPLE_ROWS).withColumn("sofar", F.coalesce(sofar, F.lit(0)))
+    chosen = chosen.where(F.col("sofar") < SAMPLE_HALVES).select("text", "label")
     got = chosen.mapInArrow(cut, "halves binary, label int").toPandas()
     texts = [np.frombuffer(x, np.uint8).reshape(-1, size) for x in got["halves"]]
     return fit(texts, got["label"].to_numpy())
