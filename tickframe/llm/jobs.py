@@ -1,12 +1,15 @@
-"""Training-data jobs over the ``documents`` table of an input folder."""
+"""Training-data jobs over the ``documents`` and ``embeddings`` tables of an input folder."""
 
 from __future__ import annotations
 
 import os
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickframe.llm import fingerprints, licenses, line_dedup, mixing, near_dedup, packing, quality_classifier, quality_rules, secrets
+from tickframe.llm import alignment, fingerprints, licenses, line_dedup, manifest, mixing, near_dedup, packing, quality_classifier, quality_rules, secrets, vector_dedup
 from tickframe.llm import token_counts as tokens
 
 
@@ -68,3 +71,23 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents packed into training sequences of 2,048 tokens."""
     return packing.pack(documents(spark, sf_dir), tokenizer_file("word_bpe_49k.json"))
+
+
+def tokenizer_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How two tokenizers cut every document: their common ends and linked tokens."""
+    return alignment.corpus_alignment(documents(spark, sf_dir), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def dataset_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's proof in the dataset's hash tree, and whether a received copy passes it.
+
+    Of the received copies about a third have lost their capital letters A-Z.
+    """
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    damaged = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    return manifest.manifest(documents(spark, sf_dir), received=F.when(damaged, lowered).otherwise(F.col("text")))
+
+
+def near_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's class of near duplicates, at a cosine of 0.9."""
+    return vector_dedup.near_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
