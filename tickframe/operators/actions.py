@@ -65,31 +65,33 @@ def attach_actions(bars: DataFrame, actions: DataFrame, instruments: DataFrame,
     actions up to it belong to earlier bars, while later ones, such as a weekend's,
     go to the first bar given.
     """
-    events = with_timezone(actions, instruments).select(
-        "symbol",
-        local_date("ts", "tz").alias("_date"),
-        F.when(F.col("kind") == "dividend", F.col("value")).alias("_div"),
-        F.when(F.col("kind") == "capital_gain", F.col("value")).alias("_cg"),
-        F.when(F.col("kind") == "split", F.col("value")).alias("_split"),
-    )
+    events = with_timezone(actions, instruments).select("symbol", local_date("ts", "tz").alias("_date"), "kind", "value")
     if before is not None:
         last = before.select("symbol", F.col("session_date").alias("_last"))
         events = events.join(last, "symbol", "left").filter(F.col("_last").isNull() | (F.col("_date") > F.col("_last"))).drop("_last")
     if end is not None:
         events = events.filter(F.col("_date") < F.lit(end))
-    bars = bars.drop("tz")
-    bar_cols = [c for c in bars.columns if c != "symbol"]
-    marked_bars = bars.select("symbol", *bar_cols, F.col("session_date").alias("_date"), F.lit(1).alias("_is_bar"))
+    bars = bars.drop("tz").withColumn("_date", F.col("session_date"))
+    return fold_events(bars, events, "_date", "_is_bar", "ts")
+
+
+def fold_events(bars: DataFrame, events: DataFrame, *order: str | F.Column) -> DataFrame:
+    """Fold every event ``(symbol, kind, value)`` into the symbol's next bar.
+
+    ``order`` says which bar is next; it starts with the name of a column that both
+    tables have and that is dropped.  ``_is_bar`` in it (1 for bars, 0 for events)
+    settles ties.  Events after a symbol's last bar are dropped.
+    """
+    at = order[0]
+    bar_cols = [c for c in bars.columns if c not in ("symbol", at)]
+    value = {"_div": "dividend", "_cg": "capital_gain", "_split": "split"}
+    marked_bars = bars.withColumns({"_is_bar": F.lit(1), **{c: F.lit(None).cast("double") for c in value}})
     marked_events = events.select(
-        "symbol", *[F.lit(None).cast(bars.schema[c].dataType).alias(c) for c in bar_cols], "_date",
-        F.lit(0).alias("_is_bar"), "_div", "_cg", "_split",
-    )
-    unioned = marked_bars.withColumns(
-        {"_div": F.lit(None).cast("double"), "_cg": F.lit(None).cast("double"), "_split": F.lit(None).cast("double")}
-    ).unionByName(marked_events)
-    order = Window.partitionBy("symbol").orderBy("_date", "_is_bar", "ts").rowsBetween(
-        Window.unboundedPreceding, -1
+        "symbol", at, *[F.lit(None).cast(bars.schema[c].dataType).alias(c) for c in bar_cols], F.lit(0).alias("_is_bar"),
+        *[F.when(F.col("kind") == kind, F.col("value")).alias(c) for c, kind in value.items()],
     )
+    unioned = marked_bars.unionByName(marked_events)
+    order = Window.partitionBy("symbol").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     labelled = unioned.withColumn("_k", F.coalesce(F.sum("_is_bar").over(order), F.lit(0)))
     folded = labelled.groupBy("symbol", "_k").agg(
         F.max("_is_bar").alias("_has_bar"),

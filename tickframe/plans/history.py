@@ -13,9 +13,11 @@ from tickframe.operators import correlation
 from tickframe.operators import history as hist
 from tickframe.operators import snapshot
 from tickframe.operators.actions import attach_actions, normalise_actions
+from tickframe.operators.events import earnings_reaction as reaction
 from tickframe.plans.series import current_bars
 from tickframe.session import table_path
 from tickframe.sources import tables
+from tickframe.sources.earnings import MAX_ROWS, earnings_dates
 
 
 def _instruments(spark, base_dir):
@@ -167,6 +169,12 @@ def dividend_yield(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     return snapshot.dividend_yield(rows, snap, as_of)
 
 
+def earnings_reaction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How every symbol's price moved across its earnings announcements."""
+    announcements = earnings_dates(tables.vendor_responses(spark, base_dir), MAX_ROWS)
+    return reaction(announcements, current_bars(spark, base_dir).select("symbol", "ts", "close").filter("close > 0"))
+
+
 def relative_strength_top(spark: SparkSession, base_dir: str, as_of=None, k: int = 10) -> DataFrame:
     return snapshot.relative_strength_top(year_range(spark, base_dir, as_of), _instruments(spark, base_dir), k)
 

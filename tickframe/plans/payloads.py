@@ -17,8 +17,9 @@ def _responses(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.vendor_responses(spark, base_dir)
 
 
-def _write(spark: SparkSession, df: DataFrame, name: str, base_dir: str, partition: str | None = None) -> DataFrame:
-    path = table_path(spark, name, base_dir)
+def written(spark: SparkSession, df: DataFrame, name: str, base_dir: str, partition: str | None = None, *scope: str) -> DataFrame:
+    """``df`` written as table ``name`` of this input (and ``scope``), replacing an earlier one, and read back."""
+    path = table_path(spark, name, base_dir, *scope)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition:
         writer = writer.partitionBy(partition)
@@ -27,15 +28,15 @@ def _write(spark: SparkSession, df: DataFrame, name: str, base_dir: str, partiti
 
 
 def payload_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _write(spark, payloads.payload_status(_responses(spark, base_dir)), "response_status", base_dir, "endpoint")
+    return written(spark, payloads.payload_status(_responses(spark, base_dir)), "response_status", base_dir, "endpoint")
 
 
 def chart_bars_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _write(spark, chart.chart_bars(_responses(spark, base_dir)), "chart_bars", base_dir, "interval")
+    return written(spark, chart.chart_bars(_responses(spark, base_dir)), "chart_bars", base_dir, "interval")
 
 
 def chart_actions_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _write(spark, chart.chart_actions(_responses(spark, base_dir)), "chart_actions", base_dir, "kind")
+    return written(spark, chart.chart_actions(_responses(spark, base_dir)), "chart_actions", base_dir, "kind")
 
 
 def instrument_metadata_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def share_count_ingest(spark: SparkSession, base_dir: str, start=None, end=None)
 
 def statement_facts_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     facts = timeseries.statement_facts(_responses(spark, base_dir))
-    return _write(spark, facts, "statement_facts", base_dir, "freq")
+    return written(spark, facts, "statement_facts", base_dir, "freq")
 
 
 def trailing_peg_ratio(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
@@ -71,6 +72,11 @@ def put_call_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return options.put_call_summary(tables.option_contracts(spark, base_dir))
 
 
+def option_chain_by_expiry(spark: SparkSession, base_dir: str, expiry=None, tz: str = "UTC") -> DataFrame:
+    """Calls and puts of one expiry for every symbol, beside the underlying's price."""
+    return options.chain_by_expiry(tables.option_contracts(spark, base_dir), tables.instruments(spark, base_dir), expiry, tz)
+
+
 def earnings_dates_ingest(spark: SparkSession, base_dir: str, limit: int = 12) -> DataFrame:
     return earnings.earnings_dates(_responses(spark, base_dir), limit)
 

@@ -12,7 +12,9 @@ one task.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickframe.operators import backtest
 from tickframe.operators import bars as bar_ops
 from tickframe.operators import repair
 from tickframe.operators import ticks as tick_ops
@@ -95,3 +97,10 @@ def price_repair(spark: SparkSession, base_dir: str) -> DataFrame:
     the repaired closes, and a ``repaired`` flag."""
     fixed = repair_history(history_rows(spark, base_dir).drop("returns"), fine_daily_bars(spark, base_dir))
     return bar_ops.with_returns(fixed).select(*HISTORY_COLS, "repaired")
+
+
+def signal_backtest(spark: SparkSession, base_dir: str, fast: int = 50, slow: int = 200) -> DataFrame:
+    """Holding each symbol only while its fast mean price is above its slow one,
+    against buying and holding it, on repaired prices."""
+    prices = price_repair(spark, base_dir).filter("adj_close > 0").select("symbol", "ts", F.col("adj_close").alias("price"))
+    return backtest.signal_backtest(prices, fast, slow)

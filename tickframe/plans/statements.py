@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.operators import statements as st
+from tickframe.operators import valuation
+from tickframe.plans.history import market_cap
 from tickframe.sources import tables
 
 
@@ -34,3 +36,8 @@ def metric_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def statement_layout(spark: SparkSession, base_dir: str, statement: str = "income") -> DataFrame:
     return st.statement_layout(*_inputs(spark, base_dir), statement)
+
+
+def valuation_ratios(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Companies compared by valuation and profitability, in the currency of their statements."""
+    return valuation.valuation_ratios(tables.statement_facts(spark, base_dir), market_cap(spark, base_dir, as_of), tables.instruments(spark, base_dir))

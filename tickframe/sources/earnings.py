@@ -39,7 +39,8 @@ def earnings_dates(responses: DataFrame, limit: int = 12) -> DataFrame:
         return F.when(idx > 0, F.try_element_at(_cells(F.col("row")), idx.cast("int")))
 
     stamp = F.regexp_extract(cell("date"), r"(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})", 1)
-    local = F.try_to_timestamp(F.when(stamp != "", stamp), F.lit("yyyy-MM-dd HH:mm:ss"))
+    # Read as UTC first, so that the session's zone has no part in it.
+    local = F.try_to_timestamp(F.when(stamp != "", F.concat(stamp, F.lit(" +0000"))), F.lit("yyyy-MM-dd HH:mm:ss Z"))
 
     typed = rows.select(
         "symbol",

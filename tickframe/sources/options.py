@@ -94,3 +94,31 @@ def put_call_summary(contracts: DataFrame) -> DataFrame:
     return agg.withColumns(
         {"put_call_volume": ratio("put_volume", "call_volume"), "put_call_oi": ratio("put_oi", "call_oi")}
     )
+
+
+def latest_snapshot(contracts: DataFrame) -> DataFrame:
+    """Each symbol's contracts of its latest snapshot, with ``first_expiry``, its earliest
+    expiration there.  Snapshots are summed up in each task before the symbols meet."""
+    snapshots = contracts.groupBy("symbol", "fetched_at").agg(F.min("expiration").alias("first_expiry"))
+    newest = snapshots.groupBy("symbol").agg(F.max(F.struct("fetched_at", "first_expiry")).alias("_s")).select("symbol", "_s.*")
+    return contracts.join(newest, ["symbol", "fetched_at"])
+
+
+def chain_by_expiry(contracts: DataFrame, instruments: DataFrame, expiry=None, tz: str = "UTC") -> DataFrame:
+    """Calls and puts of one expiration from every symbol's latest snapshot.
+
+    ``expiry`` is a date; by default each symbol's earliest one is taken.
+    ``last_trade_local`` is the last trade's wall-clock time in the zone ``tz``;
+    ``underlying_price`` is NULL for symbols without an instrument.
+    """
+    wanted = F.col("first_expiry") if expiry is None else F.lit(expiry).cast("date")
+    chain = latest_snapshot(contracts).filter(F.col("expiration") == wanted)
+    second = F.unix_seconds(F.from_utc_timestamp("last_trade_date", tz))
+    clock = F.pmod(second, F.lit(86_400))
+    local = F.format_string(
+        "%s %02d:%02d:%02d", F.date_from_unix_date(F.floor(second / 86_400).cast("int")).cast("string"),
+        F.floor(clock / 3600), F.floor(clock / 60) % 60, clock % 60)
+    prices = instruments.select("symbol", F.col("regular_market_price").alias("underlying_price"))
+    return chain.withColumn("last_trade_local", local).join(prices, "symbol", "left").select(
+        "symbol", "contract_symbol", "side", "expiration", "strike", "last_trade_local", "last_price", "bid", "ask", "change", "percent_change",
+        "volume", "open_interest", "implied_volatility", "in_the_money", "contract_size", "currency", "underlying_price")

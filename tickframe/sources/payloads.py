@@ -50,8 +50,11 @@ def classify(responses: DataFrame) -> DataFrame:
 
     The first check that holds decides: empty, rate_limited, outage; then, for
     JSON endpoints only, html, invalid_json, vendor_error, missing_result;
-    else ok.
+    else ok.  Responses that are classified already, as in a written table of
+    them, pass through, so that many parsers can share one classification.
     """
+    if {"doc", "status"} <= set(responses.columns):
+        return responses
     body, endpoint = F.col("body"), F.col("endpoint")
     trimmed = F.regexp_replace(F.coalesce(body, F.lit("")), r"^\s+|\s+$", "")
     doc = F.try_parse_json(body)

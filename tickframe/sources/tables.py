@@ -22,6 +22,8 @@ TABLES = (
     "statement_lines",
     "statement_facts",
     "option_contracts",
+    "hourly_bars",
+    "intraday_responses",
 )
 
 
@@ -69,5 +71,13 @@ def option_contracts(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "option_contracts")
 
 
+def hourly_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "hourly_bars")
+
+
+def intraday_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "intraday_responses")
+
+
 def vendor_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "vendor_responses")
