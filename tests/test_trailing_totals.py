@@ -1,9 +1,8 @@
-"""Trailing sums and counts taken as differences of running totals, against
-plain per-symbol loops over the same built rows.
+"""Trailing sums, counts and means against plain per-symbol loops over the same
+built rows.
 
-The rows mix large values, NULLs, zeros and long flat stretches after large
-values, where a difference of running sums could leave a rounding residue
-instead of an exact zero.
+The rows mix huge and infinite values, NULLs, zeros and long flat stretches after
+large values, where a running total could leave a residue instead of an exact sum.
 """
 
 from __future__ import annotations
@@ -81,6 +80,19 @@ def test_flat_frames_sum_to_exact_zero(spark):
     assert all(r["s"] == 0.0 for r in out[60:])
 
 
+def test_huge_and_infinite_values_leave_with_their_frame(spark):
+    """Prices made up for the test, two of them impossible."""
+    prices = [float(100 + i % 7) for i in range(400)]
+    prices[60], prices[130] = 1e300, float("inf")
+    df = spark.createDataFrame([("A", dt.datetime(2020, 1, 1) + dt.timedelta(days=i), p) for i, p in enumerate(prices)], "symbol string, ts timestamp, adj_close double")
+    df = frames.with_long_means(df, "adj_close", {"m1": 1, "m50": 50, "m63": 63})
+    got = df.withColumn("m20", frames.frame_mean(F.col("adj_close"), 20)).orderBy("ts").collect()
+    for n in (1, 20, 50, 63):
+        for i, r in enumerate(got):
+            want = sum(prices[i - n + 1 : i + 1]) / n if i + 1 >= n else None
+            assert r[f"m{n}"] == (want if want is None else pytest.approx(want, rel=1e-13)), (n, i)
+
+
 @pytest.mark.parametrize("n", [3, 20, 70])
 def test_weighted_average_matches_loop(spark, n):
     """Both forms of the weighted average (lag terms for short frames, a

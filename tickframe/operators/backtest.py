@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.operators.indicators.frames import cumulative, frame_mean, lag, series_window
+from tickframe.operators.indicators.frames import cumulative, lag, series_window, with_long_means
 
 #: Means that differ by less than this share are equal but for rounding.
 ROUNDING = 1e-12
@@ -22,8 +22,8 @@ def signal_backtest(prices: DataFrame, fast: int = 50, slow: int = 200) -> DataF
     All windows share one exchange and one sort.
     """
     p = F.col("price")
-    rows = prices.select("symbol", "ts", "price", F.row_number().over(series_window()).alias("row"), (p / lag(p)).alias("change"),
-                         frame_mean(p, fast).alias("fast"), frame_mean(p, slow).alias("slow"))
+    rows = prices.select("symbol", "ts", "price", F.row_number().over(series_window()).alias("row"), (p / lag(p)).alias("change"))
+    rows = with_long_means(rows, "price", {"fast": fast, "slow": slow})
     above = F.coalesce(F.col("fast") - F.col("slow") > ROUNDING * F.col("slow"), F.lit(False))
     rows = rows.withColumn("above", above).withColumn("held", F.coalesce(lag(F.col("above")), F.lit(False)))
     rows = rows.withColumn("starts", F.col("held") & ~F.coalesce(lag(F.col("held")), F.lit(False))).where(F.col("row") > slow)

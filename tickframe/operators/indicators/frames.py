@@ -59,13 +59,33 @@ def trailing_count(x: Column, n: int, keys=KEYS, order=ORDER) -> Column:
 
 def trailing_sum(x: Column, n: int, keys=KEYS, order=ORDER) -> Column:
     """Sum of the non-NULL values of ``x`` among the trailing ``n`` rows; NULL
-    when there are none.  A frame whose values are all zero gives exactly 0:
-    the difference of two running sums could leave a rounding residue there,
-    which a ratio would turn into a huge value instead of NULL."""
-    present = trailing_count(x, n, keys, order)
-    nonzero = trailing_count(F.when(x != 0, F.lit(1)), n, keys, order)
-    total = _running_difference(F.sum, x, n, keys, order)
-    return F.when(present > 0, F.when(nonzero == 0, F.lit(0)).otherwise(total))
+    when there are none.
+
+    Each frame is summed afresh, so that a huge or infinite value leaves no trace
+    once it has left the frame.  Long frames take :func:`with_long_means`.
+    """
+    return F.sum(x).over(rows(n, keys, order))
+
+
+def with_long_means(df: DataFrame, column: str, means: dict[str, int]) -> DataFrame:
+    """Adds a mean of the trailing n rows for every ``name: n``, as :func:`frame_mean`
+    does, in a number of steps per row that grows with log n.
+
+    Sums of 1, 2, 4, ... rows are each made of two sums half as long; a frame is then
+    put together from such blocks, which do not overlap.
+    """
+    w = series_window()
+    part = lambda c, back: F.coalesce(F.lag(c, back).over(w), F.lit(0.0)) if back else F.col(c)
+    df, size = df.withColumn("_sum1", F.coalesce(F.col(column), F.lit(0.0))), 1
+    while 2 * size <= max(means.values()):
+        df = df.withColumn(f"_sum{2 * size}", part(f"_sum{size}", 0) + part(f"_sum{size}", size))
+        size *= 2
+    totals = {}
+    for name, n in means.items():
+        blocks = [1 << k for k in reversed(range(n.bit_length())) if n >> k & 1]
+        total = sum((part(f"_sum{b}", sum(blocks[:i])) for i, b in enumerate(blocks)), F.lit(0.0))
+        totals[name] = full(F.col(column), n, total / n)
+    return df.withColumns(totals).drop(*[f"_sum{1 << k}" for k in range(size.bit_length())])
 
 
 def full(x: Column, n: int, value: Column, keys=KEYS, order=ORDER) -> Column:
@@ -344,8 +364,7 @@ def linear_regression(df: DataFrame, column: str = "adj_close", n: int = 20) ->
 
 def golden_cross(df: DataFrame, column: str = "adj_close", fast_n: int = 50, slow_n: int = 200) -> DataFrame:
     """Bars where the fast mean crosses the slow one; adds fast, slow, direction."""
-    x = F.col(column)
-    staged = df.withColumns({"fast": frame_mean(x, fast_n), "slow": frame_mean(x, slow_n)})
+    staged = with_long_means(df, column, {"fast": fast_n, "slow": slow_n})
     d = F.col("fast") - F.col("slow")
     staged = staged.withColumn("_d", d).withColumn("_pd", lag(F.col("_d")))
     cross = ((F.col("_d") > 0) & (F.col("_pd") < 0)) | ((F.col("_d") < 0) & (F.col("_pd") > 0))
