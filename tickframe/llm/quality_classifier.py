@@ -141,28 +141,37 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, seed: int = 1) -> Network:
     return net
 
 
-def fit_on(labelled: DataFrame, text: str = "text", label: str = "label") -> Network:
-    """Fit on at most ``SAMPLE_ROWS`` rows, spread over the table by hash.
+def sampled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text, label, number`` of at most ``SAMPLE_ROWS`` labelled documents, spread by the hash of their ids.
+
+    The sample is chosen by ids and lengths alone; only then are its texts read.
+    """
+    known = labels.where("doc_id is not null and label is not null")
+    ids = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(SAMPLE_ROWS)
+    sizes = docs.select("doc_id", F.greatest(F.ceil(F.octet_length("text") / HALF), F.lit(1)).alias("halves")).join(F.broadcast(ids), "doc_id")
+    sizes = sizes.groupBy("doc_id", "label").agg(F.sum("halves").alias("halves")).orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(SAMPLE_ROWS)
+    order = Window.orderBy(F.xxhash64("doc_id"), "doc_id", "label")
+    sizes = sizes.withColumn("number", F.row_number().over(order)).withColumn("upto", F.sum("halves").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    chosen = sizes.where(F.col("upto") - F.col("halves") < SAMPLE_HALVES).select("doc_id", "label", "number")
+    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id").select("text", "label", "number")
+
+
+def fit_on(docs: DataFrame, labels: DataFrame) -> Network:
+    """Fit on a sample of the documents that ``labels (doc_id, label)`` names.
 
     Texts are learned from whole, as they are scored.  Where they are long, fewer
     are taken: the driver receives about 50 MB and the rest of the last text at
-    most.  Rows with a null label are left out.
+    most.  Rows with a null id or label are left out, and null texts count as empty.
     """
     size = HALF + WIDTH - 1
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for value in batch.column(0).to_pylist():
-                rows.append(halves(value or b"").tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column(1)], ["halves", "label"])
-
-    chosen = labelled.where(F.col(label).isNotNull()).select(F.col(text).cast("binary").alias("text"), F.col(label).cast("int").alias("label"))
-    order = [F.xxhash64("text"), F.col("label")]
-    sofar = F.sum(F.greatest(F.ceil(F.length("text") / HALF), F.lit(1))).over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
-    chosen = chosen.orderBy(*order).limit(SAMPLE_ROWS).withColumn("sofar", F.coalesce(sofar, F.lit(0)))
-    chosen = chosen.where(F.col("sofar") < SAMPLE_HALVES).select("text", "label")
-    got = chosen.mapInArrow(cut, "halves binary, label int").toPandas()
+            rows = [halves(value.as_py() or b"").tobytes() for value in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column(1), batch.column(2)], ["halves", "label", "number"])
+
+    got = sampled(docs, labels.select("doc_id", F.col("label").cast("int").alias("label"))).mapInArrow(cut, "halves binary, label int, number int").toPandas()
+    got = got.sort_values(["number", "halves"])
     texts = [np.frombuffer(x, np.uint8).reshape(-1, size) for x in got["halves"]]
     return fit(texts, got["label"].to_numpy())
 
@@ -187,9 +196,11 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     A third of the documents, those whose ``crc32(doc_id)`` leaves 1 when divided
     by 3, is held out: their labels are never read, so the network can be judged on them.
+    Null texts are scored as empty ones, repeated rows alike.  Without any label all
+    scores come from the network's random start.  An empty table gives no rows.
     """
     held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     known = labels.where(~held).select("doc_id", F.col("quality").alias("label"))
-    net = fit_on(docs.select("doc_id", "text").join(known, "doc_id"))
+    net = fit_on(docs, known)
     scored = with_scores(docs.select("doc_id", "text"), net)
     return scored.select("doc_id", held.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
