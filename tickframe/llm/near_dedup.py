@@ -190,6 +190,13 @@ def buckets(signed: DataFrame) -> DataFrame:
     return signed.select("doc_id", "n_shingles", F.explode(of).alias("of")).select("of.bucket", "of.band", "doc_id", "n_shingles")
 
 
+def shared_buckets(signed: DataFrame) -> DataFrame:
+    """The rows of ``buckets`` that are not alone in theirs; no other row can lead to a pair."""
+    members = buckets(signed)
+    several = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return members.join(several.select("bucket"), "bucket", "left_semi")
+
+
 def leader_pairs(members: DataFrame, round_no: int) -> DataFrame:
     """Each member beside its bucket's leader, unless they share a class already."""
     order = F.xxhash64("doc_id", F.col("band") % ORDERS, F.lit(round_no))
@@ -294,12 +301,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     same = stored(same, "equal-sets")
     one = stored(signed.join(same, "digest").where("doc_id = first").dropDuplicates(["doc_id"]).select("doc_id", "n_shingles", "signature"), "distinct-signatures")
     links, classes, compared = None, None, None
+    shared = stored(shared_buckets(one), "shared-buckets")
     for round_no in range(LEADER_ROUNDS + 1):
-        members = buckets(one)
         if classes is None:
-            members = members.withColumn("class", F.col("doc_id"))
+            members = shared.withColumn("class", F.col("doc_id"))
         else:
-            members = members.join(classes, members["doc_id"] == classes["id"], "left").withColumn("class", F.coalesce("component", "doc_id"))
+            members = shared.join(classes, shared["doc_id"] == classes["id"], "left").withColumn("class", F.coalesce("component", "doc_id"))
         if round_no < LEADER_ROUNDS:
             pairs = leader_pairs(members, round_no)
             pairs = stored(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "candidate-pairs")
