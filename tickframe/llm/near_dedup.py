@@ -39,6 +39,8 @@ ORDERS, LEADER_ROUNDS = 4, 2
 #: blocks of about ``BLOCK`` members with ``BLOCK_SHINGLES`` shingles at most.
 FEW, BLOCK, BLOCK_SHINGLES = 5, 512, 1_000_000
 REMEMBERED = 500_000
+#: Words of 64 bits in the filter that picks the documents whose sets are compared.
+FILTER_WORDS = 1 << 19
 
 _RANDOM = np.random.default_rng(7)
 _FACTOR = (_RANDOM.integers(0, 2**31, (HASHES, 1), np.uint32) << np.uint32(1)) | np.uint32(1)
@@ -150,17 +152,35 @@ def alike(own: np.ndarray, other: np.ndarray, percent: int) -> bool:
     return 100 * both >= percent * (len(own) + len(other) - both)
 
 
+def id_filter(wanted: DataFrame) -> np.ndarray:
+    """A table of bits, at most 4 MB, in which the hash of every wanted ``doc_id`` sets one."""
+    number = F.xxhash64("doc_id")
+    word, bit = number.bitwiseAND(F.lit(FILTER_WORDS - 1)).alias("word"), F.shiftrightunsigned(number, 58).cast("int").alias("bit")
+    rows = wanted.select(word, bit).groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow()
+    out = np.zeros(FILTER_WORDS, np.int64)
+    out[rows["word"].to_numpy()] = rows["bits"].to_numpy()
+    return out
+
+
 def shingle_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """``(doc_id, found)``: the shingle sets of the documents in ``wanted``, as bytes."""
+    """``(doc_id, found)``: the shingle sets of the documents in ``wanted``, as bytes.
+
+    Texts are never shuffled: a filter of the wanted ids picks them where they are
+    read.  It may let some others through, which later joins leave out.
+    """
+    bits = docs.sparkSession.sparkContext.broadcast(id_filter(wanted))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            sets = pa.array([shingles(t.as_py(), width, hashes).tobytes() for t in batch.column(1)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), sets], ["doc_id", "found"])
-
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).where("text is not null")
-    sets = texts.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(cut, "doc_id long, found binary")
+            number = batch.column(2).to_numpy()
+            word, bit = number & (FILTER_WORDS - 1), number.view(np.uint64) >> np.uint64(58)
+            own = batch.filter(pa.array(bits.value[word].view(np.uint64) >> bit & np.uint64(1) == 1))
+            sets = pa.array([shingles(t.as_py(), width, hashes).tobytes() for t in own.column(1)], pa.binary())
+            yield pa.RecordBatch.from_arrays([own.column(0), sets], ["doc_id", "found"])
+
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).where("doc_id is not null and text is not null")
+    sets = texts.withColumn("number", F.xxhash64("doc_id")).mapInArrow(cut, "doc_id long, found binary")
     return stored(sets.where("length(found) > 0"), "candidate-sets")
 
 
