@@ -75,6 +75,16 @@ def test_unit_mixups_fix_isolated_cells(spark):
     assert flagged == {("AAA", a[30]["ts"]), ("BBB", b[50]["ts"])}
 
 
+def test_mixed_up_adjusted_closes_of_old_bars(spark):
+    """Adjusted closes far below the close, as dividends leave them over the years."""
+    a = clean_rows("AAA", 50.0, ratio=0.6)
+    bad = [dict(r) for r in a]
+    for i, times in ((0, 100), (30, 100), (31, 0.01), (50, 0.01), (len(a) - 1, 100)):
+        bad[i]["adj_close"] *= times
+    bad[70]["close"] *= 100
+    assert_restored(by_key(repair.unit_mixups(frame(spark, bad))), a)
+
+
 def test_unit_switch_rescales_to_newest_unit(spark):
     a, c = clean_rows("AAA.L", 50.0), clean_rows("CCC", 20.0)
     bad = [dict(r) for r in a]
@@ -155,6 +165,31 @@ def test_zero_cells_refilled_from_finer_bars(spark):
     assert {k for k, r in got.items() if r["repaired"]} == {("AAA", a[i]["ts"]) for i in (10, 11, 12)}
 
 
+def test_each_cell_takes_the_finest_source_that_covers_it(spark):
+    """Prints cover ten days; hourly bars cover all but are in another split unit."""
+    a = clean_rows("AAA", 50.0)
+    bad = [dict(r) for r in a]
+    bad[10]["close"] = bad[40]["close"] = bad[41]["high"] = 0.0
+    bad[42]["volume"] = None
+    bad[60] |= {c: a[60]["close"] for c in PRICES[:4]} | {"stock_splits": 4.0}  # no range on the day of a split
+    bad[61] |= {c: a[61]["close"] for c in PRICES[:4]}
+    schema = "symbol string, session_date date, f_open double, f_high double, f_low double, f_close double, f_volume bigint, f_count bigint"
+
+    def source(rows, unit, off=1.0):
+        return spark.createDataFrame([(r["symbol"], r["session_date"], *[r[c] * unit * off for c in PRICES[:4]], round(r["volume"] / unit), 7) for r in rows], schema)
+
+    fixed = repair.reconstruct_intervals(repair.zero_flags(frame(spark, bad)), source(a[5:15], 1.0), source(a, 0.25, off=1.0001))
+    got = by_key(fixed)
+    close = lambda i: got[("AAA", a[i]["ts"])]["close"]
+    assert close(10) == pytest.approx(a[10]["close"], rel=1e-12)
+    assert close(40) == pytest.approx(a[40]["close"] * 1.0001, rel=1e-9)
+    assert got[("AAA", a[41]["ts"])]["high"] == pytest.approx(a[41]["high"] * 1.0001, rel=1e-9)
+    assert got[("AAA", a[42]["ts"])]["volume"] == a[42]["volume"]
+    assert got[("AAA", a[60]["ts"])]["high"] == pytest.approx(a[60]["high"] * 1.0001, rel=1e-9)
+    assert got[("AAA", a[61]["ts"])]["high"] == a[61]["close"]
+    assert {k for k, r in got.items() if r["repaired"]} == {("AAA", a[i]["ts"]) for i in (10, 40, 41, 42, 60)}
+
+
 def test_zero_cells_without_finer_bars_stay(spark):
     a = clean_rows("AAA", 50.0)
     bad = [dict(r) for r in a]

@@ -93,27 +93,40 @@ def unit_switch(bars: DataFrame, factor: float = 100.0, tolerance: float = 0.1)
 
 def _mixup_directions(bars: DataFrame, factor: float, step_size: float) -> tuple[DataFrame, list[str]]:
     """Adds ``_mix_<col>``: 1 where the cell is ``factor`` too large against its
-    3x3 neighbourhood median, -1 where it is ``factor`` too small, else 0."""
+    3x3 neighbourhood median, -1 where it is ``factor`` too small, else 0.
+
+    Old bars have an ``adj_close`` well below their close.  It is compared at the
+    level of the close: times the middle close/adj_close ratio of the three bars."""
     present = [c for c in RING if c in bars.columns]
     neighbour = {}
     for c in present:
         neighbour[f"_p_{c}"] = F.coalesce(F.lag(c).over(_by_time()), F.col(c))
         neighbour[f"_n_{c}"] = F.coalesce(F.lead(c).over(_by_time()), F.col(c))
-    staged = bars.withColumns(neighbour)
+    level = F.lit(1.0)
+    if {"close", "adj_close"} <= set(present):
+        now = safe_div(F.col("close"), F.col("adj_close"))
+        before, after = F.lag(now).over(_by_time()), F.lead(now).over(_by_time())
+        middle = F.greatest(F.least(before, now), F.least(F.greatest(before, now), after))
+        level = F.when(before.isNotNull() & now.isNotNull() & after.isNotNull(), middle).otherwise(F.coalesce(before, after, now, F.lit(1.0)))
+    staged = bars.withColumns({**neighbour, "_adj_level": level})
     has_zero = F.lit(False)
     for c in present:
         has_zero = has_zero | F.coalesce(F.col(c) == 0, F.lit(False))
+
+    def at_level(c: str, bar: str = "") -> Column:
+        return F.col(bar + c) * F.col("_adj_level") if c == "adj_close" else F.col(bar + c)
+
     directions = {}
     k = len(present)
     for j, c in enumerate(present):
         ring_cols = [present[(j - 1) % k], c, present[(j + 1) % k]]
-        cells = [F.col(f"{p}{rc}") for rc in ring_cols for p in ("_p_", "", "_n_")]
+        cells = [at_level(rc, p) for rc in ring_cols for p in ("_p_", "", "_n_")]
         # sort_array (compiled, unlike lambda functions) puts NULLs first, so
         # the lower median of the present values sits after the NULLs.
         present_n = sum((F.when(v.isNotNull(), 1).otherwise(0) for v in cells), F.lit(0))
         vals = F.sort_array(F.array(*cells))
         median = F.element_at(vals, (F.lit(len(cells)) - present_n + F.floor((present_n + 1) / 2)).cast("int"))
-        ratio = safe_div(F.col(c), F.when(present_n > 0, median))
+        ratio = safe_div(at_level(c), F.when(present_n > 0, median))
         big = F.round(ratio / step_size) * step_size == factor
         small = F.round(safe_div(F.lit(1.0), ratio) / step_size) * step_size == factor
         directions[f"_mix_{c}"] = (
@@ -121,7 +134,7 @@ def _mixup_directions(bars: DataFrame, factor: float, step_size: float) -> tuple
             .when(~has_zero & F.coalesce(small, F.lit(False)), -1)
             .otherwise(0)
         )
-    temps = [f"{p}{c}" for c in present for p in ("_p_", "_n_")]
+    temps = ["_adj_level"] + [f"{p}{c}" for c in present for p in ("_p_", "_n_")]
     return staged.withColumns(directions).drop(*temps), present
 
 
@@ -233,10 +246,13 @@ def missing_dividend_adjust(history: DataFrame, threshold: float = 0.5) -> DataF
 
 def zero_flags(bars: DataFrame) -> DataFrame:
     """Flag bad cells: ``_bad_<price>`` for zero or missing prices and
-    ``_bad_volume`` for zero or missing volume on a bar with a range.  Symbols
-    with no good bar at all cannot be calibrated and get no flags."""
-    flags = {f"_bad_{c}": F.coalesce(F.col(c) == 0, F.lit(True)) for c in PRICE_COLS}
+    ``_bad_volume`` for zero or missing volume on a bar with a range.  On the day of
+    a split there must have been trading, so all prices of a bar without a range are
+    bad then (if ``bars`` have ``stock_splits``).  Symbols with no good bar at all
+    cannot be calibrated and get no flags."""
     has_range = F.coalesce(F.col("high") != F.col("low"), F.lit(False))
+    flat_split = (F.col("stock_splits") != 0) & ~has_range if "stock_splits" in bars.columns else F.lit(False)
+    flags = {f"_bad_{c}": F.coalesce(F.col(c) == 0, F.lit(True)) | F.coalesce(flat_split, F.lit(False)) for c in PRICE_COLS}
     flags["_bad_volume"] = has_range & F.coalesce(F.col("volume") == 0, F.lit(True))
     staged = bars.withColumns(flags)
     bad_row = F.lit(False)
@@ -246,44 +262,47 @@ def zero_flags(bars: DataFrame) -> DataFrame:
     return staged.withColumns({n: F.col(n) & F.col("_good_any") for n in flags}).drop("_good_any")
 
 
-def reconstruct_intervals(bars: DataFrame, fine: DataFrame) -> DataFrame:
+def whole_ratio(ratio: Column) -> Column:
+    """A price ratio rounded to one decimal, or to one over such a number below 1.
+
+    Sources differ by splits and units (2, 10 or 100 times as much, or as little).
+    """
+    return F.when(ratio >= 1, F.round(ratio, 1)).when(ratio > 0, 1 / F.round(1 / ratio, 1))
+
+
+def reconstruct_intervals(bars: DataFrame, *sources: DataFrame) -> DataFrame:
     """Refill flagged cells (``_bad_<col>`` columns) from finer bars rolled up to
     the same (symbol, session_date).
 
-    ``fine`` holds one row per (symbol, session_date) with ``f_open, f_high,
-    f_low, f_close, f_volume`` and ``f_count`` (number of prints).  Per symbol
-    the calibration is the count-weighted mean of coarse/fine open and close
-    ratios on unflagged bars, rounded to one decimal; a refilled price is the
-    fine value times it and a refilled volume the fine volume divided by it.
-    A refilled close also rebuilds ``adj_close`` from the nearest unflagged
-    bar's adjustment ratio.  Cells without fine data or calibration stay as
-    they are; the ``_bad_*`` columns are dropped.
-
-    The fine bars meet the bars in one pass per symbol: both are unioned,
+    ``sources`` come finest first; each holds one row per (symbol, session_date)
+    with ``f_open, f_high, f_low, f_close, f_volume`` and ``f_count`` (how many
+    prints or bars it sums up).  A cell takes the first source that covers it.
+    Each source is calibrated apart: per symbol, the count-weighted mean of
+    coarse/fine open and close ratios on unflagged bars, as :func:`whole_ratio`
+    rounds it.  A refilled price is the fine value times it and a refilled volume
+    the fine volume divided by it.  A refilled close also rebuilds ``adj_close``
+    from the nearest unflagged bar's adjustment ratio.  Cells that no calibrated
+    source covers stay as they are; the ``_bad_*`` columns are dropped.
+
+    The fine bars meet the bars in one pass per symbol: all are unioned,
     ordered by (day, fine before bar), and each bar takes the latest fine row
     before it when that row is of its own day.  Each row costs O(1), the
     union takes one exchange on ``symbol`` that every later window reuses,
     and no bar row ever carries more than its own day's fine values.
     """
-    fine_cols = ("f_open", "f_high", "f_low", "f_close", "f_volume", "f_count")
-    joined = _attach_fine_day(bars, fine, fine_cols)
+    joined = _attach_fine_days(bars, sources)
+    fine = [F.col(f"_fine{i}") for i in range(len(sources))]
     bad_cols = [c for c in joined.columns if c.startswith("_bad_")]
     any_bad = F.lit(False)
     for c in bad_cols:
         any_bad = any_bad | F.col(c)
-    good = ~any_bad & F.col("f_count").isNotNull()
-    pair = (safe_div(F.col("open"), F.col("f_open")) + safe_div(F.col("close"), F.col("f_close"))) / 2
-    weight = F.when(good & pair.isNotNull(), F.col("f_count").cast("double"))
-    calib = F.round(
-        safe_div(F.sum(weight * pair).over(_series()), F.sum(weight).over(_series())), 1
-    )
+    calibrations = {}
+    for i, f in enumerate(fine):
+        pair = (safe_div(F.col("open"), f["f_open"]) + safe_div(F.col("close"), f["f_close"])) / 2
+        weight = F.when(~any_bad & pair.isNotNull(), f["f_count"].cast("double"))
+        calibrations[f"_calib{i}"] = whole_ratio(safe_div(F.sum(weight * pair).over(_series()), F.sum(weight).over(_series())))
     adj_ratio = F.when(~any_bad, safe_div(F.col("adj_close"), F.col("close")))
-    staged = joined.withColumns(
-        {
-            "_calib": F.when(calib > 0, calib),
-            "_adj_ratio": adj_ratio,
-        }
-    ).withColumn(
+    staged = joined.withColumns({**calibrations, "_adj_ratio": adj_ratio}).withColumn(
         "_near_ratio",
         F.coalesce(
             F.last("_adj_ratio", ignorenulls=True).over(_by_time().rowsBetween(Window.unboundedPreceding, 0)),
@@ -291,14 +310,13 @@ def reconstruct_intervals(bars: DataFrame, fine: DataFrame) -> DataFrame:
         ),
     )
     staged, saved = _save(staged, PRICE_COLS + ("volume",))
-    k = F.col("_calib")
     updates = {}
     for c in ("open", "high", "low", "close"):
         flag = F.col(f"_bad_{c}") if f"_bad_{c}" in bad_cols else F.lit(False)
-        refill = F.col(f"f_{c}") * k
+        refill = F.coalesce(*[f[f"f_{c}"] * F.col(k) for f, k in zip(fine, calibrations)])
         updates[c] = F.when(flag & refill.isNotNull(), refill).otherwise(F.col(c))
     vflag = F.col("_bad_volume") if "_bad_volume" in bad_cols else F.lit(False)
-    vrefill = F.round(safe_div(F.col("f_volume").cast("double"), k)).cast("bigint")
+    vrefill = F.round(F.coalesce(*[safe_div(f["f_volume"].cast("double"), F.col(k)) for f, k in zip(fine, calibrations)])).cast("bigint")
     updates["volume"] = F.when(vflag & vrefill.isNotNull(), vrefill).otherwise(F.col("volume"))
     refilled = staged.withColumns(updates)
     close_changed = ~F.col("close").eqNullSafe(F.col(saved["close"]))
@@ -308,33 +326,39 @@ def reconstruct_intervals(bars: DataFrame, fine: DataFrame) -> DataFrame:
         "adj_close",
         F.when((aflag | close_changed) & rebuilt.isNotNull() & (rebuilt != 0), rebuilt).otherwise(F.col("adj_close")),
     )
-    temps = bad_cols + ["f_open", "f_high", "f_low", "f_close", "f_volume", "f_count", "_calib", "_adj_ratio",
-                        "_near_ratio"]
+    temps = bad_cols + [f"_fine{i}" for i in range(len(sources))] + [*calibrations, "_adj_ratio", "_near_ratio"]
     return _mark(refilled, saved).drop(*temps)
 
 
-def _attach_fine_day(bars: DataFrame, fine: DataFrame, fine_cols: tuple[str, ...]) -> DataFrame:
-    """Adds the ``fine_cols`` of the fine row with the bar's (symbol,
+def _attach_fine_days(bars: DataFrame, sources: tuple[DataFrame, ...]) -> DataFrame:
+    """Adds ``_fine<i>``, the row of the i-th source with the bar's (symbol,
     session_date), NULL where there is none."""
-    marker = "_is_bar"
-    fine_rows = fine.select(
-        "symbol",
-        "session_date",
-        F.struct(F.col("session_date").alias("day"), *fine_cols).alias("_fine"),
-        F.lit(0).alias(marker),
-    )
-    both = bars.withColumn(marker, F.lit(1)).unionByName(fine_rows, allowMissingColumns=True)
+    marker, both = "_is_bar", bars.withColumn("_is_bar", F.lit(1))
+    values = ("f_open", "f_high", "f_low", "f_close", "f_volume", "f_count")
+    for i, source in enumerate(sources):
+        row = F.struct(F.col("session_date").alias("day"), *values).alias(f"_fine{i}")
+        both = both.unionByName(source.select("symbol", "session_date", row, F.lit(0).alias(marker)), allowMissingColumns=True)
     before = (
         Window.partitionBy("symbol")
         .orderBy("session_date", marker, "ts")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    latest = F.last("_fine", ignorenulls=True).over(before)
-    staged = both.withColumn("_fine", F.when(latest["day"] == F.col("session_date"), latest))
-    return (
-        staged.filter(F.col(marker) == 1)
-        .withColumns({c: F.col("_fine")[c] for c in fine_cols})
-        .drop("_fine", marker)
+    latest = {f"_fine{i}": F.last(f"_fine{i}", ignorenulls=True).over(before) for i in range(len(sources))}
+    staged = both.withColumns({c: F.when(x["day"] == F.col("session_date"), x) for c, x in latest.items()})
+    return staged.filter(F.col(marker) == 1).drop(marker)
+
+
+def daily_from_bars(bars: DataFrame) -> DataFrame:
+    """Roll intraday bars (with ``session_date``, one row per ``ts``) up to one fine
+    daily bar per (symbol, session_date).  Bars without prices count for nothing."""
+    priced = bars.filter((F.col("open") > 0) & (F.col("high") > 0) & (F.col("low") > 0) & (F.col("close") > 0))
+    return priced.groupBy("symbol", "session_date").agg(
+        F.min_by("open", "ts").alias("f_open"),
+        F.max("high").alias("f_high"),
+        F.min("low").alias("f_low"),
+        F.max_by("close", "ts").alias("f_close"),
+        F.coalesce(F.sum("volume"), F.lit(0)).cast("bigint").alias("f_volume"),
+        F.count(F.lit(1)).alias("f_count"),
     )
 
 

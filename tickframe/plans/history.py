@@ -234,9 +234,9 @@ def history(
         end = end or as_of_date + dt.timedelta(days=1)
     rows = history_rows(spark, base_dir, start, end)
     if repair:
-        from tickframe.plans.repair import fine_daily_bars, repair_history
+        from tickframe.plans.repair import fine_sources, repair_history
 
-        rows = bar_ops.with_returns(repair_history(rows.drop("returns"), fine_daily_bars(spark, base_dir)))
+        rows = bar_ops.with_returns(repair_history(rows.drop("returns"), *fine_sources(spark, base_dir)))
         rows = rows.drop("repaired")
     if auto_adjust or back_adjust:
         rows = bar_ops.adjust_bars(rows, "auto" if auto_adjust else "back")

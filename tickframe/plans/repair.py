@@ -2,7 +2,7 @@
 
 Order of the full chain (:func:`price_repair`): unit switches, then isolated
 unit mix-ups, then the latest split, then zero or missing cells refilled from
-daily bars rolled up from trade prints, then a missing dividend adjustment.
+daily bars rolled up from trade prints or, beyond them, from hourly bars, then a missing dividend adjustment.
 After the deduplicating aggregate, the bars take one exchange on ``symbol``;
 every step is a per-symbol window on that layout.  Trade prints are reduced to one row per (symbol, day) inside
 each task before they are shuffled, so a heavy symbol never lands whole in
@@ -34,6 +34,19 @@ def fine_daily_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return repair.daily_from_prints(dated)
 
 
+def hourly_daily_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One daily bar per (symbol, local session date) rolled up from the current
+    hourly bars."""
+    hours = tables.hourly_bars(spark, base_dir).select("symbol", "ts", "open", "high", "low", "close", "volume", "fetched_at")
+    dated = bar_ops.local_session_dates(bar_ops.dedupe_bars(hours), tables.instruments(spark, base_dir))
+    return repair.daily_from_bars(dated)
+
+
+def fine_sources(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """What bad daily cells are refilled from, the finest first."""
+    return fine_daily_bars(spark, base_dir), hourly_daily_bars(spark, base_dir)
+
+
 def _dated_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return bar_ops.local_session_dates(current_bars(spark, base_dir), tables.instruments(spark, base_dir)).drop(
         "tz", "fetched_at"
@@ -64,38 +77,38 @@ def missing_dividend_adjust_repair(spark: SparkSession, base_dir: str) -> DataFr
 
 def zero_price_repair(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current bars with zero or missing prices and volumes refilled from
-    trade prints of the same day where they exist."""
+    trade prints or hourly bars of the same day where they exist."""
     flagged = repair.zero_flags(_dated_bars(spark, base_dir))
-    fixed = repair.reconstruct_intervals(flagged, fine_daily_bars(spark, base_dir))
+    fixed = repair.reconstruct_intervals(flagged, *fine_sources(spark, base_dir))
     return fixed.select("symbol", "ts", "session_date", *BAR_OUT[2:])
 
 
 def interval_reconstruction(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current bars whose zero, missing or 100x-off cells are refilled from
-    trade prints rolled up to the day and calibrated to the daily bars."""
+    trade prints or hourly bars rolled up to the day and calibrated to the daily bars."""
     dated = _dated_bars(spark, base_dir)
     zero = repair.zero_flags(dated)
     both = repair.mixup_flags(zero.withColumnsRenamed({f"_bad_{c}": f"_zero_{c}" for c in repair.PRICE_COLS}))
     merged = both.withColumns(
         {f"_bad_{c}": both[f"_bad_{c}"] | both[f"_zero_{c}"] for c in repair.PRICE_COLS}
     ).drop(*[f"_zero_{c}" for c in repair.PRICE_COLS])
-    fixed = repair.reconstruct_intervals(merged, fine_daily_bars(spark, base_dir))
+    fixed = repair.reconstruct_intervals(merged, *fine_sources(spark, base_dir))
     return fixed.select("symbol", "ts", "session_date", *BAR_OUT[2:])
 
 
-def repair_history(history: DataFrame, fine: DataFrame) -> DataFrame:
+def repair_history(history: DataFrame, *fine: DataFrame) -> DataFrame:
     """The whole chain over history rows: units, splits, zeroes, dividends."""
     switched = repair.unit_switch(history)
     mixed = repair.unit_mixups(switched)
     split = repair.bad_split(mixed)
-    refilled = repair.reconstruct_intervals(repair.zero_flags(split), fine)
+    refilled = repair.reconstruct_intervals(repair.zero_flags(split), *fine)
     return repair.missing_dividend_adjust(refilled)
 
 
 def price_repair(spark: SparkSession, base_dir: str) -> DataFrame:
     """The cleaned history with every repair applied, returns recomputed from
     the repaired closes, and a ``repaired`` flag."""
-    fixed = repair_history(history_rows(spark, base_dir).drop("returns"), fine_daily_bars(spark, base_dir))
+    fixed = repair_history(history_rows(spark, base_dir).drop("returns"), *fine_sources(spark, base_dir))
     return bar_ops.with_returns(fixed).select(*HISTORY_COLS, "repaired")
 
 
