@@ -7,13 +7,12 @@ A load that stops midway has no entry there, so readers keep the tables before i
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.plans.payloads import written
 from tickframe.session import table_path
-from tickframe.sources import chart, earnings, options, payloads, search, summary, tables, timeseries
+from tickframe.sources import chart, earnings, options, payloads, search, summary, switches, tables, timeseries
 
 LOG = "load bigint, folder string"
 
@@ -47,21 +46,16 @@ def typed_tables(responses: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _log(spark: SparkSession, root: str) -> tuple[int, str | None]:
+def _latest(spark: SparkSession, root: str) -> tuple[int, str | None]:
     """Number and folder of the latest complete load; 0 and none before the first."""
-    try:
-        last = spark.read.schema(LOG).parquet(f"{root}/log").agg(F.max(F.struct("load", "folder"))).first()[0]
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        last = None
+    last = switches.entries(spark, f"{root}/log", LOG).agg(F.max(F.struct("load", "folder"))).first()[0]
     return (last["load"], last["folder"]) if last else (0, None)
 
 
 def loaded(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """A table of the latest complete load; ``received`` tells how many rows each one has."""
     root = table_path(spark, "vendor_load", base_dir)
-    return spark.read.parquet(f"{root}/{_log(spark, root)[1]}/{name}")
+    return spark.read.parquet(f"{root}/{_latest(spark, root)[1]}/{name}")
 
 
 def vendor_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,7 +70,7 @@ def vendor_load(spark: SparkSession, base_dir: str) -> DataFrame:
     parsed = written(spark, parsed.withColumn("body", text), "vendor_parsed", base_dir, "endpoint")
 
     root = table_path(spark, "vendor_load", base_dir)
-    load, current = _log(spark, root)
+    load, current = _latest(spark, root)
     folder = "b" if current == "a" else "a"
     names, symbols = [], []
     for name, table in typed_tables(parsed).items():
@@ -90,5 +84,5 @@ def vendor_load(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = rows.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"), F.countDistinct("symbol").alias("symbols"))
     received = spark.createDataFrame(names, "table_name string").join(counts, "table_name", "left").fillna(0)
     received.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{root}/{folder}/received")
-    spark.createDataFrame([(load + 1, folder)], LOG).coalesce(1).write.mode("append").parquet(f"{root}/log")
+    switches.add(spark, f"{root}/log", LOG, [(load + 1, folder)])
     return loaded(spark, base_dir, "received")
