@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.operators import bars as bar_ops
-from tickframe.operators import correlation
+from tickframe.operators import correlation, gaps
 from tickframe.operators import history as hist
 from tickframe.operators import snapshot
 from tickframe.operators.actions import attach_actions, normalise_actions
@@ -175,6 +175,18 @@ def earnings_reaction(spark: SparkSession, base_dir: str) -> DataFrame:
     return reaction(announcements, current_bars(spark, base_dir).select("symbol", "ts", "close").filter("close > 0"))
 
 
+def history_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stretches of trading days missing from each symbol's daily history, to be fetched again.
+
+    Trading days are those of the symbol's exchange; symbols without one form a group.
+    """
+    inst = _instruments(spark, base_dir)
+    bars = current_bars(spark, base_dir).filter("close > 0").select("symbol", "ts")
+    dated = bar_ops.local_session_dates(bar_ops.fix_dst_stamps(bars, inst), inst).select("symbol", F.col("session_date").alias("day")).distinct()
+    venue = F.coalesce(F.concat(F.lit("="), F.col("exchange")), F.lit(""))
+    return gaps.history_gaps(dated.join(inst.select("symbol", "exchange"), "symbol", "left").select(venue.alias("venue"), "symbol", "day"))
+
+
 def relative_strength_top(spark: SparkSession, base_dir: str, as_of=None, k: int = 10) -> DataFrame:
     return snapshot.relative_strength_top(year_range(spark, base_dir, as_of), _instruments(spark, base_dir), k)
 

@@ -19,9 +19,10 @@ from tickframe.operators import bars as bar_ops
 from tickframe.operators import repair
 from tickframe.operators import ticks as tick_ops
 from tickframe.operators.history import HISTORY_COLS
+from tickframe.operators.indicators.frames import volatility_measures
 from tickframe.plans.history import history_rows
 from tickframe.plans.series import current_bars
-from tickframe.sources import tables
+from tickframe.sources import options, tables
 
 BAR_OUT = ("symbol", "ts", "open", "high", "low", "close", "adj_close", "volume", "repaired")
 
@@ -117,3 +118,9 @@ def signal_backtest(spark: SparkSession, base_dir: str, fast: int = 50, slow: in
     against buying and holding it, on repaired prices."""
     prices = price_repair(spark, base_dir).filter("adj_close > 0").select("symbol", "ts", F.col("adj_close").alias("price"))
     return backtest.signal_backtest(prices, fast, slow)
+
+
+def volatility_premium(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Implied against realised volatility for every symbol's option expiries, on repaired prices."""
+    prices = volatility_measures(price_repair(spark, base_dir)).select("symbol", "ts", "close", "volatility")
+    return options.volatility_premium(tables.option_contracts(spark, base_dir), prices)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.functions.columns import epoch_date, epoch_ts
+from tickframe.functions.columns import epoch_date, epoch_ts, nan_to_null, utc_date
 from tickframe.sources.payloads import latest_ok, unwrap, vget
 
 RESULT = "$.optionChain.result[0]"
@@ -122,3 +122,23 @@ def chain_by_expiry(contracts: DataFrame, instruments: DataFrame, expiry=None, t
     return chain.withColumn("last_trade_local", local).join(prices, "symbol", "left").select(
         "symbol", "contract_symbol", "side", "expiration", "strike", "last_trade_local", "last_price", "bid", "ask", "change", "percent_change",
         "volume", "open_interest", "implied_volatility", "in_the_money", "contract_size", "currency", "underlying_price")
+
+
+def volatility_premium(contracts: DataFrame, prices: DataFrame) -> DataFrame:
+    """The volatility that option prices imply for each expiry, less the one the underlying showed.
+
+    ``prices (symbol, ts, close, volatility)`` are daily bars; a symbol's last one up to
+    its latest snapshot counts.  ``implied`` is the mean over the calls and puts at the
+    strike nearest to that close, the lower of two.  Expired contracts and those
+    without an implied volatility are left out; symbols without a price stay.
+    """
+    live = latest_snapshot(contracts).filter((nan_to_null("implied_volatility") > 0) & (F.col("expiration") >= utc_date(F.col("fetched_at"))))
+    strikes = live.groupBy("symbol", "expiration", "strike").agg(F.first("fetched_at").alias("fetched_at"), F.avg("implied_volatility").alias("implied"))
+    snapshots = strikes.select("symbol", "fetched_at").distinct()
+    known = prices.filter("close > 0").join(snapshots, "symbol").filter(F.col("ts") <= F.col("fetched_at"))
+    bars = known.groupBy("symbol").agg(F.max_by(F.struct("close", "volatility"), "ts").alias("bar"))
+    priced = strikes.join(bars, "symbol", "left").withColumn("underlying_price", F.col("bar.close"))
+    order = F.struct(F.abs(F.col("strike") - F.col("underlying_price")), F.col("strike"))
+    nearest = priced.groupBy("symbol", "expiration").agg(F.min_by(F.struct("underlying_price", "strike", "implied", F.col("bar.volatility").alias("realised")), order).alias("at"))
+    rows = nearest.select("symbol", "expiration", *[F.when(F.col("at.underlying_price").isNotNull(), F.col(f"at.{c}")).alias(c) for c in ("underlying_price", "strike", "implied", "realised")])
+    return rows.withColumn("premium", F.col("implied") - F.col("realised"))
