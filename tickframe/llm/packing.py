@@ -35,6 +35,8 @@ WORD_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 PLAIN_BELOW = "ɐ"
 #: Documents read at once, and words whose ids one process remembers, about 250 MB.
 SLICE, REMEMBERED = 256, 1_200_000
+#: Bytes that the remembered words may have in all; a text without blanks is one word.
+REMEMBERED_LENGTH = 20_000_000
 #: Tokens in the unit in which the plan measures room.
 UNIT = 8
 #: Shares of each length that are ranked apart, so that no length meets in one task.
@@ -59,12 +61,14 @@ class WordIds:
         self.pattern = regex.compile(WORD_TOKEN + r"|\n")  # words are cut together, a line each
         self.special = re.compile("|".join(re.escape(t.content) for t in self.whole.get_added_tokens_decoder().values()) or r"(?!)")
         self.known: dict[bytes, bytes] = {}
+        self.length = 0
 
     def learn(self, words: set[bytes]) -> None:
         new = list(words - self.known.keys())
-        if len(self.known) + len(new) > REMEMBERED:
+        if len(self.known) + len(new) > REMEMBERED or self.length > REMEMBERED_LENGTH:
             self.known.clear()
-            new = list(words)
+            self.length, new = 0, list(words)
+        self.length += sum(map(len, new))
         texts = b"\n".join(new).decode("utf-8", "replace").split("\n")
         special = self.special.search("\n".join(texts))
         whole = [i for i, t in enumerate(texts) if (not t.isascii() and max(t) >= PLAIN_BELOW) or (special and self.special.search(t))]

@@ -19,6 +19,8 @@ PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 STABLE_BELOW = "԰"
 #: Documents read at once, and pieces whose counts one process remembers.
 SLICE, REMEMBERED = 256, 500_000
+#: Characters that the remembered pieces may have in all; a text without blanks is one piece.
+REMEMBERED_LENGTH = 20_000_000
 
 
 class TokenCounter:
@@ -40,6 +42,7 @@ class TokenCounter:
         special = sorted((t.content for t in whole.get_added_tokens_decoder().values()), key=len, reverse=True)
         self.special = re.compile("|".join(map(re.escape, special))) if special else None
         self.known: dict[str, int] = {}
+        self.length = 0
 
     def pre_tokens(self, piece: str) -> list[bytes]:
         if piece.isascii() or max(piece) < STABLE_BELOW:
@@ -60,9 +63,10 @@ class TokenCounter:
 
     def learn(self, pieces: set[str]) -> None:
         new = list(pieces - self.known.keys())
-        if len(self.known) + len(new) > REMEMBERED:
+        if len(self.known) + len(new) > REMEMBERED or self.length > REMEMBERED_LENGTH:
             self.known.clear()
-            new = list(pieces)
+            self.length, new = 0, list(pieces)
+        self.length += sum(map(len, new))
         cut = [self.pre_tokens(x[1:] if x[:1] == " " else " " + x) for x in new]
         distinct = {w: i for i, w in enumerate(dict.fromkeys(w for ws in cut for w in ws))}
         _, sizes = self.rules.encode(list(distinct))
