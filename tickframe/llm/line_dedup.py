@@ -4,12 +4,13 @@ A line is the set of its words, ordered from the rarest in the corpus to the mos
 common.  Two sets of the wanted similarity must share a word within a short
 prefix of that order, so only lines with a common prefix word are compared.
 Pairs whose sizes differ too much, or whose shared word lies too far back for
-enough common words to follow, are dropped before the words themselves are
-compared.
+enough common words to follow, are dropped, as are those whose sketches of 128
+bits differ in more places than their words may.
 
 Lines with equal sets are joined by digest first.  Most lines of a group of near
-copies match the group's earliest line, so that comparison comes first; only
-lines without a match are then compared with everything else they share a word with.
+copies match the earlier line whose sketch is closest, so that comparison comes
+first; only lines without a match are then compared with everything else they
+share a word with.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.llm.near_dedup import WordHashes
@@ -31,6 +32,14 @@ from tickframe.llm.storage import stored
 BUCKETS = 1 << 20
 #: Words that are sorted at a time.
 CHUNK = 200_000
+#: Words that occur more often than this are looked up together with a second word.
+COMMON = 1_000
+#: The part of a key that names its word or words.
+KEY = (1 << 48) - 1
+#: Places in the filter that picks the lines to compare.
+FILTER_BITS = 1 << 25
+
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def word_hashes(words: Iterable[bytes], n: int, hashes: WordHashes) -> np.ndarray:
@@ -80,27 +89,50 @@ def chunk_sets(lines: list[tuple[int, int, list[bytes]]], often: np.ndarray, has
     used, starts, sizes = np.unique(of, return_index=True, return_counts=True)
     raw = memoryview(found.tobytes())
     digests = [xxhash.xxh3_64_intdigest(raw[8 * s : 8 * e]) - (1 << 63) for s, e in zip(starts.tolist(), (starts + sizes).tolist())]
-    bits = np.bitwise_xor.reduceat(np.uint64(1) << (found & np.uint64(63)), starts) if len(starts) else np.empty(0, np.uint64)
+    flip = np.uint64(1) << (found & np.uint64(63))
+    upper = found & np.uint64(64) > 0
+    bits = [np.bitwise_xor.reduceat(np.where(half, flip, np.uint64(0)), starts) if len(starts) else flip for half in (~upper, upper)]
+    line, keys = prefix_keys(found, starts, sizes, percent)
+    ends = np.cumsum(np.bincount(line, minlength=len(used)))
+    prefix = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(keys.view(np.int64)))
+    return pa.RecordBatch.from_arrays(
+        [pa.array([lines[i][0] for i in used], pa.int64()), pa.array([lines[i][1] for i in used], pa.int32()), pa.array(digests, pa.int64()),
+         pa.array(sizes, pa.int32()), pa.array(bits[0].view(np.int64)), pa.array(bits[1].view(np.int64)), prefix],
+        ["doc_id", "line_no", "digest", "size", "bits", "more_bits", "prefix"])
+
+
+def prefix_keys(found: np.ndarray, starts: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The line number and value of every key under which lines look for matches.
+
+    A word of the prefix is a key by itself unless it is common.  Lines that match
+    share two words within a prefix one word longer, so a common word is a key only
+    together with each word that follows it there.  A key has the word's place in
+    its highest 16 bits.  Words that occur once in the corpus cannot be shared.
+    """
     least = -(-percent * sizes // 100)
     # Small sets that match only equal ones need no prefix: their digests bring them together.
     reach = np.where((least == sizes) & (100 * sizes // percent == sizes), 0, sizes - least + 1)
-    ahead = np.arange(len(found)) - np.repeat(starts, sizes) < np.repeat(reach, sizes)
-    shared = ahead & (found >> np.uint64(48) > 1)
-    line = np.repeat(np.arange(len(used)), sizes)
-    left = np.bincount(line[shared], minlength=len(used))
-    prefix = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(left)), pa.int32()), pa.array(found[shared].view(np.int64)))
-    return pa.RecordBatch.from_arrays(
-        [pa.array([lines[i][0] for i in used], pa.int64()), pa.array([lines[i][1] for i in used], pa.int32()), pa.array(digests, pa.int64()),
-         pa.array(sizes, pa.int32()), pa.array(bits.view(np.int64)), pa.array(reach - left, pa.int32()), prefix],
-        ["doc_id", "line_no", "digest", "size", "bits", "skipped", "prefix"])
+    line = np.repeat(np.arange(len(sizes)), sizes)
+    at = np.arange(len(found)) - np.repeat(starts, sizes)
+    often = found >> np.uint64(48)
+    ahead = (at < reach[line]) & (often > 1)
+    single = np.flatnonzero(ahead & ((often <= COMMON) | (least[line] < 2)))
+    common = np.flatnonzero(ahead & (often > COMMON))
+    following = np.minimum(reach, sizes - 1)[line[common]] - at[common]
+    first = np.repeat(common, following)
+    second = first + 1 + np.arange(len(first)) - np.repeat(np.cumsum(following) - following, following)
+    both = (found[first] * _MIX) ^ found[second]
+    value = np.concatenate([found[single], (both * _MIX) >> np.uint64(16)]) & np.uint64(KEY)
+    word = np.concatenate([single, first])
+    order = np.argsort(line[word], kind="stable")
+    place = np.minimum(at[word], (1 << 15) - 1).astype(np.uint64) << np.uint64(48)
+    return line[word][order], (place | value)[order]
 
 
 def line_sets(docs: DataFrame, percent: int) -> DataFrame:
-    """One row per line that has words, with its digest, size and prefix.
+    """One row per line that has words: digest, size, ``prefix_keys`` and a sketch.
 
-    Words that occur once in the corpus cannot be shared; they lead the order and
-    are left out of ``prefix``, ``skipped`` of them.  Each word flips one of 64
-    ``bits``.
+    Each word flips one of the 128 bits in ``bits`` and ``more_bits``.
     """
     frequency = docs.sparkSession.sparkContext.broadcast(word_frequencies(docs))
 
@@ -120,38 +152,115 @@ def line_sets(docs: DataFrame, percent: int) -> DataFrame:
             yield chunk_sets(lines, frequency.value, hashes, percent)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
-        cut, "doc_id long, line_no int, digest long, size int, bits long, skipped int, prefix array<long>")
+        cut, "doc_id long, line_no int, digest long, size int, bits long, more_bits long, prefix array<long>")
 
 
-def may_match(a: str, b: str, percent: int) -> Column:
-    """Whether lines ``a`` and ``b`` that share a word can have the wanted similarity.
+def candidates(words: DataFrame, percent: int, every: bool) -> DataFrame:
+    """Pairs ``(earlier, later)`` of lines that share a key and may have the wanted similarity.
 
     Their sizes must be close enough, enough words must be left after the shared
     one, and no more bits may differ than words may: a word that only one line has
-    changes one bit at most.
+    changes one bit at most.  A key yields, for each later line, the earlier one
+    with the fewest differing bits and whether there are ``several``; with
+    ``every``, it yields all pairs whose later line is ``open``.
     """
-    size, other = F.col(f"{a}.size"), F.col(f"{b}.size")
-    left = F.least(size - F.col(f"{a}.at"), other - F.col(f"{b}.at"))
-    differ = F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits")))
-    return (
-        (100 * size >= percent * other) & (100 * other >= percent * size) & ((100 + percent) * left >= percent * (size + other))
-        & ((100 + percent) * differ <= (100 - percent) * (size + other))
-    )
+    columns = ["word", "size", "doc_id", "line_no", "bits", "more_bits", "open"]
+
+    def pairs(of: dict[str, np.ndarray], fresh: int) -> pa.RecordBatch:
+        """Compare each row from ``fresh`` on with the rows before it, which are no longer."""
+        key, size, doc, no = of["word"] & KEY, of["size"].astype(np.int64), of["doc_id"], of["line_no"]
+        left, total = size - (of["word"] >> 48), len(key)
+        best, match, count = np.full(total, 255, np.uint8), np.zeros(total, np.int64), np.zeros(total, np.int32)
+        found = []
+        i, k = np.arange(total), 0
+        while len(i):
+            k += 1
+            i = i[: np.searchsorted(i, total - k)]
+            i = i[(key[i] == key[i + k]) & (100 * size[i] >= percent * size[i + k])]
+            a = i[np.searchsorted(i, fresh - k) :]
+            b = a + k
+            both = size[a] + size[b]
+            differ = np.bitwise_count(of["bits"][a] ^ of["bits"][b]) + np.bitwise_count(of["more_bits"][a] ^ of["more_bits"][b])
+            near = ((100 + percent) * np.minimum(left[a], left[b]) >= percent * both) & ((100 + percent) * differ.astype(np.int64) <= (100 - percent) * both)
+            a, b, differ = a[near], b[near], differ[near]
+            ordered = (doc[a] < doc[b]) | ((doc[a] == doc[b]) & (no[a] < no[b]))
+            for early, late, bits in ((a[ordered], b[ordered], differ[ordered]), (b[~ordered], a[~ordered], differ[~ordered])):
+                if every:
+                    found.append((early[of["open"][late]], late[of["open"][late]]))
+                else:  # a row is the later one of a single pair here
+                    count[late] += 1
+                    better = bits < best[late]
+                    best[late[better]], match[late[better]] = bits[better], early[better]
+        late = np.flatnonzero(count)
+        early = match[late]
+        if every:
+            early, late = (np.concatenate(side) for side in zip(*found))
+        place = [pa.StructArray.from_arrays([pa.array(doc[x]), pa.array(no[x])], ["doc_id", "line_no"]) for x in (early, late)]
+        return pa.RecordBatch.from_arrays([*place, pa.array(best[late].astype(np.int32)), pa.array(count[late] > 1)], ["earlier", "later", "differ", "several"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept, waiting, n = None, [], 0
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                waiting.append(batch)
+                n += batch.num_rows
+            if n and (batch is None or n >= max(CHUNK, 0 if kept is None else len(kept["word"]))):
+                rows = pa.Table.from_batches(waiting)
+                new = {c: rows[c].to_numpy() for c in columns}
+                fresh = 0 if kept is None else len(kept["word"])
+                rows = new if kept is None else {c: np.concatenate([kept[c], new[c]]) for c in columns}
+                yield pairs(rows, fresh)
+                # Only lines of the last key that are long enough can match what follows.
+                stay = (rows["word"] & KEY == rows["word"][-1] & KEY) & (100 * rows["size"].astype(np.int64) >= percent * int(rows["size"][-1]))
+                kept, waiting, n = {c: rows[c][stay] for c in columns}, [], 0
+
+    key = F.col("word").bitwiseAND(F.lit(KEY))
+    rows = words.select(columns).repartition(key).sortWithinPartitions(key, "size")
+    place = "struct<doc_id: long, line_no: int>"
+    return rows.mapInArrow(compare, f"earlier {place}, later {place}, differ int, several boolean")
+
+
+def line_numbers(doc: int, lines: int) -> np.ndarray:
+    """Where the lines of a document stand in the filter of ``lines_at``."""
+    return ((doc % (1 << 40)) * 65_599 + np.arange(lines)) % FILTER_BITS
+
+
+def lines_at(places: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(place, line)``: the lines at ``places``, in lower case.
+
+    Texts are never shuffled: a filter of 4 MB picks the lines where they are read.
+    It may let some others through, which later joins leave out.
+    """
+    number = F.pmod(F.pmod("doc_id", F.lit(1 << 40)) * 65_599 + F.col("line_no"), F.lit(FILTER_BITS))
+    bit = F.expr("shiftleft(1L, cast(number % 64 as int))")
+    wanted = places.select(number.alias("number")).groupBy(F.shiftright("number", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    table = np.zeros(FILTER_BITS // 64, np.int64)
+    table[wanted["word"].to_numpy()] = wanted["bits"].to_numpy()
+    bits = docs.sparkSession.sparkContext.broadcast(table.view(np.uint64))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, numbers, lines = [], [], []
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                text = text.as_py()
+                at = line_numbers(doc, text.count(b"\n") + 1)
+                hits = np.flatnonzero(bits.value[at >> 6] >> (at & 63).astype(np.uint64) & np.uint64(1))
+                if len(hits):
+                    own = text.lower().split(b"\n")
+                    ids += [doc] * len(hits)
+                    numbers += hits.tolist()
+                    lines += [own[no] for no in hits]
+            place = pa.StructArray.from_arrays([pa.array(ids, pa.int64()), pa.array(numbers, pa.int32())], ["doc_id", "line_no"])
+            yield pa.RecordBatch.from_arrays([place, pa.array(lines, pa.binary())], ["place", "line"])
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")).where("doc_id is not null and text is not null")
+    found = texts.mapInArrow(pick, "place struct<doc_id: long, line_no: int>, line binary")
+    return stored(found.join(places.select(F.struct("doc_id", "line_no").alias("place")), "place", "left_semi"), "compared-lines")
 
 
 def matching(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Places of the later lines in ``pairs (earlier, later)`` that have the wanted similarity."""
 
-    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for doc, text, wanted in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
-                own = (text.as_py() or b"").lower().split(b"\n")
-                rows += [({"doc_id": doc, "line_no": no}, own[no]) for no in wanted if no < len(own)]
-            places, texts = zip(*rows) if rows else ([], [])
-            kind = pa.struct([("doc_id", pa.int64()), ("line_no", pa.int32())])
-            yield pa.RecordBatch.from_arrays([pa.array(places, kind), pa.array(texts, pa.binary())], ["place", "line"])
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -161,10 +270,7 @@ def matching(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * both >= percent * (len(a) + len(b) - both))
             yield batch.select([0]).filter(pa.array(keep, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("earlier", "later")).alias("place")).select("place.*")
-    by_doc = wanted.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).join(by_doc, "doc_id")
-    found = stored(texts.select("doc_id", "text", "wanted").mapInArrow(lines, "place struct<doc_id: long, line_no: int>, line binary"), "compared-lines")
+    found = lines_at(pairs.select(F.explode(F.array("earlier", "later")).alias("place")).select("place.*").distinct(), docs)
     rows = pairs.join(found.select(F.col("place").alias("earlier"), F.col("line").alias("x")), "earlier")
     rows = rows.join(found.select(F.col("place").alias("later"), F.col("line").alias("y")), "later").select("later", "x", "y")
     return rows.mapInArrow(compare, "later struct<doc_id: long, line_no: int>").distinct()
@@ -176,31 +282,32 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     Lines are ordered by ``doc_id``, then by place, counted from 0; words compare
     in lower case.  Two lines match if they share ``percent`` of their different
     words, however few those are.  Lines without words never match.  Null texts
-    have no lines.  ``doc_id`` must be unique: of rows that repeat one, the same
-    lines are reported.
+    have no lines, and rows without a ``doc_id`` are left out.  Of rows that repeat
+    one, the same lines are reported.
     """
-    rows = stored(line_sets(docs, percent), "line-sets")
-    place = F.struct("doc_id", "line_no")
-    first = rows.groupBy("digest").agg(F.min(F.struct("doc_id", "line_no", "size", "bits", "skipped", "prefix")).alias("of"))
-    sets = stored(first.select("digest", "of.*"), "distinct-lines")
-    words = sets.select(place.alias("place"), "size", "bits", "skipped", F.posexplode("prefix").alias("at", "word"))
-    words = words.select("word", F.struct("place", "size", (F.col("at") + F.col("skipped")).alias("at"), "bits").alias("line"))
-
-    # Only words in the prefixes of several lines can bring a pair together.
-    heads = words.groupBy("word").agg(F.min("line").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    words = stored(words.join(heads, "word"), "shared-words")
-    led = words.where(F.col("line.place") != F.col("head.place")).where(may_match("head", "line", percent))
-    led = stored(led.select(F.col("head.place").alias("earlier"), F.col("line.place").alias("later")).distinct(), "line-pairs")
-    matched = stored(matching(led, docs, percent), "matched-lines")
-
-    still = words.join(matched, F.col("line.place") == F.col("later"), "left_anti").select("word", F.col("line").alias("open"))
-    rest = words.drop("head").join(still, "word").where(F.col("line.place") < F.col("open.place")).where(may_match("line", "open", percent))
-    rest = rest.select(F.col("line.place").alias("earlier"), F.col("open.place").alias("later")).distinct()
-    rest = stored(rest.join(led, ["earlier", "later"], "left_anti"), "line-pairs")
-    matched = matched.unionByName(matching(rest, docs, percent)).select(F.col("later").alias("first"), F.lit(True).alias("matched"))
-
-    firsts = sets.select("digest", place.alias("first")).join(matched, "first", "left")
-    judged = rows.select("doc_id", "line_no", "digest").join(firsts, "digest")
+    rows = stored(line_sets(docs.where("doc_id is not null"), percent), "line-sets")
+    # Half of the sketch beside the digest keeps different lines apart at any number of lines.
+    same, place = ["digest", "bits"], F.struct("doc_id", "line_no")
+    first = rows.groupBy(*same).agg(F.min(F.struct("doc_id", "line_no", "size", "more_bits", "prefix")).alias("of"))
+    sets = stored(first.select(*same, "of.*"), "distinct-lines")
+    words = sets.select(F.explode("prefix").alias("word"), "size", "doc_id", "line_no", "bits", "more_bits")
+
+    # Most lines of a group of near copies match the earlier line that looks most alike.
+    nearest = candidates(words.withColumn("open", F.lit(False)), percent, every=False).groupBy("later").agg(
+        F.min(F.struct("differ", "earlier")).alias("best"), F.max("several").alias("several"), F.min("earlier").alias("low"), F.max("earlier").alias("high"))
+    nearest = stored(nearest.select("later", F.col("best.earlier").alias("earlier"), (F.col("several") | (F.col("low") != F.col("high"))).alias("several")), "nearest-lines")
+    matched = stored(matching(nearest.select("earlier", "later"), docs, percent), "matched-lines")
+
+    # Those that do not, and have others to be compared with, are compared with all of them.
+    still = stored(nearest.where("several").join(matched, "later", "left_anti").select("later.*"), "open-lines")
+    keys = stored(words.join(still, ["doc_id", "line_no"], "left_semi").select(F.col("word").bitwiseAND(F.lit(KEY)).alias("key")).distinct(), "open-keys")
+    rest = words.join(keys, F.col("word").bitwiseAND(F.lit(KEY)) == F.col("key"), "left_semi")
+    rest = rest.join(still.withColumn("open", F.lit(True)), ["doc_id", "line_no"], "left").withColumn("open", F.coalesce("open", F.lit(False)))
+    rest = stored(candidates(rest, percent, every=True).select("earlier", "later").distinct(), "line-pairs")
+    matched = matched.unionByName(matching(rest, docs, percent)).select("later.*", F.lit(True).alias("matched"))
+
+    firsts = sets.select(*same, "doc_id", "line_no").join(matched, ["doc_id", "line_no"], "left").select(*same, place.alias("first"), "matched")
+    judged = rows.select("doc_id", "line_no", *same).join(firsts, same)
     return judged.where(F.col("matched") | (place != F.col("first"))).select("doc_id", "line_no").distinct()
 
 
