@@ -311,18 +311,20 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     return judged.where(F.col("matched") | (place != F.col("first"))).select("doc_id", "line_no").distinct()
 
 
-def without_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """``docs`` with those lines taken out of ``text`` and ``n_removed`` beside it.
+def without_repeated_lines(docs: DataFrame, percent: int = 80, count: str = "n_removed") -> DataFrame:
+    """``docs`` with those lines taken out of ``text`` and their number beside it, named ``count``.
 
-    Other columns stay as they are; an existing ``n_removed`` is replaced.
+    Other columns stay as they are, whatever their names; an existing ``count`` is
+    replaced.  Rows without a ``doc_id`` keep all their lines.
     """
-    gone = repeated_lines(docs, percent).groupBy(F.col("doc_id").alias("repeated_in")).agg(F.collect_set("line_no").alias("repeated"))
-    rows = docs.drop("n_removed").join(gone, F.col("doc_id") == F.col("repeated_in"), "left")
-    left = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("repeated", i))
+    gone = repeated_lines(docs, percent).groupBy("doc_id").agg(F.collect_set("line_no").alias("repeated"))
+    rows = docs.select(F.struct(*docs.columns).alias("document")).join(gone, F.col("document.doc_id") == gone["doc_id"], "left")
+    text, clean = F.col("document.text"), F.col("repeated").isNull()
+    left = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("repeated", i))
     return rows.select(
-        *[F.when(F.col("repeated").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text") if c == "text" else docs[c]
-          for c in docs.columns if c != "n_removed"],
-        F.when(F.col("repeated").isNull(), 0).otherwise(F.size("repeated")).cast("long").alias("n_removed"),
+        *[F.when(clean, text).otherwise(F.array_join(left, "\n")).alias("text") if c == "text" else F.col("document")[c].alias(c)
+          for c in docs.columns if c != count],
+        F.when(clean, 0).otherwise(F.size("repeated")).cast("long").alias(count),
     )
 
 
