@@ -26,9 +26,10 @@ def line_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     ``n_chars`` follows the text.  Documents of which nothing is left are dropped.
     """
-    rows = line_dedup.without_repeated_lines(docs)
-    rows = rows.where((F.col("n_removed") == 0) | F.col("text").rlike(mixing.WORD))
-    return rows.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
+    count = "n_removed" + "_" * max(map(len, docs.columns))  # longer than every name in use
+    rows = line_dedup.without_repeated_lines(docs, count=count)
+    rows = rows.where((F.col(count) == 0) | F.col("text").rlike(mixing.WORD))
+    return rows.withColumn("n_chars", F.when(F.col(count) > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
