@@ -72,3 +72,11 @@ def test_repeated_and_missing_ids(spark):
 
 def test_no_vectors(spark):
     assert vector_dedup.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
+
+
+def test_no_table_is_broadcast(spark):
+    """Tables of links and ids have small files, and many rows when unpacked."""
+    rng = np.random.default_rng(3)
+    rows = [(i, [float(c) for c in rng.standard_normal(8)], 1, "x") for i in range(50)]
+    found = vector_dedup.near_vectors(spark.createDataFrame(rows, SCHEMA))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
