@@ -8,6 +8,7 @@ import math
 
 import numpy as np
 
+from tickframe.operators import correlation
 from tickframe.operators.correlation import return_correlation
 
 
@@ -60,3 +61,8 @@ def test_blocked_matches_brute_force(spark):
                 assert math.isclose(got[key][1], c, rel_tol=1e-9, abs_tol=1e-12), key
     assert all(key[0] != "SHORT" and key[1] != "SHORT" for key in want)
     assert any("FLAT" in key for key in want)
+
+
+def test_more_symbols_do_not_send_returns_more_often():
+    assert correlation.block_count(600, 2048) == correlation.block_count(30_000, 2048)
+    assert correlation.block_count(400_000, 2048) * 2048 >= 400_000

@@ -4,12 +4,14 @@ Every pair of symbols needs sums over the dates on which both have a return:
 count, sum of each side, sum of squares of each side and the cross product.
 Stacked as a (dates x symbols) matrix with a 0/1 mask of present values, all
 six are matrix products (``M'M``, ``X'M``, ``M'X``, ``(X*X)'M``, ``M'(X*X)``,
-``X'X``).  The symbols are hashed into blocks of at most ``block_size``; each
-(date, block) becomes one row holding that block's values, the rows of every
-pair of blocks meet on their date, and one pandas task per block pair
-multiplies the small dense matrices.  A task holds (dates x 2 blocks) values,
-bounded by the calendar and the block size, never by the number of symbols,
-and no per-date pair of symbols is ever materialised as a row.
+``X'X``).  Each symbol's returns become one row of two arrays.  The symbols are
+hashed into blocks, and every row is sent once to each pair of blocks that its
+own is part of, where small dense matrices are multiplied.
+
+There are ``BLOCKS`` blocks however many symbols there are, so the rows sent grow
+in proportion to the returns; only past ``block_size`` symbols a block are there
+more.  A task holds (dates x 2 blocks) values, bounded by the calendar and the
+block size, and no per-date pair of symbols is ever materialised as a row.
 
 Values are shifted by each symbol's own mean before the products, which keeps
 the one-pass variance formula accurate; a side whose variance over the common
@@ -18,120 +20,94 @@ dates is zero (to rounding) gives a NULL correlation.
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-RESULT_SCHEMA = T.StructType(
-    [
-        T.StructField("symbol_a", T.StringType()),
-        T.StructField("symbol_b", T.StringType()),
-        T.StructField("n_common", T.LongType()),
-        T.StructField("correlation", T.DoubleType()),
-    ]
-)
+RESULT_SCHEMA = "symbol_a string, symbol_b string, n_common long, correlation double"
 
 #: Relative size below which a variance over the common dates counts as zero.
 ZERO_VARIANCE = 1e-10
-
-
-def _dense(group: pd.DataFrame, side: str, dates: np.ndarray):
-    """Dense (dates x symbols) value and mask matrices of one side of a pair."""
-    names: dict[str, int] = {}
-    rows, cols, vals = [], [], []
-    date_index = {d: i for i, d in enumerate(dates)}
-    for d, items in zip(group["session_date"], group[f"values_{side}"]):
-        if items is None:
-            continue
-        r = date_index[d]
-        for item in items:
-            c = names.setdefault(item["symbol"], len(names))
-            rows.append(r)
-            cols.append(c)
-            vals.append(item["x"])
-    x = np.zeros((len(dates), len(names)))
-    m = np.zeros((len(dates), len(names)))
-    if rows:
-        x[rows, cols] = vals
-        m[rows, cols] = 1.0
-    return list(names), x, m
-
-
-def _pairs(block: pd.DataFrame, min_common: int) -> pd.DataFrame:
-    dates = np.array(sorted(set(block["session_date"])), dtype=object)
-    names_a, xa, ma = _dense(block, "a", dates)
-    names_b, xb, mb = _dense(block, "b", dates)
-    if not names_a or not names_b:
-        return _frame([], [], [], [])
-    n = ma.T @ mb
-    sa, sb = xa.T @ mb, ma.T @ xb
-    saa, sbb = (xa * xa).T @ mb, ma.T @ (xb * xb)
-    sab = xa.T @ xb
-    with np.errstate(divide="ignore", invalid="ignore"):
-        mean_a, mean_b = sa / n, sb / n
-        var_a = saa / n - mean_a * mean_a
-        var_b = sbb / n - mean_b * mean_b
-        cov = sab / n - mean_a * mean_b
-        flat_a = var_a <= ZERO_VARIANCE * (saa / n)
-        flat_b = var_b <= ZERO_VARIANCE * (sbb / n)
-        corr = cov / np.sqrt(var_a * var_b)
-    same_block = block["block_a"].iloc[0] == block["block_b"].iloc[0]
-    out_a, out_b, out_n, out_c = [], [], [], []
-    for i, sym_i in enumerate(names_a):
-        for j, sym_j in enumerate(names_b):
-            if same_block and not sym_i < sym_j:
-                continue
-            count = int(round(n[i, j]))
-            if count < min_common:
-                continue
-            value = None if (flat_a[i, j] or flat_b[i, j]) else float(corr[i, j])
-            if value is not None and (math.isnan(value) or math.isinf(value)):
-                value = None
-            if value is not None:
-                value = max(-1.0, min(1.0, value))
-            first, second = (sym_i, sym_j) if sym_i < sym_j else (sym_j, sym_i)
-            out_a.append(first)
-            out_b.append(second)
-            out_n.append(count)
-            out_c.append(value)
-    return _frame(out_a, out_b, out_n, out_c)
-
-
-def _frame(a, b, n, c) -> pd.DataFrame:
-    """Result rows with explicit types; a missing correlation stays NULL."""
-    return pd.DataFrame(
-        {
-            "symbol_a": pd.Series(a, dtype=object),
-            "symbol_b": pd.Series(b, dtype=object),
-            "n_common": pd.Series(n, dtype="int64"),
-            "correlation": pd.Series(c, dtype="Float64"),
-        }
-    )
-
-
-def return_correlation(returns: DataFrame, min_common: int = 60, block_size: int = 128) -> DataFrame:
+#: Blocks of symbols, unless these would be larger than the block size.
+BLOCKS = 16
+#: Symbols of one block that are compared with the other block at once.
+STRIP = 256
+
+
+def _dense(days: pa.ListArray, values: pa.ListArray, first: int, n_days: int) -> tuple[np.ndarray, np.ndarray]:
+    """(dates x symbols) matrices of the values less their symbol's mean, and of 1 where there is one."""
+    sizes = days.value_lengths().to_numpy()
+    day, value, column = days.flatten().to_numpy() - first, values.flatten().to_numpy(), np.repeat(np.arange(len(sizes)), sizes)
+    x, m = np.zeros((n_days, len(sizes))), np.zeros((n_days, len(sizes)))
+    x[day, column] = value - (np.bincount(column, value, len(sizes)) / sizes)[column]
+    m[day, column] = 1.0
+    return x, m
+
+
+def _pairs(group: pa.Table, min_common: int) -> Iterator[pa.RecordBatch]:
+    """Correlations between two blocks of symbols, or within one."""
+    group = group.sort_by("symbol").combine_chunks()
+    names, days, values = (group.column(c).combine_chunks() for c in ("symbol", "days", "xs"))
+    block = group.column("block").to_numpy()
+    first = days.flatten().to_numpy().min()
+    n_days = int(days.flatten().to_numpy().max() - first) + 1
+    of_a, of_b = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+    xb, mb = _dense(days.take(pa.array(of_b)), values.take(pa.array(of_b)), first, n_days)
+    xxb = xb * xb
+    for at in range(0, len(of_a), STRIP):
+        strip = of_a[at : at + STRIP]
+        xa, ma = _dense(days.take(pa.array(strip)), values.take(pa.array(strip)), first, n_days)
+        n = ma.T @ mb
+        with np.errstate(divide="ignore", invalid="ignore"):
+            mean_a, mean_b = xa.T @ mb / n, ma.T @ xb / n
+            square_a, square_b = (xa * xa).T @ mb / n, ma.T @ xxb / n
+            var_a, var_b = square_a - mean_a * mean_a, square_b - mean_b * mean_b
+            correlation = (xa.T @ xb / n - mean_a * mean_b) / np.sqrt(var_a * var_b)
+            flat = (var_a <= ZERO_VARIANCE * square_a) | (var_b <= ZERO_VARIANCE * square_b)
+        wanted = np.rint(n) >= max(min_common, 1)
+        if block.min() == block.max():
+            wanted &= strip[:, None] < of_b[None, :]
+        i, j = np.nonzero(wanted)
+        value, a, b = correlation[i, j], strip[i], of_b[j]
+        missing = flat[i, j] | ~np.isfinite(value)
+        columns = [
+            names.take(pa.array(np.minimum(a, b))),  # rows are sorted by symbol
+            names.take(pa.array(np.maximum(a, b))),
+            pa.array(np.rint(n[i, j]).astype(np.int64)),
+            pa.array(np.clip(value, -1.0, 1.0), mask=missing),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, ["symbol_a", "symbol_b", "n_common", "correlation"])
+
+
+def block_count(n_symbols: int, block_size: int) -> int:
+    """Blocks that the symbols are dealt to; each symbol's returns are sent as often."""
+    return max(BLOCKS, -(-n_symbols // block_size))
+
+
+def return_correlation(returns: DataFrame, min_common: int = 60, block_size: int = 2048, n_symbols: int | None = None) -> DataFrame:
     """Correlation of every symbol pair (``symbol_a < symbol_b``) with at least
     ``min_common`` dates on which both have a non-NULL return.
 
     ``returns`` holds ``symbol``, ``session_date`` and ``x`` with one row per
-    (symbol, session_date).
+    (symbol, session_date).  ``n_symbols``, about how many symbols it has, is counted
+    if it is not given; results do not depend on it.
     """
+    if n_symbols is None:
+        n_symbols = returns.select("symbol").distinct().count()
+    n_blocks = block_count(n_symbols, block_size)
     present = returns.filter(F.col("x").isNotNull() & ~F.isnan("x"))
-    centred = present.withColumn("x", F.col("x") - F.avg("x").over(Window.partitionBy("symbol")))
-    symbols = present.select("symbol").distinct()
-    n_symbols = symbols.count()
-    n_blocks = max(1, math.ceil(n_symbols / block_size))
-    block_of = F.pmod(F.xxhash64("symbol"), F.lit(n_blocks)).cast("int")
-    blocks = (
-        centred.withColumn("block", block_of)
-        .groupBy("session_date", "block")
-        .agg(F.collect_list(F.struct("symbol", "x")).alias("values"))
-    )
-    left = blocks.select("session_date", F.col("block").alias("block_a"), F.col("values").alias("values_a"))
-    right = blocks.select("session_date", F.col("block").alias("block_b"), F.col("values").alias("values_b"))
-    paired = left.join(right, "session_date").filter(F.col("block_a") <= F.col("block_b"))
-    return paired.groupBy("block_a", "block_b").applyInPandas(lambda pdf: _pairs(pdf, min_common), RESULT_SCHEMA)
+    series = present.groupBy("symbol").agg(F.collect_list(F.struct(F.unix_date("session_date").alias("day"), "x")).alias("s"))
+    series = series.select("symbol", F.pmod(F.xxhash64("symbol"), F.lit(n_blocks)).cast("int").alias("block"), F.col("s.day").alias("days"), F.col("s.x").alias("xs"))
+    other = series.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    sent = other.select("*", F.least("block", "other").alias("block_a"), F.greatest("block", "other").alias("block_b"))
+
+    def correlate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = pa.Table.from_batches(list(batches))
+        both = len(set(group.column("block").to_pylist())) == 2
+        if both or group.column("block")[0].as_py() == group.column("other")[0].as_py():
+            yield from _pairs(group, min_common)
+
+    return sent.groupBy("block_a", "block_b").applyInArrow(correlate, RESULT_SCHEMA)

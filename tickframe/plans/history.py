@@ -210,7 +210,8 @@ def return_correlation(spark: SparkSession, base_dir: str, min_common: int = 60)
         .filter("_r = 1")
         .select("symbol", "session_date", F.col("returns").alias("x"))
     )
-    return correlation.return_correlation(daily, min_common)
+    n_symbols = tables.daily_bars(spark, base_dir).select("symbol").distinct().count()
+    return correlation.return_correlation(daily, min_common, n_symbols=n_symbols)
 
 
 def history(
