@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tests.frames import assert_frames_match, normalise
 from tickframe.operators.indicators import registry
-from tickframe.plans import history, series
+from tickframe.plans import history, repair, series
 
 
 def physical(df) -> str:
@@ -95,3 +95,13 @@ def test_one_year_statistics_read_one_year(spark, sf_small, name):
     plan = getattr(history, name)(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "FileScan" in line and "daily_bars" in line]
     assert scans and all("GreaterThanOrEqual(ts" in line and "LessThan(ts" in line for line in scans)
+
+
+@pytest.mark.parametrize("name", ["price_repair"])
+def test_more_bars_take_more_tasks(spark, sf_small, monkeypatch, name):
+    """A task's windows hold the same number of bars however many there are."""
+    monkeypatch.setattr(series, "TASK_BARS", 50)
+    tasks = series.bar_tasks(spark, sf_small)
+    assert tasks > spark.sparkContext.defaultParallelism
+    plan = physical(getattr(repair, name)(spark, sf_small))
+    assert len(re.findall(rf"Exchange hashpartitioning\(symbol#\d+, {tasks}\), REPARTITION_BY_NUM", plan)) == 2

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.columns import local_date, nan_to_null, safe_div
-from tickframe.operators.bars import with_timezone
+from tickframe.operators.bars import by_symbol, with_timezone
 
 ACTION_COLS = ("dividends", "capital_gains", "stock_splits")
 
@@ -54,7 +54,7 @@ def normalise_actions(actions: DataFrame) -> DataFrame:
     return latest.select("symbol", F.col("ex_ts").alias("ts"), "kind", value.alias("value"))
 
 
-def attach_actions(bars: DataFrame, actions: DataFrame, instruments: DataFrame, before: DataFrame | None = None, end=None) -> DataFrame:
+def attach_actions(bars: DataFrame, actions: DataFrame, instruments: DataFrame, before: DataFrame | None = None, end=None, tasks: int | None = None) -> DataFrame:
     """Adds ``dividends``, ``capital_gains`` (summed amounts) and ``stock_splits``
     (product of ratios) to every bar, 0.0 where none.
 
@@ -63,7 +63,7 @@ def attach_actions(bars: DataFrame, actions: DataFrame, instruments: DataFrame,
     those from the date ``end`` on.  If ``bars`` start later than the symbols'
     histories, ``before`` holds each symbol's last ``session_date`` before them:
     actions up to it belong to earlier bars, while later ones, such as a weekend's,
-    go to the first bar given.
+    go to the first bar given.  ``tasks`` is how many tasks the symbols are dealt to.
     """
     events = with_timezone(actions, instruments).select("symbol", local_date("ts", "tz").alias("_date"), "kind", "value")
     if before is not None:
@@ -72,10 +72,10 @@ def attach_actions(bars: DataFrame, actions: DataFrame, instruments: DataFrame,
     if end is not None:
         events = events.filter(F.col("_date") < F.lit(end))
     bars = bars.drop("tz").withColumn("_date", F.col("session_date"))
-    return fold_events(bars, events, "_date", "_is_bar", "ts")
+    return fold_events(bars, events, "_date", "_is_bar", "ts", tasks=tasks)
 
 
-def fold_events(bars: DataFrame, events: DataFrame, *order: str | F.Column) -> DataFrame:
+def fold_events(bars: DataFrame, events: DataFrame, *order: str | F.Column, tasks: int | None = None) -> DataFrame:
     """Fold every event ``(symbol, kind, value)`` into the symbol's next bar.
 
     ``order`` says which bar is next; it starts with the name of a column that both
@@ -90,7 +90,7 @@ def fold_events(bars: DataFrame, events: DataFrame, *order: str | F.Column) -> D
         "symbol", at, *[F.lit(None).cast(bars.schema[c].dataType).alias(c) for c in bar_cols], F.lit(0).alias("_is_bar"),
         *[F.when(F.col("kind") == kind, F.col("value")).alias(c) for c, kind in value.items()],
     )
-    unioned = marked_bars.unionByName(marked_events)
+    unioned = by_symbol(marked_bars.unionByName(marked_events), tasks)
     order = Window.partitionBy("symbol").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     labelled = unioned.withColumn("_k", F.coalesce(F.sum("_is_bar").over(order), F.lit(0)))
     folded = labelled.groupBy("symbol", "_k").agg(

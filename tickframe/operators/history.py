@@ -29,12 +29,13 @@ def _as_date(d) -> dt.date | None:
     return dt.date.fromisoformat(str(d))
 
 
-def price_history(bars: DataFrame, actions: DataFrame, instruments: DataFrame, start=None, end=None) -> DataFrame:
+def price_history(bars: DataFrame, actions: DataFrame, instruments: DataFrame, start=None, end=None, tasks: int | None = None) -> DataFrame:
     """History rows with ``start <= session_date < end`` (either bound optional).
 
     ``bars`` are current bars (see :func:`tickframe.operators.bars.dedupe_bars`)
     and ``actions`` normalised actions.  The bounds also prune the Parquet scan:
-    a one-day margin on ``ts`` covers every exchange zone.
+    a one-day margin on ``ts`` covers every exchange zone.  The symbols are dealt
+    to ``tasks`` tasks.
     """
     start, end = _as_date(start), _as_date(end)
     before = None
@@ -50,7 +51,7 @@ def price_history(bars: DataFrame, actions: DataFrame, instruments: DataFrame, s
         dated = dated.filter(F.col("session_date") >= F.lit(start))
     if end is not None:
         dated = dated.filter(F.col("session_date") < F.lit(end))
-    attached = attach_actions(dated.drop("fetched_at"), actions, instruments, before=before, end=end)
+    attached = attach_actions(dated.drop("fetched_at"), actions, instruments, before=before, end=end, tasks=tasks)
     filled = attached.withColumn("volume", F.coalesce(F.col("volume"), F.lit(0).cast("bigint")))
     return with_returns(filled).select(*HISTORY_COLS)
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.columns import safe_div
+from tickframe.operators.bars import by_symbol
 
 PRICE_COLS = ("open", "high", "low", "close", "adj_close")
 #: Ring order of the price columns for the 3x3 neighbourhood of a cell.
@@ -270,7 +271,7 @@ def whole_ratio(ratio: Column) -> Column:
     return F.when(ratio >= 1, F.round(ratio, 1)).when(ratio > 0, 1 / F.round(1 / ratio, 1))
 
 
-def reconstruct_intervals(bars: DataFrame, *sources: DataFrame) -> DataFrame:
+def reconstruct_intervals(bars: DataFrame, *sources: DataFrame, tasks: int | None = None) -> DataFrame:
     """Refill flagged cells (``_bad_<col>`` columns) from finer bars rolled up to
     the same (symbol, session_date).
 
@@ -288,9 +289,10 @@ def reconstruct_intervals(bars: DataFrame, *sources: DataFrame) -> DataFrame:
     ordered by (day, fine before bar), and each bar takes the latest fine row
     before it when that row is of its own day.  Each row costs O(1), the
     union takes one exchange on ``symbol`` that every later window reuses,
-    and no bar row ever carries more than its own day's fine values.
+    and no bar row ever carries more than its own day's fine values.  ``tasks`` is
+    how many tasks that exchange deals the symbols to.
     """
-    joined = _attach_fine_days(bars, sources)
+    joined = _attach_fine_days(bars, sources, tasks)
     fine = [F.col(f"_fine{i}") for i in range(len(sources))]
     bad_cols = [c for c in joined.columns if c.startswith("_bad_")]
     any_bad = F.lit(False)
@@ -330,7 +332,7 @@ def reconstruct_intervals(bars: DataFrame, *sources: DataFrame) -> DataFrame:
     return _mark(refilled, saved).drop(*temps)
 
 
-def _attach_fine_days(bars: DataFrame, sources: tuple[DataFrame, ...]) -> DataFrame:
+def _attach_fine_days(bars: DataFrame, sources: tuple[DataFrame, ...], tasks: int | None) -> DataFrame:
     """Adds ``_fine<i>``, the row of the i-th source with the bar's (symbol,
     session_date), NULL where there is none."""
     marker, both = "_is_bar", bars.withColumn("_is_bar", F.lit(1))
@@ -338,6 +340,7 @@ def _attach_fine_days(bars: DataFrame, sources: tuple[DataFrame, ...]) -> DataFr
     for i, source in enumerate(sources):
         row = F.struct(F.col("session_date").alias("day"), *values).alias(f"_fine{i}")
         both = both.unionByName(source.select("symbol", "session_date", row, F.lit(0).alias(marker)), allowMissingColumns=True)
+    both = by_symbol(both, tasks)
     before = (
         Window.partitionBy("symbol")
         .orderBy("session_date", marker, "ts")

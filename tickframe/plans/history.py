@@ -14,7 +14,7 @@ from tickframe.operators import history as hist
 from tickframe.operators import snapshot
 from tickframe.operators.actions import attach_actions, normalise_actions
 from tickframe.operators.events import earnings_reaction as reaction
-from tickframe.plans.series import current_bars
+from tickframe.plans.series import bar_tasks, current_bars
 from tickframe.session import table_path
 from tickframe.sources import tables
 from tickframe.sources.earnings import MAX_ROWS, earnings_dates
@@ -31,7 +31,7 @@ def _actions(spark, base_dir):
 def history_rows(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
     """The cleaned daily history of every symbol (not written)."""
     return hist.price_history(
-        current_bars(spark, base_dir), _actions(spark, base_dir), _instruments(spark, base_dir), start, end
+        current_bars(spark, base_dir), _actions(spark, base_dir), _instruments(spark, base_dir), start, end, bar_tasks(spark, base_dir)
     )
 
 
@@ -249,7 +249,7 @@ def history(
     if repair:
         from tickframe.plans.repair import fine_sources, repair_history
 
-        rows = bar_ops.with_returns(repair_history(rows.drop("returns"), *fine_sources(spark, base_dir)))
+        rows = bar_ops.with_returns(repair_history(rows.drop("returns"), *fine_sources(spark, base_dir), tasks=bar_tasks(spark, base_dir)))
         rows = rows.drop("repaired")
     if auto_adjust or back_adjust:
         rows = bar_ops.adjust_bars(rows, "auto" if auto_adjust else "back")

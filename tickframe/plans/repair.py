@@ -21,7 +21,7 @@ from tickframe.operators import ticks as tick_ops
 from tickframe.operators.history import HISTORY_COLS
 from tickframe.operators.indicators.frames import volatility_measures
 from tickframe.plans.history import history_rows
-from tickframe.plans.series import current_bars
+from tickframe.plans.series import bar_tasks, current_bars
 from tickframe.sources import options, tables
 
 BAR_OUT = ("symbol", "ts", "open", "high", "low", "close", "adj_close", "volume", "repaired")
@@ -80,7 +80,7 @@ def zero_price_repair(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current bars with zero or missing prices and volumes refilled from
     trade prints or hourly bars of the same day where they exist."""
     flagged = repair.zero_flags(_dated_bars(spark, base_dir))
-    fixed = repair.reconstruct_intervals(flagged, *fine_sources(spark, base_dir))
+    fixed = repair.reconstruct_intervals(flagged, *fine_sources(spark, base_dir), tasks=bar_tasks(spark, base_dir))
     return fixed.select("symbol", "ts", "session_date", *BAR_OUT[2:])
 
 
@@ -93,23 +93,23 @@ def interval_reconstruction(spark: SparkSession, base_dir: str) -> DataFrame:
     merged = both.withColumns(
         {f"_bad_{c}": both[f"_bad_{c}"] | both[f"_zero_{c}"] for c in repair.PRICE_COLS}
     ).drop(*[f"_zero_{c}" for c in repair.PRICE_COLS])
-    fixed = repair.reconstruct_intervals(merged, *fine_sources(spark, base_dir))
+    fixed = repair.reconstruct_intervals(merged, *fine_sources(spark, base_dir), tasks=bar_tasks(spark, base_dir))
     return fixed.select("symbol", "ts", "session_date", *BAR_OUT[2:])
 
 
-def repair_history(history: DataFrame, *fine: DataFrame) -> DataFrame:
+def repair_history(history: DataFrame, *fine: DataFrame, tasks: int | None = None) -> DataFrame:
     """The whole chain over history rows: units, splits, zeroes, dividends."""
     switched = repair.unit_switch(history)
     mixed = repair.unit_mixups(switched)
     split = repair.bad_split(mixed)
-    refilled = repair.reconstruct_intervals(repair.zero_flags(split), *fine)
+    refilled = repair.reconstruct_intervals(repair.zero_flags(split), *fine, tasks=tasks)
     return repair.missing_dividend_adjust(refilled)
 
 
 def price_repair(spark: SparkSession, base_dir: str) -> DataFrame:
     """The cleaned history with every repair applied, returns recomputed from
     the repaired closes, and a ``repaired`` flag."""
-    fixed = repair_history(history_rows(spark, base_dir).drop("returns"), *fine_sources(spark, base_dir))
+    fixed = repair_history(history_rows(spark, base_dir).drop("returns"), *fine_sources(spark, base_dir), tasks=bar_tasks(spark, base_dir))
     return bar_ops.with_returns(fixed).select(*HISTORY_COLS, "repaired")
 
 
