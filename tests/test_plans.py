@@ -97,7 +97,7 @@ def test_one_year_statistics_read_one_year(spark, sf_small, name):
     assert scans and all("GreaterThanOrEqual(ts" in line and "LessThan(ts" in line for line in scans)
 
 
-@pytest.mark.parametrize("name", ["price_repair", "signal_backtest"])
+@pytest.mark.parametrize("name", ["price_repair", "signal_backtest", "volatility_premium"])
 def test_more_bars_take_more_tasks(spark, sf_small, monkeypatch, name):
     """A task's windows hold the same number of bars however many there are."""
     monkeypatch.setattr(series, "TASK_BARS", 50)
