@@ -7,6 +7,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.frames import assert_frames_match, normalise
@@ -56,3 +57,20 @@ def test_last_trade_resumes_from_checkpoint(spark, sf_mid):
         F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("day_volume")
     )
     assert_frames_match(got, normalise(want.toPandas())[got.columns.tolist()], ("symbol",))
+
+
+@pytest.mark.parametrize("job", [trades.last_trade_stream, trades.minute_bars_stream])
+def test_state_has_a_part_per_core(spark, sf_small, job):
+    """However many shuffle partitions there are, as each part costs time in each micro-batch."""
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    landing, sink, checkpoint = (os.path.join(root, p) for p in ("landing", "sink", "checkpoint"))
+    tables.trade_ticks(spark, sf_small).coalesce(1).write.parquet(landing)
+    cores, before = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(cores + 3))
+    try:
+        job(spark, landing, sink, checkpoint)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(cores + 3)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [name for name in os.listdir(os.path.join(checkpoint, "state", "0")) if name.isdigit()]
+    assert len(parts) == cores

@@ -7,6 +7,10 @@ for prints that arrive days late, and emit changed keys in update mode to a
 keyed sink (:mod:`tickframe.streaming.sinks`) through ``foreachBatch``.  The
 checkpoint holds offsets and state, so a restarted query resumes where it
 stopped without loss or double counting.
+
+Every micro-batch opens, writes and commits each part of the state, whatever
+the part holds.  State is therefore split into one part per core and not into
+``spark.sql.shuffle.partitions``; a checkpoint keeps the number it began with.
 """
 
 from __future__ import annotations
@@ -32,9 +36,20 @@ TICK_SCHEMA = T.StructType(
 )
 
 
+def state_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark`` that splits state into at most one part per core."""
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            own.conf.set(key, value)
+    parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    own.conf.set("spark.sql.shuffle.partitions", str(parts))
+    return own
+
+
 def _prints(spark: SparkSession, landing_dir: str, watermark: str, files_per_trigger: int) -> DataFrame:
     stream = (
-        spark.readStream.schema(TICK_SCHEMA)
+        state_session(spark).readStream.schema(TICK_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(landing_dir)
     )
