@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tickframe.operators.gaps import history_gaps
+from tickframe.operators.indicators.frames import volatility_measures
+from tickframe.plans import repair
 from tickframe.sources.options import volatility_premium
 
 DAY = dt.date(2024, 1, 1)
@@ -60,3 +64,25 @@ def test_premium_at_the_nearest_strike(spark):
     rows = {r["symbol"]: tuple(r)[1:] for r in got}
     assert len(got) == 2 and rows["A"] == pytest.approx((soon, 100.0, 90.0, 0.4, 0.25, 0.15))
     assert rows["B"] == (soon, None, None, None, None, None)
+
+
+def test_only_symbols_with_options_are_repaired(spark, sf_small, tmp_path):
+    for f in os.listdir(sf_small):
+        if f != "option_contracts.parquet":
+            os.symlink(os.path.join(sf_small, f), tmp_path / f)
+    folder = str(tmp_path)
+    given = spark.read.parquet(os.path.join(sf_small, "option_contracts.parquet"))
+    some = given.where(F.col("symbol").isin([r[0] for r in given.select("symbol").distinct().orderBy("symbol").limit(3).collect()]))
+    for name in (None, "UNKNOWN"):
+        some = some.unionByName(given.limit(4).withColumn("symbol", F.lit(name)))
+    some.write.parquet(os.path.join(folder, "option_contracts.parquet"))
+
+    job = repair.volatility_premium(spark, folder)
+    plan = job._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    scan = next(i for i, line in enumerate(plan) if "Relation [" in line and "adj_close" in line)
+    assert "LeftSemi" in next(line for line in reversed(plan[:scan]) if "Join" in line)
+
+    unfiltered = volatility_premium(some, volatility_measures(repair.price_repair(spark, folder)).select("symbol", "ts", "close", "volatility"))
+    assert sorted(map(repr, job.collect())) == sorted(map(repr, unfiltered.collect())) != []
+    given.limit(0).write.mode("overwrite").parquet(os.path.join(folder, "option_contracts.parquet"))
+    assert repair.volatility_premium(spark, folder).collect() == []

volatility_premium: repair only bars of symbols with options

Symptom: volatility_premium shuffles 318 MB for 968,378 daily bars, 1.2 million hourly bars and 2.3 million prints, far more than the tables hold.
Evidence: All bars and prints went through the repairs, though only symbols with option contracts reach the result; those are 196 of 603 here. The join that drops the others ran after the last repair.
Fix: The query filters repaired prices by the list of symbols with options. A filter moves down to the table scans, as repairs look at one symbol at a time. The list is written first, so the planner broadcasts it only if its measured size is small.
Effect: at 1 GB of input CPU 1599 -> 954 s, shuffle 3.35 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.00 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 504 -> 436 MB; at 6 GB of input CPU 5730 -> 2773 s, shuffle 22.22 -> 9.25 GB, spill 0.00 -> 0.00 GB, read 5.96 -> 5.99 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 539 -> 437 MB; with hot keys, at 1 GB of input CPU 1540 -> 941 s, shuffle 3.35 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 504 -> 420 MB.

@@ -11,6 +11,8 @@ one task.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from tickframe.operators.history import HISTORY_COLS
 from tickframe.operators.indicators.frames import volatility_measures
 from tickframe.plans.history import history_rows
 from tickframe.plans.series import bar_tasks, current_bars
+from tickframe.session import table_path
 from tickframe.sources import options, tables
 
 BAR_OUT = ("symbol", "ts", "open", "high", "low", "close", "adj_close", "volume", "repaired")
@@ -120,7 +123,20 @@ def signal_backtest(spark: SparkSession, base_dir: str, fast: int = 50, slow: in
     return backtest.signal_backtest(prices, fast, slow)
 
 
+def optioned_symbols(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every symbol with option contracts, written once: the planner then knows how small the list is."""
+    path = table_path(spark, "optioned_symbols", base_dir, uuid.uuid4().hex)
+    tables.option_contracts(spark, base_dir).select("symbol").distinct().write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def volatility_premium(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Implied against realised volatility for every symbol's option expiries, on repaired prices."""
-    prices = volatility_measures(price_repair(spark, base_dir)).select("symbol", "ts", "close", "volatility")
+    """Implied against realised volatility for every symbol's option expiries, on repaired prices.
+
+    Repairs look at one symbol at a time, so only bars of symbols with options are
+    needed.  As a filter on ``symbol`` the condition reaches the table scans; a
+    join would stay behind the repairs.
+    """
+    repaired = price_repair(spark, base_dir).where(F.col("symbol").isin(optioned_symbols(spark, base_dir)))
+    prices = volatility_measures(repaired).select("symbol", "ts", "close", "volatility")
     return options.volatility_premium(tables.option_contracts(spark, base_dir), prices)
