op4_secret_spans: search each text once per pattern

Symptom: The secret scan takes 1,084 JVM CPU seconds a GB of documents.
Evidence: Strings for the character models were searched for several times in each text, since array functions evaluate an expression anew at each use; on 10,000 documents one search took 2.7 s, but the step with all its uses took 10.9 of the scan's 13.6 s. Texts were also cut at every such string, though almost none is a secret.
Fix: Each pattern's matches are a column of their own, computed once. A text is cut into pieces only if one of its matches counts.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 949 -> 705 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 51 -> 28 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 7535 -> 4424 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 123 -> 57 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 407 -> 337 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -24,16 +24,17 @@ MARGIN = 15.0
 ASCII = 128
 
 
-def spans(text: Column, pattern: str, kind: str, valid: Column | None = None) -> Column:
-    """All matches of ``pattern`` as an array of ``start, kind, end``.
+def spans(text: Column, pattern: str, kind: str, found: Column, valid: Column | None = None) -> Column:
+    """The matches of ``pattern`` as an array of ``start, kind, end``.
 
-    The pieces between matches and the matches themselves take turns in the text,
-    so their lengths add up to each match's place.  ``valid`` is an array of
-    booleans, one for each match, that tells which ones count.
+    ``found`` holds the matches, and ``valid`` an array of booleans, one for each
+    match, that tells which ones count.  The pieces between matches and the matches
+    themselves take turns in the text, so their lengths add up to each match's place.
+    A text is cut into its pieces only if a match counts.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     before = F.transform(F.split(text, pattern, -1), lambda x: F.length(x))
     length = F.transform(found, lambda x: F.length(x))
+    any_valid = F.size(found) > 0 if valid is None else F.array_contains(valid, True)
     valid = F.transform(found, lambda x: F.lit(True)) if valid is None else valid
     none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
     start = F.struct(F.lit(0).alias("at"), none.alias("out"))
@@ -45,7 +46,7 @@ def spans(text: Column, pattern: str, kind: str, valid: Column | None = None) ->
         return F.struct(last.alias("at"), F.when(row["valid"], F.concat(state["out"], F.array(span))).otherwise(state["out"]).alias("out"))
 
     rows = F.arrays_zip(F.slice(before, F.lit(1), F.size(found)).alias("before"), length.alias("length"), valid.alias("valid"))
-    return F.when(F.size(found) == 0, none).otherwise(F.aggregate(rows, start, step, lambda s: s["out"]))
+    return F.when(any_valid, F.aggregate(rows, start, step, lambda s: s["out"])).otherwise(none)
 
 
 def labelled_samples(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -84,18 +85,17 @@ def log_ratios(samples: DataFrame) -> list[float]:
     return out
 
 
-def random_strings(text: Column, ratios: list[float]) -> Column:
-    """Spans of strings that the random model explains better by ``MARGIN``."""
+def random_strings(found: Column, ratios: list[float]) -> Column:
+    """For each string, whether the random model explains it better by ``MARGIN``."""
     # One string literal that the optimizer turns into an array once.
     table = F.split(F.lit(",".join(f"{x:.4f}" for x in ratios)), ",").cast("array<double>")
-    found = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
 
     def ratio(token: Column) -> Column:
         codes = F.transform(F.split(token, ""), lambda c: F.ascii(c))
         pairs = F.arrays_zip(F.slice(codes, 1, F.size(codes) - 1).alias("a"), F.slice(codes, F.lit(2), F.size(codes) - 1).alias("b"))
         return F.aggregate(pairs, F.lit(0.0), lambda sofar, p: sofar + F.get(table, p["a"] * ASCII + p["b"]))
 
-    return spans(text, CANDIDATE, "random", F.transform(found, lambda t: ((F.length(t) >= LONG) | t.rlike(LETTERS)) & (ratio(t) >= MARGIN)))
+    return F.transform(found, lambda t: ((F.length(t) >= LONG) | t.rlike(LETTERS)) & (ratio(t) >= MARGIN))
 
 
 def listed(found: Column) -> Column:
@@ -115,9 +115,13 @@ def scan(docs: DataFrame, ratios: list[float]) -> DataFrame:
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     text = F.col("text")
+    # Matches are columns of their own, since array functions search a text anew at each use of an expression.
+    patterns = dict(zip(KINDS, (ASSIGN, ACCESS, HEX, CANDIDATE)))
+    rows = rows.select("doc_id", "text", *[F.regexp_extract_all(text, F.lit(p), F.lit(0)).alias(k) for k, p in patterns.items()])
     long_enough = F.transform(F.regexp_extract_all(text, F.lit(ASSIGN), F.lit(2)), lambda v: F.length(v) >= 6)
-    rows = rows.select("doc_id", spans(text, ASSIGN, "assign", long_enough).alias("assign"), spans(text, ACCESS, "access").alias("access"),
-                       spans(text, HEX, "hex").alias("hex"), random_strings(text, ratios).alias("random"))
+    valid = {"assign": F.when(F.size("assign") > 0, long_enough), "random": random_strings(F.col("random"), ratios)}
+    rows = rows.withColumns({f"{k}_valid": v for k, v in valid.items()})
+    rows = rows.select("doc_id", *[spans(text, p, k, F.col(k), F.col(f"{k}_valid") if k in valid else None).alias(k) for k, p in patterns.items()])
     rows = rows.withColumn("base", F.array_sort(F.concat("assign", "access", "hex")))
     rows = rows.withColumn("random", F.filter("random", lambda r: ~F.exists("base", lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"]))))
     return rows.select(
